@@ -82,3 +82,38 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (the ``--py-files`` route).
+
+    Jobs with pandas UDFs call this; the package is zipped once per
+    application and handed to ``SparkContext.addPyFile``.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    try:
+        import importlib.util
+        # Already importable on workers (installed, or on the worker path).
+        if os.environ.get("PYSPARK_PYTHON_HAS_TIDEMART") == "1" and importlib.util.find_spec("tidemart"):
+            _SHIPPED.add(app)
+            return
+    except ImportError:
+        pass
+    root = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="tidemart-pkg-"), "tidemart.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("tidemart", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED.add(app)
