@@ -132,13 +132,15 @@ def rewrite_partitions(new_rows: DataFrame, path: str, partition_by: Sequence[st
         staging = _staging(spark)
         new_rows.write.mode("overwrite").parquet(staging)
         source = spark.read.schema(new_rows.schema).parquet(staging).select(*new_rows.columns)
-    _write_partitions(source, path, partition_by)
+    empty_keys = []
     if cleared is not None:
-        written = source.select(*partition_by).distinct()
+        # Keys are taken before the swap: ``cleared`` may read the target.
         # Only partition keys of a bounded slice reach the driver, never rows.
-        keys = [r.asDict() for r in cleared.select(*partition_by).distinct()
-                .join(written, list(partition_by), "left_anti").collect()]
-        _clear_partitions(spark, path, new_rows.schema, partition_by, keys)
+        written = source.select(*partition_by).distinct()
+        empty_keys = [r.asDict() for r in cleared.select(*partition_by).distinct()
+                      .join(written, list(partition_by), "left_anti").collect()]
+    _write_partitions(source, path, partition_by)
+    _clear_partitions(spark, path, new_rows.schema, partition_by, empty_keys)
 
 
 def replace_slice(extract: DataFrame, path: str, partition_by: Sequence[str] = ("date_diff",),
@@ -216,6 +218,29 @@ def insert_missing(stored: DataFrame, incoming: DataFrame, keys: Sequence[str])
     return stored.unionByName(new)
 
 
+def upsert_table(incoming: DataFrame, path: str, keys: Sequence[str], keep: Sequence[str] = (),
+                 partition_by: Sequence[str] = ("country_id",)) -> None:
+    """Upsert ``incoming`` into a stored partitioned table, rewriting only touched partitions."""
+    spark = incoming.sparkSession
+    stored = _stored(spark, path, incoming.schema)
+    if stored is None:
+        rewrite_partitions(incoming, path, partition_by, reads_target=False)
+        return
+    touched = incoming.select(*partition_by).distinct()
+    merged = upsert(stored.join(touched, list(partition_by), "left_semi"), incoming, keys, keep)
+    rewrite_partitions(merged, path, partition_by)
+
+
+def insert_missing_table(incoming: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append incoming rows whose key is not stored yet (a left anti join against the stored keys)."""
+    spark = incoming.sparkSession
+    stored = _stored(spark, path, incoming.schema)
+    new = incoming if stored is None else incoming.join(stored.select(*keys), list(keys), "left_anti")
+    staged_path = _staging(spark)
+    new.write.mode("overwrite").parquet(staged_path)
+    spark.read.schema(incoming.schema).parquet(staged_path).write.mode("append").parquet(path)
+
+
 def split_by_existence(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """(rows whose key is stored, rows whose key is new)."""
     k = stored.select(*keys)
