@@ -30,15 +30,8 @@ log = logging.getLogger(__name__)
 LOAD_COLUMNS = ["id", "country_id", "date_diff", "loaded_at"]
 
 
-def _stored_aways(spark: SparkSession, base_dir: str, loaded_before: dt.datetime, path: str) -> DataFrame:
-    aways = table(spark, base_dir, "session_away")
-    seed = aways.where(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz"))
-    rewrite_partitions(seed, path, ["date_diff"], reads_target=False)
-    return aways
-
-
 def slice_filter(countries: Sequence[int] | None, start: int, end: int, extra: Column | None = None) -> Column:
-    """Countries (None: all) x inclusive day range x optional predicate."""
+    """Countries (None: all) x inclusive day range x optional predicate (NULL counts as false)."""
     cond = F.col("date_diff").between(start, end)
     if countries is not None:
         cond = cond & F.col("country_id").isin(list(countries))
@@ -47,84 +40,77 @@ def slice_filter(countries: Sequence[int] | None, start: int, end: int, extra: C
     return cond
 
 
-def slice_replace_load(spark: SparkSession, base_dir: str, countries: Sequence[int] | None = None,
-                       start: int = 45340, end: int = 45350, extra: Column | None = None,
-                       target: str | None = None) -> DataFrame:
-    """Replace a (countries x day range x predicate) slice of the stored away table with a fresh extract."""
-    target = target or workspace(spark, "slice_replace") + "/session_away"
-    source = _stored_aways(spark, base_dir, dt.datetime(2024, 3, 1), target)
+def replace_fact_slice(source: DataFrame, target: str, countries: Sequence[int] | None = None,
+                       start: int = 45340, end: int = 45350, extra: Column | None = None) -> DataFrame:
+    """Replace a (countries x day range x predicate) slice of a stored fact table with a fresh extract.
+
+    Stored rows inside the slice are removed, days the extract lacks
+    included; an empty extract leaves the target as it is. Only the day
+    partitions holding slice rows are rewritten. Returns the target.
+    """
+    spark = source.sparkSession
     cond = slice_filter(countries, start, end, extra)
-    extract = source.where(cond)
-    replace_slice(extract, target, ["date_diff"], ["country_id", "date_diff"], slice_filter=cond)
-    return spark.read.schema(source.schema).parquet(target).select(*LOAD_COLUMNS)
+    replace_slice(source.where(cond), target, ["date_diff"], ["country_id", "date_diff"], slice_filter=cond)
+    return spark.read.schema(source.schema).parquet(target)
 
 
-def _normalized_email(df: DataFrame) -> DataFrame:
+def normalized_email(df: DataFrame) -> DataFrame:
+    """Emails trimmed and lower-cased, as stored by the account loads."""
     return df.withColumn("email", F.lower(F.trim(F.col("email"))))
 
 
-def account_upsert(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert accounts by (country_id, id): NULLs overwrite, the stored signup time is kept."""
-    accounts = table(spark, base_dir, "account")
-    target = target or workspace(spark, "account_upsert") + "/account"
-    stored = (accounts.where(F.col("date_add") < F.lit(dt.datetime(2024, 2, 1)).cast("timestamp_ntz"))
-              .withColumn("verify_date", F.lit(None).cast("timestamp_ntz")))
-    rewrite_partitions(stored, target, ["country_id"], reads_target=False)
-    incoming = _normalized_email(accounts.where(
-        (F.col("date_add") >= F.lit(dt.datetime(2024, 1, 15)).cast("timestamp_ntz")) | F.col("verify_date").isNotNull()))
-    upsert_table(incoming.select(*stored.columns), target, ["country_id", "id"], keep=["date_add"])
-    return spark.read.schema(stored.schema).parquet(target).select(
-        "country_id", "id", "date_add", "source", "flags", "verify_date", "id_traf_src", "email")
+def upsert_accounts(incoming: DataFrame, target: str, keep: Sequence[str] = ("date_add",)) -> DataFrame:
+    """Upsert accounts by (country_id, id): new keys inserted, NULLs overwrite, ``keep`` columns stay stored."""
+    spark = incoming.sparkSession
+    upsert_table(normalized_email(incoming), target, ["country_id", "id"], keep=list(keep))
+    return spark.read.schema(incoming.schema).parquet(target)
 
 
-def account_insert_missing(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Add only accounts whose (country_id, id) is not stored yet."""
-    accounts = table(spark, base_dir, "account").select("country_id", "id", "date_add", "email")
-    target = target or workspace(spark, "account_insert") + "/account"
-    accounts.where(F.col("date_add") < F.lit(dt.datetime(2024, 2, 1)).cast("timestamp_ntz")) \
-        .write.mode("overwrite").parquet(target)
-    insert_missing_table(_normalized_email(accounts), target, ["country_id", "id"])
-    return spark.read.schema(accounts.schema).parquet(target)
+def insert_new_accounts(incoming: DataFrame, target: str) -> DataFrame:
+    """Append only accounts whose (country_id, id) is not stored yet."""
+    spark = incoming.sparkSession
+    insert_missing_table(normalized_email(incoming), target, ["country_id", "id"])
+    return spark.read.schema(incoming.schema).parquet(target)
 
 
-def away_load_after_id(spark: SparkSession, base_dir: str, start_id: int | None = None,
-                       target: str | None = None) -> DataFrame:
-    """Resume each country's load after the highest stored id; rows above it are replaced.
+def load_after_id_into(spark: SparkSession, source: DataFrame, target: str, start_id: int | None = None) -> DataFrame:
+    """Resume each country's load after the highest stored id; stored rows above it are replaced.
 
     The resume points (one row per country) are read from the target
-    first and turned into a filter on the source scan, so only new rows
-    are read.
+    first and turned into a predicate on the source, which Spark pushes
+    into the Parquet scan; countries absent from the target load every row.
     """
-    target = target or workspace(spark, "away_after_id") + "/session_away"
-    source = _stored_aways(spark, base_dir, dt.datetime(2024, 3, 1), target)
-    load_after_id_into(spark, source, target, start_id)
-    return spark.read.schema(source.schema).parquet(target).select(*LOAD_COLUMNS)
-
-
-def load_after_id_into(spark: SparkSession, source: DataFrame, target: str, start_id: int | None = None) -> None:
     stored = spark.read.schema(source.schema).parquet(target)
     points = {r["country_id"]: (start_id if start_id is not None else r["m"])
               for r in stored.groupBy("country_id").agg(F.max("id").alias("m")).collect()}
     above = F.lit(False)
     for country, m in points.items():
         above = above | ((F.col("country_id") == country) & (F.col("id") > m))
-    fresh = above | ~F.col("country_id").isin(list(points)) if points else F.lit(True)
+    fresh = (above | ~F.col("country_id").isin(list(points))) if points else F.lit(True)
     new_rows = source.where(fresh)
     # Stored rows above the resume point (only possible with a given start id) are dropped too.
     touched = new_rows.select("date_diff").unionByName(stored.where(above).select("date_diff")).distinct()
     kept = stored.join(touched, ["date_diff"], "left_semi").where(~above)
     rewrite_partitions(kept.unionByName(new_rows), target, ["date_diff"], cleared=touched)
+    return spark.read.schema(source.schema).parquet(target)
 
 
 def daily_away_totals(aways: DataFrame, at: dt.datetime, complete_after_hours: int = 48) -> DataFrame:
     """Per (country_id, date_diff): distinct aways loaded before ``at``, and whether the day is complete."""
     loaded = aways.where(F.col("loaded_at") < F.lit(at).cast("timestamp_ntz"))
-    per = loaded.groupBy("country_id", "date_diff").agg(F.count_distinct("id").alias("aways"))
+    per = loaded.groupBy("country_id", "date_diff", "id").agg(F.count(F.lit(1)).alias("_n")) \
+        .groupBy("country_id", "date_diff").agg(F.count(F.lit(1)).alias("aways"))
     day_end = F.date_add(from_day_number("date_diff"), 1).cast("timestamp_ntz")
     complete = F.lit(at).cast("timestamp_ntz") >= day_end + F.expr(f"INTERVAL {complete_after_hours} HOURS")
     return per.withColumn("complete", complete)
 
 
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("country_id", T.ShortType()), T.StructField("date_diff", T.IntegerType()),
+    T.StructField("aways", T.LongType()), T.StructField("complete", T.BooleanType()),
+])
+
+
 def reload_incomplete(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Per country, keep stored days before the earliest incomplete one and take fresh totals from there on.
 
@@ -139,38 +125,38 @@ def reload_incomplete(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
-def reload_incomplete_days(spark: SparkSession, base_dir: str, stored_at: dt.datetime = dt.datetime(2024, 3, 15),
-                           run_at: dt.datetime = dt.datetime(2024, 4, 30), target: str | None = None) -> DataFrame:
-    aways = table(spark, base_dir, "session_away")
-    target = target or workspace(spark, "reload_incomplete") + "/totals"
-    daily_away_totals(aways, stored_at).write.mode("overwrite").partitionBy("country_id").parquet(target)
-    stored = spark.read.parquet(target).select("country_id", "date_diff", "aways", "complete")
-    stored = stored.withColumn("country_id", F.col("country_id").cast("smallint"))
+def reload_incomplete_into(aways: DataFrame, target: str, run_at: dt.datetime) -> DataFrame:
+    """Restart each country's stored daily totals from its earliest provisional day with totals at ``run_at``."""
+    spark = aways.sparkSession
+    stored = spark.read.schema(TOTALS_SCHEMA).parquet(target)
     result = reload_incomplete(stored, daily_away_totals(aways, run_at))
-    rewrite_partitions(result, target, ["country_id"])
-    return (spark.read.parquet(target).select(F.col("country_id").cast("smallint"), "date_diff", "aways", "complete"))
+    rewrite_partitions(result.select(*TOTALS_SCHEMA.names), target, ["country_id"])
+    return spark.read.schema(TOTALS_SCHEMA).parquet(target).select(*TOTALS_SCHEMA.names)
 
 
 def monthly_project_report(aways: DataFrame) -> DataFrame:
+    """Distinct aways per (country_id, calendar month, id_project)."""
     month = F.trunc(from_day_number("date_diff"), "month")
-    return aways.groupBy("country_id", month.alias("month"), "id_project").agg(F.count_distinct("id").alias("aways"))
+    per = aways.groupBy("country_id", month.alias("month"), "id_project", "id").agg(F.count(F.lit(1)).alias("_n"))
+    return per.groupBy("country_id", "month", "id_project").agg(F.count(F.lit(1)).alias("aways"))
 
 
-def closed_month_load(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2024, 4, 1),
-                      target: str | None = None) -> DataFrame:
-    """Reload the monthly report only when the newest closed month is in the source but not in the target."""
-    aways = table(spark, base_dir, "session_away")
-    target = target or workspace(spark, "closed_month") + "/report"
+def load_closed_month(aways: DataFrame, target: str, as_of: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
+    """Reload the monthly report only when the newest closed month is in the source but not yet in the target.
+
+    The gate reads one month of the source (a pushed-down day range) and
+    one month of the target; the report is rebuilt only when it opens.
+    """
+    spark = aways.sparkSession
     this_month = as_of.replace(day=1)
     closed = (this_month - dt.timedelta(days=1)).replace(day=1)
-    report = monthly_project_report(aways)
-    report.where(F.col("month") == F.lit(dt.date(2024, 1, 1))).write.mode("overwrite").parquet(target)
     lo, hi = day_number_of(closed), day_number_of(this_month) - 1
     in_source = not aways.where(F.col("date_diff").between(lo, hi)).isEmpty()
     in_target = not spark.read.parquet(target).where(F.col("month") == F.lit(closed)).isEmpty()
     if in_source and not in_target:
         staged = workspace(spark, "closed_month_stage")
-        report.where(F.col("month") < F.lit(this_month)).write.mode("overwrite").parquet(staged)
+        report = monthly_project_report(aways.where(F.col("date_diff") < day_number_of(this_month)))
+        report.write.mode("overwrite").parquet(staged)
         spark.read.parquet(staged).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select("country_id", "month", "id_project", "aways")
 

@@ -39,11 +39,11 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return latest_per_key(distinct_versions(feed), ["ticket_id"], VERSION_ORDER)
 
 
-def shape_ticket(df: DataFrame) -> DataFrame:
+def shape_ticket(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stored ticket shape: subject cleaned (NUL cut, trimmed, empty NULL, 100 chars), tags as a sorted set."""
     return df.select("ticket_id", "updated_at", "status_id", "agent_id", "group_id", split_tags("tags").alias("tags"),
                      clean_text("subject", 100).alias("subject"), "created_at", "status_updated_at", "first_reply_at",
-                     "agent_response_at", "requester_response_at", "is_deleted")
+                     "agent_response_at", "requester_response_at", "is_deleted", *keep)
 
 
 def current_tickets(feed: DataFrame) -> DataFrame:
