@@ -46,11 +46,9 @@ def usd_price(df: DataFrame, rates: DataFrame, price_col: str = "click_price", t
 
 
 def eur_rates(rates: DataFrame, name: str = "EUR") -> DataFrame:
-    """Dated USD value of the currency named exactly ``name`` with the lowest id, per day."""
+    """Per day, the USD value of the row named exactly ``name`` with the lowest currency id that day."""
     named = rates.where((F.col("name") == name) & F.col("rate_date").isNotNull())
-    lowest = named.groupBy().agg(F.min("id_currency").alias("_eur_id"))
-    return (named.join(F.broadcast(lowest), F.col("id_currency") == F.col("_eur_id"))
-            .groupBy("rate_date").agg(F.max("value_to_usd").alias("eur_to_usd")))
+    return named.groupBy("rate_date").agg(F.min_by("value_to_usd", "id_currency").alias("eur_to_usd"))
 
 
 def currency_names(rates: DataFrame) -> DataFrame:

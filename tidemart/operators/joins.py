@@ -12,16 +12,23 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``dim`` only if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows of the dimension, never
-    the fact side. Above the bound the frame is returned unhinted and
-    Catalyst/AQE choose a shuffled join.
+    the fact side, and is remembered per plan for the session. Above the
+    bound the frame is returned unhinted and Catalyst/AQE choose a
+    shuffled join.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = dim.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(dim) if small else dim
 
 
 def join_facts(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

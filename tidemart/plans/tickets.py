@@ -21,6 +21,11 @@ from tidemart.session import workspace
 from tidemart.sources.writers import rewrite_partitions
 
 VERSION_ORDER = ["updated_at", "polled_at", "tags"]
+# Distinct versions equal on the version order are rare (a re-sent version
+# with a changed field); the remaining columns break such ties so every
+# ordering is total and results do not depend on partitioning.
+TIE_BREAK = ["status_id", "agent_id", "group_id", "subject", "created_at", "status_updated_at", "first_reply_at",
+             "agent_response_at", "requester_response_at", "is_deleted"]
 TICKET_COLUMNS = ["ticket_id", "updated_at", "status_id", "agent_id", "group_id", "tags", "subject", "created_at",
                   "status_updated_at", "first_reply_at", "agent_response_at", "requester_response_at", "is_deleted"]
 
@@ -31,7 +36,7 @@ def distinct_versions(feed: DataFrame) -> DataFrame:
 
 
 def _version_window() -> Window:
-    return Window.partitionBy("ticket_id").orderBy(*[F.col(c).asc_nulls_first() for c in VERSION_ORDER])
+    return Window.partitionBy("ticket_id").orderBy(*[F.col(c).asc_nulls_first() for c in VERSION_ORDER + TIE_BREAK])
 
 
 def latest_versions(feed: DataFrame) -> DataFrame:
@@ -147,7 +152,7 @@ def ticket_snapshot_diff(spark: SparkSession, base_dir: str, old_cutoff: dt.date
 def agent_episodes(feed: DataFrame) -> DataFrame:
     """Spells during which a ticket stays with one agent (a NULL agent always starts a new spell)."""
     v = distinct_versions(feed)
-    order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER]
+    order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER + TIE_BREAK]
     e = number_episodes(v, ["ticket_id"], order, "agent_id")
     return e.groupBy("ticket_id", "episode").agg(
         F.first("agent_id", ignorenulls=True).alias("agent_id"), F.min("updated_at").alias("first_at"),

@@ -148,10 +148,10 @@ def replace_slice(extract: DataFrame, path: str, partition_by: Sequence[str] = (
                   slice_filter: Column | None = None) -> bool:
     """Replace slices of a partitioned target with ``extract``.
 
-    The slice is every (``slice_keys``) combination present in the
-    extract plus, when ``slice_filter`` is given (countries, day range,
-    extra predicate; NULL counts as false), every stored row matching it,
-    so days the extract lacks are cleared too. Stored rows outside the
+    Without ``slice_filter`` the slice is every (``slice_keys``)
+    combination present in the extract. With it (countries, day range,
+    extra predicate; NULL counts as false) the slice is every stored row
+    matching it, so days the extract lacks are cleared too. Stored rows outside the
     slice are kept. Only physical partitions (``partition_by``) that hold
     slice rows are rewritten. An empty extract leaves the target
     unchanged. Returns whether anything was written.
@@ -174,8 +174,13 @@ def replace_slice(extract: DataFrame, path: str, partition_by: Sequence[str] = (
     if slice_filter is not None:
         touched = touched.unionByName(stored.where(in_filter).select(*partition_by))
     touched = touched.distinct()
-    kept = (stored.join(touched, list(partition_by), "left_semi").where(~in_filter)
-            .join(ext_keys, list(slice_keys), "left_anti"))
+    kept = stored.join(touched, list(partition_by), "left_semi")
+    if slice_filter is not None:
+        # The predicate alone defines the slice: rows of the same day and
+        # country that fall outside it are kept.
+        kept = kept.where(~in_filter)
+    else:
+        kept = kept.join(ext_keys, list(slice_keys), "left_anti")
     new_rows = kept.select(*extract.columns).unionByName(extract)
     rewrite_partitions(new_rows, path, partition_by, cleared=touched)
     return True
