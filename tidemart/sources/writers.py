@@ -159,9 +159,10 @@ def replace_slice(extract: DataFrame, path: str, partition_by: Sequence[str] = (
     spark = extract.sparkSession
     # Stage the extract once: the emptiness check and the write then read
     # files instead of evaluating the extract's plan twice.
-    staging = _staging(spark)
-    extract.write.mode("overwrite").parquet(staging)
-    extract = spark.read.schema(extract.schema).parquet(staging).select(*extract.columns)
+    if not extract.is_cached:
+        staging = _staging(spark)
+        extract.write.mode("overwrite").parquet(staging)
+        extract = spark.read.schema(extract.schema).parquet(staging).select(*extract.columns)
     if extract.isEmpty():
         return False
     stored = _stored(spark, path, extract.schema)
