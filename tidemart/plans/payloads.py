@@ -68,3 +68,93 @@ def tree_edges(payloads: DataFrame, json_col: str = "json", max_depth: int = MAX
 
 FX_SCHEMA = T.StructType([T.StructField("rate_date", T.DateType()), T.StructField("currency", T.StringType()),
                           T.StructField("to_usd", T.DoubleType()), T.StructField("to_eur", T.DoubleType())])
+
+
+TRENDS_SCHEMA = T.ArrayType(T.ArrayType(T.StructType([
+    T.StructField("result", T.ArrayType(T.StructType([
+        T.StructField("check_url", T.StringType()),
+        T.StructField("items", T.ArrayType(T.StructType([
+            T.StructField("data", T.ArrayType(T.StructType([
+                T.StructField("timestamp", T.LongType()),
+                T.StructField("values", T.ArrayType(T.DoubleType()))])))])))])))])))
+
+
+def flatten_trends(payloads: DataFrame, json_col: str = "json", keys: tuple[str, ...] = ("country", "keyword")) -> DataFrame:
+    """Search-trend responses to (keys..., date, value, check_url) rows.
+
+    A response holds tasks; the first entry of each task holds results,
+    each result items, each item dated points with a list of values. The
+    first value of a point is its value; points whose first value is
+    NULL are skipped. Dates are the UTC days of the point timestamps
+    (epoch seconds).
+    """
+    tasks = payloads.select(*keys, F.explode(F.from_json(F.col(json_col), TRENDS_SCHEMA)).alias("task"))
+    results = tasks.select(*keys, F.explode(F.get(F.col("task"), 0)["result"]).alias("r"))
+    items = results.select(*keys, F.col("r.check_url").alias("check_url"), F.explode("r.items").alias("i"))
+    points = items.select(*keys, "check_url", F.explode("i.data").alias("p"))
+    value = F.get(F.col("p.values"), 0)
+    return points.where(value.isNotNull()).select(
+        *keys, F.to_date(F.timestamp_seconds(F.col("p.timestamp"))).alias("date"), value.alias("value"), "check_url")
+
+
+WEB_REPORT_SCHEMA = T.StructType([
+    T.StructField("dimensionHeaders", T.ArrayType(T.StructType([T.StructField("name", T.StringType())]))),
+    T.StructField("metricHeaders", T.ArrayType(T.StructType([T.StructField("name", T.StringType())]))),
+    T.StructField("rows", T.ArrayType(T.StructType([
+        T.StructField("dimensionValues", T.ArrayType(T.StructType([T.StructField("value", T.StringType())]))),
+        T.StructField("metricValues", T.ArrayType(T.StructType([T.StructField("value", T.StringType())])))]))),
+])
+
+
+def flatten_web_report(payloads: DataFrame, dimensions: dict[str, str], metrics: dict[str, str],
+                       json_col: str = "json", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Web-analytics report responses to one row per report row with named columns.
+
+    Values are positional: the i-th dimension value belongs to the i-th
+    dimension header. ``dimensions`` and ``metrics`` map header names to
+    output column names (metrics become doubles); a header absent from a
+    report gives NULL. A ``date`` dimension in ``yyyyMMdd`` form becomes a
+    date. ``keep`` columns of the payload frame are carried along.
+    """
+    rep = payloads.select(*keep, F.from_json(F.col(json_col), WEB_REPORT_SCHEMA).alias("rep"))
+    rows = rep.select(*keep, F.col("rep.dimensionHeaders.name").alias("_dn"), F.col("rep.metricHeaders.name").alias("_mn"),
+                      F.explode("rep.rows").alias("_row"))
+    named = rows.select(*keep, F.map_from_arrays("_dn", F.col("_row.dimensionValues.value")).alias("_d"),
+                        F.map_from_arrays("_mn", F.col("_row.metricValues.value")).alias("_m"))
+    cols = []
+    for header, out in dimensions.items():
+        v = F.col("_d")[header]
+        cols.append((F.to_date(v, "yyyyMMdd") if header == "date" else v).alias(out))
+    cols += [F.col("_m")[header].try_cast("double").alias(out) for header, out in metrics.items()]
+    return named.select(*keep, *cols)
+
+
+def refine_page_type(df: DataFrame, page_col: str, path_col: str, rules: list[tuple[str, str]]) -> DataFrame:
+    """Replace ``page_col`` by the name of the first (path pattern, name) rule the path matches."""
+    refined = None
+    for pattern, name in rules:
+        cond = F.coalesce(F.col(path_col).rlike(pattern), F.lit(False))
+        refined = F.when(cond, F.lit(name)) if refined is None else refined.when(cond, F.lit(name))
+    return df if refined is None else df.withColumn(page_col, refined.otherwise(F.col(page_col)))
+
+
+TRAFFIC_RULES_SCHEMA = T.MapType(T.StringType(), T.ArrayType(T.StringType()))
+
+
+def flatten_traffic_rules(payloads: DataFrame, json_col: str = "json", country_col: str = "country") -> DataFrame:
+    """Per-country {project id: [allowed country codes]} maps to allowed-traffic rows.
+
+    A project allowing one country (its own) gives one ``not allowed``
+    row with ``none``; a longer list gives one ``partially allowed`` row
+    per listed country other than the project's own.
+    """
+    m = payloads.select(F.lower(F.trim(F.col(country_col))).alias("country_code"),
+                        F.explode(F.from_json(F.col(json_col), TRAFFIC_RULES_SCHEMA)).alias("project_id", "allowed"))
+    m = m.withColumn("_n", F.size("allowed"))
+    single = m.where(F.col("_n") == 1).select("country_code", "project_id", F.lit("not allowed").alias("allow_nonlocal_traffic"),
+                                              F.lit("none").alias("allowed_country"))
+    several = (m.where(F.col("_n") > 1).select("country_code", "project_id", F.explode("allowed").alias("allowed_country"))
+               .where(F.lower(F.trim(F.col("allowed_country"))) != F.col("country_code"))
+               .select("country_code", "project_id", F.lit("partially allowed").alias("allow_nonlocal_traffic"),
+                       "allowed_country"))
+    return single.unionByName(several)
