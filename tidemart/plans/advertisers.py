@@ -20,6 +20,7 @@ from tidemart.functions.numbers import has_bits
 from tidemart.operators.currency import usd_price
 from tidemart.operators.joins import bounded_broadcast
 from tidemart.plans.common import AWAY_NOT_BILLABLE, BOT_BIT, distinct_aways, table
+from tidemart.session import cut_lineage
 
 WEEK_TOP = 25
 MONTH_TOP = 15
@@ -158,13 +159,17 @@ def top_clients_budget_report(spark: SparkSession, base_dir: str, as_of: dt.date
                               budgets: DataFrame | None = None) -> DataFrame:
     """Weekly (top 25) and monthly (top 15) top-client rows in one table, keyed by ``grain``.
 
-    Without a budget table every advertiser is uncapped.
+    Without a budget table every advertiser is uncapped. The daily
+    per-project totals are written once to the checkpoint folder and both
+    grains read them.
     """
     aways = table(spark, base_dir, "session_away")
     as_of = as_of or last_event_day(aways)
     first = day_number_of((as_of.replace(day=1) - dt.timedelta(days=1)).replace(day=1)) - 31
     daily = daily_project_revenue(aways, table(spark, base_dir, "currency_rate"), min(first, day_number_of(as_of) - 14),
                                   day_number_of(as_of) - 1)
+    # One row per country, project and day: small, and read by both grains.
+    daily = cut_lineage(daily)
     return top_clients(daily, budgets, as_of, "week").unionByName(top_clients(daily, budgets, as_of, "month"))
 
 
