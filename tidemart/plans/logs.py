@@ -43,11 +43,16 @@ TRAFFIC_DAY_SHIFT_HOURS = 6
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:
-    """Distinct lines parsed against the log schema; ``_bad`` marks unparseable ones."""
-    lines = raw.select("line").distinct()
-    parsed = lines.select(F.from_json("line", EDGE_LOG_SCHEMA, {"mode": "PERMISSIVE",
-                                                                 "columnNameOfCorruptRecord": "_corrupt"}).alias("j"))
-    return parsed.withColumn("_bad", F.col("j").isNull() | F.col("j._corrupt").isNotNull())
+    """Distinct lines parsed against the log schema; ``_bad`` marks unparseable ones.
+
+    Each line is parsed once, before the de-duplication: the parsed struct
+    travels with its line, so later filters on it run on the parsed value
+    instead of repeating the parse inside every predicate.
+    """
+    parsed = raw.select("line", F.from_json("line", EDGE_LOG_SCHEMA, {"mode": "PERMISSIVE",
+                                                                      "columnNameOfCorruptRecord": "_corrupt"}).alias("j"))
+    distinct = parsed.dropDuplicates(["line"]).select("j")
+    return distinct.withColumn("_bad", F.col("j").isNull() | F.col("j._corrupt").isNotNull())
 
 
 def job_traffic(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
