@@ -7,7 +7,7 @@ response), never through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,3 +158,95 @@ def flatten_traffic_rules(payloads: DataFrame, json_col: str = "json", country_c
                .select("country_code", "project_id", F.lit("partially allowed").alias("allow_nonlocal_traffic"),
                        "allowed_country"))
     return single.unionByName(several)
+
+
+AD_REPORT_SCHEMA = T.StructType([
+    T.StructField("headers", T.ArrayType(T.StructType([T.StructField("name", T.StringType()),
+                                                       T.StructField("currencyCode", T.StringType())]))),
+    T.StructField("rows", T.ArrayType(T.StructType([
+        T.StructField("cells", T.ArrayType(T.StructType([T.StructField("value", T.StringType())])))]))),
+])
+
+
+def ad_report_column(name: Column, currency: Column) -> Column:
+    """Column name of a report header: lower case, money headers suffixed with their currency, DATE as action_date."""
+    base = F.when(F.upper(name) == "DATE", F.lit("ACTION_DATE")).otherwise(name)
+    return F.lower(F.when(currency.isNull(), base).otherwise(F.concat(base, F.lit("_"), currency)))
+
+
+def flatten_ad_report(payloads: DataFrame, columns: list[str], json_col: str = "json",
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Ad-revenue reports (headers, rows of cells) to rows with the named ``columns``.
+
+    Cells are positional: the i-th cell belongs to the i-th header. A
+    listed column the report lacks is NULL; ``action_date`` becomes a date.
+    """
+    rep = payloads.select(*keep, F.from_json(F.col(json_col), AD_REPORT_SCHEMA).alias("rep"))
+    names = F.transform(F.col("rep.headers"), lambda h: ad_report_column(h["name"], h["currencyCode"]))
+    rows = rep.select(*keep, names.alias("_names"), F.explode("rep.rows").alias("_row"))
+    named = rows.select(*keep, F.map_from_arrays("_names", F.col("_row.cells.value")).alias("_v"))
+    return named.select(*keep, *[(F.to_date(F.col("_v")[c]) if c == "action_date" else F.col("_v")[c]).alias(c)
+                                 for c in columns])
+
+
+def join_currency_versions(first: DataFrame, second: DataFrame, shared: list[str]) -> DataFrame:
+    """The same report fetched in two currencies, joined on the shared (non-money) columns."""
+    return first.join(second, shared, "inner")
+
+
+CAMPAIGN_COST_SCHEMA = T.StructType([
+    T.StructField("platform", T.StringType()), T.StructField("campaign_id", T.StringType()),
+    T.StructField("campaign_name", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("impressions", T.LongType()), T.StructField("clicks", T.LongType()),
+    T.StructField("cost", T.DoubleType()), T.StructField("cost_usd", T.DoubleType()),
+    T.StructField("daily_budget", T.DoubleType()), T.StructField("currency", T.StringType()),
+    T.StructField("countries", T.StringType()),
+])
+
+_MICROS_SCHEMA = ("struct<campaign: struct<id: bigint, name: string>, date: string, "
+                  "metrics: struct<impressions: bigint, clicks: bigint, cost_micros: bigint>>")
+_URN_SCHEMA = ("struct<pivotValues: array<string>, dateRange: struct<start: struct<year: int, month: int, day: int>>, "
+               "impressions: string, clicks: string, costInLocalCurrency: string, costInUsd: string>")
+_BUDGET_SCHEMA = ("struct<id: bigint, name: string, dailyBudgetAmount: struct<amount: string, currency: string>, "
+                  "countriesOrRegions: array<string>, startTime: string>")
+
+
+def _cost_rows(**cols) -> list:
+    return [cols.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CAMPAIGN_COST_SCHEMA.fields]
+
+
+def normalize_ad_campaigns(payloads: DataFrame, shape: str, json_col: str = "json") -> DataFrame:
+    """Campaign cost or budget records of one payload shape to the common campaign-cost schema.
+
+    * ``micros``: costs in millionths of the account currency, per campaign and day;
+    * ``urn``: campaign as the last part of a URN, the day as a (year, month, day) struct, numbers as text
+      (unparseable text counts as 0);
+    * ``budget``: campaigns with a nested daily budget (amount, currency) and a list of countries.
+    """
+    if shape == "micros":
+        r = payloads.select(F.from_json(F.col(json_col), _MICROS_SCHEMA).alias("r")).select("r.*")
+        return r.select(*_cost_rows(platform=F.lit("micros"), campaign_id=F.col("campaign.id"),
+                                    campaign_name=F.col("campaign.name"), date=F.to_date("date"),
+                                    impressions=F.col("metrics.impressions"), clicks=F.col("metrics.clicks"),
+                                    cost=F.col("metrics.cost_micros") / F.lit(1_000_000)))
+    if shape == "urn":
+        r = payloads.select(F.from_json(F.col(json_col), _URN_SCHEMA).alias("r")).select("r.*")
+
+        def number(c: str) -> Column:
+            return F.coalesce(F.col(c).try_cast("double"), F.lit(0.0))
+
+        start = F.col("dateRange.start")
+        return r.select(*_cost_rows(platform=F.lit("urn"),
+                                    campaign_id=F.element_at(F.split(F.get(F.col("pivotValues"), 0), ":"), -1),
+                                    date=F.make_date(start["year"], start["month"], start["day"]),
+                                    impressions=number("impressions"), clicks=number("clicks"),
+                                    cost=number("costInLocalCurrency"), cost_usd=number("costInUsd")))
+    if shape == "budget":
+        r = payloads.select(F.from_json(F.col(json_col), _BUDGET_SCHEMA).alias("r")).select("r.*")
+        return r.select(*_cost_rows(platform=F.lit("budget"), campaign_id=F.col("id"), campaign_name=F.col("name"),
+                                    date=F.to_date(F.col("startTime")),
+                                    daily_budget=F.col("dailyBudgetAmount.amount").try_cast("double"),
+                                    currency=F.col("dailyBudgetAmount.currency"),
+                                    countries=F.array_join(F.coalesce(F.col("countriesOrRegions"),
+                                                                      F.array().cast("array<string>")), ", ")))
+    raise ValueError(f"unknown payload shape {shape!r}")
