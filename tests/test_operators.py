@@ -120,3 +120,19 @@ def test_global_running_sum_matches_window(spark):
     want = df.groupBy("g").agg(F.sum("w").alias("w")).withColumn(
         "r", F.sum("w").over(Window.orderBy("g").rowsBetween(Window.unboundedPreceding, 0)))
     assert got == {r.g: r.r for r in want.collect()}
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2]), st.integers(0, 4 * 24), st.integers(0, 3),
+                          st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))), min_size=1, max_size=40))
+def test_bucketed_episodes_match_whole_key_windows(spark, rows):
+    base = dt.datetime(2024, 1, 1)
+    data = [(k, base + dt.timedelta(hours=h), tie, owner) for k, h, tie, owner in rows]
+    df = spark.createDataFrame(data, "k int, ts timestamp, tie int, owner string")
+    whole = windows.number_episodes(df, ["k"], [F.col("ts").asc_nulls_first(), F.col("tie").asc_nulls_first(),
+                                                F.col("owner").asc_nulls_first()], "owner")
+    split = windows.number_episodes_by_bucket(df, ["k"], ["ts", "tie", "owner"], "owner")
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
+    assert sorted(whole.collect(), key=key) == sorted(split.collect(), key=key)

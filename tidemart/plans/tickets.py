@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.text import clean_text, split_tags
-from tidemart.operators.windows import latest_per_key, number_episodes
+from tidemart.operators.windows import latest_per_key, number_episodes_by_bucket
 from tidemart.plans.common import table
 from tidemart.session import workspace
 from tidemart.sources.writers import rewrite_partitions
@@ -150,10 +150,13 @@ def ticket_snapshot_diff(spark: SparkSession, base_dir: str, old_cutoff: dt.date
 
 
 def agent_episodes(feed: DataFrame) -> DataFrame:
-    """Spells during which a ticket stays with one agent (a NULL agent always starts a new spell)."""
+    """Spells during which a ticket stays with one agent (a NULL agent always starts a new spell).
+
+    Versions are numbered per (ticket, day) and stitched across days, so a
+    ticket with a very long history is not sorted in one task.
+    """
     v = distinct_versions(feed)
-    order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER + TIE_BREAK]
-    e = number_episodes(v, ["ticket_id"], order, "agent_id")
+    e = number_episodes_by_bucket(v, ["ticket_id"], VERSION_ORDER + TIE_BREAK, "agent_id")
     return e.groupBy("ticket_id", "episode").agg(
         F.first("agent_id", ignorenulls=True).alias("agent_id"), F.min("updated_at").alias("first_at"),
         F.max("updated_at").alias("last_at"), F.count(F.lit(1)).alias("versions"))
