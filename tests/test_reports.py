@@ -165,3 +165,41 @@ def test_traffic_rules(spark):
     got = sorted(tuple(r) for r in payloads.flatten_traffic_rules(df).collect())
     assert got == [("ua", "1", "not allowed", "none"), ("ua", "2", "partially allowed", "de"),
                    ("ua", "2", "partially allowed", "pl")]
+
+
+def test_ad_report_columns_and_currency_join(spark):
+    def report(currency, earnings):
+        heads = [{"name": "DATE"}, {"name": "COUNTRY_CODE"}, {"name": "CLICKS"},
+                 {"name": "ESTIMATED_EARNINGS", "currencyCode": currency}]
+        rows = [{"cells": [{"value": "2024-01-02"}, {"value": "ua"}, {"value": "3"}, {"value": earnings[0]}]},
+                {"cells": [{"value": "2024-01-02"}, {"value": "pl"}, {"value": "1"}, {"value": earnings[1]}]}]
+        return spark.createDataFrame([(json.dumps({"headers": heads, "rows": rows}),)], "json string")
+
+    shared = ["action_date", "country_code", "clicks"]
+    usd = payloads.flatten_ad_report(report("USD", ["1.5", "0.25"]), shared + ["estimated_earnings_usd"])
+    eur = payloads.flatten_ad_report(report("EUR", ["1.4", "0.2"]), shared + ["estimated_earnings_eur", "missing"])
+    got = sorted(tuple(r) for r in payloads.join_currency_versions(usd, eur.drop("missing"), shared).collect())
+    assert got == [(dt.date(2024, 1, 2), "pl", "1", "0.25", "0.2"), (dt.date(2024, 1, 2), "ua", "3", "1.5", "1.4")]
+    assert eur.first()["missing"] is None
+
+
+def test_campaign_payload_shapes(spark):
+    micros = spark.createDataFrame([(json.dumps({"campaign": {"id": 5, "name": "spring"}, "date": "2024-01-03",
+                                                 "metrics": {"impressions": 10, "clicks": 2, "cost_micros": 1250000}}),)],
+                                   "json string")
+    urn = spark.createDataFrame([(json.dumps({"pivotValues": ["urn:li:sponsoredCampaign:77"],
+                                              "dateRange": {"start": {"year": 2024, "month": 2, "day": 9}},
+                                              "impressions": "4", "clicks": "n/a", "costInLocalCurrency": "3.5",
+                                              "costInUsd": "3.9"}),)], "json string")
+    budget = spark.createDataFrame([(json.dumps({"id": 9, "name": "app", "dailyBudgetAmount": {"amount": "20",
+                                                                                                "currency": "EUR"},
+                                                 "countriesOrRegions": ["DE", "AT"], "startTime": "2024-01-01"}),),
+                                    (json.dumps({"id": 10, "name": "no budget"}),)], "json string")
+    m = payloads.normalize_ad_campaigns(micros, "micros").first()
+    assert (m.campaign_id, m.date, m.clicks, m.cost) == ("5", dt.date(2024, 1, 3), 2, 1.25)
+    u = payloads.normalize_ad_campaigns(urn, "urn").first()
+    assert (u.campaign_id, u.date, u.impressions, u.clicks, u.cost, u.cost_usd) == ("77", dt.date(2024, 2, 9), 4, 0, 3.5, 3.9)
+    b = sorted(payloads.normalize_ad_campaigns(budget, "budget").collect(), key=lambda r: int(r.campaign_id))
+    assert (b[0].daily_budget, b[0].currency, b[0].countries) == (20.0, "EUR", "DE, AT")
+    assert (b[1].campaign_id, b[1].daily_budget, b[1].countries) == ("10", None, "")
+    assert payloads.normalize_ad_campaigns(budget, "budget").columns == [f.name for f in payloads.CAMPAIGN_COST_SCHEMA]
