@@ -132,3 +132,53 @@ def test_mail_reputation(spark):
     assert (a.user_reported_spam_ratio, a.spf_success_ratio, a.dkim_success_ratio) == (0.1, 98.8, None)
     b = rows["mail.example"]
     assert (b.country_code, b.ip_reputation, b.problematic_ips, b.user_reported_spam_ratio) == ("us", None, None, 0.0)
+
+
+def test_review_payloads_and_soft_delete_sync(spark):
+    from tidemart.plans import reviews
+
+    # Made-up store payloads and a made-up stored table.
+    apple = {"data": [{"id": "a1", "attributes": {"territory": "DEU", "rating": 4, "title": "Good", "body": "Works",
+                                                   "createdDate": "2024-01-02T10:00:00"}},
+                      {"id": "a2", "attributes": {"territory": "XYZ", "rating": 1, "title": "Bad", "body": "Crashes",
+                                                   "createdDate": "2024-01-03T10:00:00"},
+                       "responseDate": "2024-01-04T09:00:00"}]}
+    play = {"reviews": [{"reviewId": "g1", "score": 5, "content": "Great", "at": "2024-01-05T00:00:00"}]}
+    terr = spark.createDataFrame([("DEU", "DE")], "alpha3 string, alpha2 string")
+    fresh = reviews.normalize_app_store(spark.createDataFrame([(json.dumps(apple),)], "json string"), terr).unionByName(
+        reviews.normalize_google_play(spark.createDataFrame([("en", json.dumps(play))], "lang string, json string")))
+    got = {r.review_id: (r.platform_type, r.country_code, r.language_code, r.score, r.review_text) for r in fresh.collect()}
+    assert got == {"a1": (1, "de", None, 4, "Good. Works"), "a2": (1, "xyz", None, 1, "Bad. Crashes"),
+                   "g1": (2, None, "en", 5, "Great")}
+    stored = spark.createDataFrame([
+        (1, "a1", None, "de", 3, "Good. Works", dt.datetime(2024, 1, 2, 10), None, False, 77),
+        (2, "g0", "en", None, 2, "Old", dt.datetime(2023, 12, 1), None, False, None),
+    ], reviews.REVIEW_SCHEMA)
+    synced = {r.review_id: r for r in reviews.sync_soft_delete(stored, fresh).collect()}
+    assert {k: r.change for k, r in synced.items()} == {"a1": "changed", "a2": "new", "g1": "new", "g0": "deleted"}
+    assert (synced["a1"].score, synced["a1"].ticket_id) == (4, 77)
+    assert synced["g0"].is_deleted and not synced["a1"].is_deleted
+    table = spark.createDataFrame([tuple(r[c] for c in reviews.REVIEW_SCHEMA.fieldNames()) for r in synced.values()],
+                                  reviews.REVIEW_SCHEMA)
+    hist = {r.platform_type: (r.histogram, r.ratings) for r in reviews.score_histograms(table).collect()}
+    assert hist == {1: ([1, 0, 0, 1, 0], 2), 2: ([0, 0, 0, 0, 1], 1)}
+    modes = {r.platform_type: r.mode for r in reviews.modal_scores(table).collect()}
+    assert modes == {1: 1, 2: 5}
+
+
+def test_page_reviews(spark):
+    from tidemart.plans import reviews
+
+    # A made-up review page.
+    data = {"props": {"pageProps": {"reviews": [
+        {"id": "r1", "rating": 5, "language": "en", "dates": {"publishedDate": "2024-01-02T23:30:00Z"},
+         "consumer": {"countryCode": "GB"}},
+        {"id": "r2", "rating": 2, "language": "de", "dates": {"publishedDate": "2024-01-03T08:00:00Z"},
+         "reply": {"publishedDate": "2024-01-04T08:00:00Z"}, "consumer": {"countryCode": "DE"}}]}}}
+    html = ('<html><div class="x" data-rating-component="true"><p class="y"> 4,3</p></div>'
+            f'<script id="__NEXT_DATA__" type="application/json">{json.dumps(data)}</script></html>')
+    pages = spark.createDataFrame([(1, html), (2, "<html>no reviews</html>")], "page_id long, html string")
+    got = sorted(tuple(r) for r in reviews.extract_page_reviews(pages).collect())
+    assert got == [(1, "r1", dt.date(2024, 1, 2), None, 5, "GB", "en"),
+                   (1, "r2", dt.date(2024, 1, 3), dt.date(2024, 1, 4), 2, "DE", "de")]
+    assert {r.page_id: r.score for r in reviews.page_scores(pages).collect()} == {1: 4.3, 2: None}
