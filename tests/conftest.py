@@ -7,13 +7,12 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from tidemart.session import CHECKPOINT_KEY, build_session
+from tidemart.session import build_session, checkpoint_root
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
@@ -21,10 +20,7 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", shuffle_partitions=8, app="tidemart-tests")
-    if not s.conf.get(CHECKPOINT_KEY, None):
-        folder = tempfile.mkdtemp(prefix="tidemart-tests-")
-        s.conf.set(CHECKPOINT_KEY, folder)
-        s.sparkContext.setCheckpointDir(folder)
+    checkpoint_root(s)
     yield s
 
 

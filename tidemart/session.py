@@ -48,14 +48,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Local sessions without the setting get a new temporary folder; on a
-    cluster a machine-local folder would not be visible to executors, so
-    the setting is required there.
+    Local sessions without the setting get a new temporary folder (the
+    setting itself cannot change on a running session, so the folder is
+    handed to ``setCheckpointDir`` and remembered for the application);
+    on a cluster a machine-local folder would not be visible to
+    executors, so the setting is required there.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    app = spark.sparkContext.applicationId
+    root = spark.conf.get(CHECKPOINT_KEY, None) or _LOCAL_ROOTS.get(app)
     if root:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root)
@@ -63,8 +69,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running write jobs")
     root = tempfile.mkdtemp(prefix="tidemart-")
-    spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
+    _LOCAL_ROOTS[app] = root
     return root
 
 
