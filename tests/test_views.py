@@ -182,3 +182,76 @@ def test_page_reviews(spark):
     assert got == [(1, "r1", dt.date(2024, 1, 2), None, 5, "GB", "en"),
                    (1, "r2", dt.date(2024, 1, 3), dt.date(2024, 1, 4), 2, "DE", "de")]
     assert {r.page_id: r.score for r in reviews.page_scores(pages).collect()} == {1: 4.3, 2: None}
+
+
+def test_conversion_report_puts_actions_side_by_side(spark):
+    from tidemart.plans import affiliates
+
+    stats = spark.createDataFrame([
+        ("p1", "2024-01-02", "s1", "Apply", 10, 2, 100, 5), ("p1", "2024-01-02", "s1", "Apply", 10, 1, 0, 0),
+        ("p1", "2024-01-02", "s1", "Click apply", 4, 4, 0, 0), ("p1", "2024-01-02", None, "Apply", 0, 0, 0, 0),
+        ("p1", "2024-01-02", "Total by date", "Apply", 99, 99, 0, 0), ("p1", "2024-01-02", "s2", "Click apply", 3, 1, 0, 0),
+    ], "partner string, date string, sub_source string, target_action string, click_cnt long, conversion_cnt long, "
+       "benchmark_click_cnt long, benchmark_conversion_cnt long")
+    got = {r.sub_source: (r.a_click_cnt, r.a_conversion_cnt, r.a_conversion_rate, r.ca_click_cnt, r.ca_conversion_rate)
+           for r in affiliates.conversion_report(stats).collect()}
+    assert got == {"s1": (20, 3, 15.0, 4, 100.0), "undefined": (0, 0, 0.0, 0, 0.0), "s2": (0, 0, 0.0, 3, 33.33)}
+
+
+def test_unify_ad_clicks(spark):
+    from tidemart.plans import advertisers
+
+    schema = "campaign_name string, day date, clicks long"
+    d = dt.date(2024, 1, 5)
+    platforms = {"adwords": spark.createDataFrame([("brand", d, 3), ("brand", d, 2)], schema),
+                 "facebook": spark.createDataFrame([("brand", d, 7)], schema),
+                 "bing": spark.createDataFrame([("generic", dt.date(2020, 1, 1), 9)], schema)}
+    labels = spark.createDataFrame([("brand_facebook", 12, "Social", "paid", "fb", "meta", "mobile")],
+                                   "campaign_name string, label_id int, traffic_source_name string, type string, "
+                                   "label string, source string, device string")
+    got = {r.campaign_name: (r.source, r.clicks, r.label_id)
+           for r in advertisers.unify_ad_clicks(platforms, labels, since="2021-01-01").collect()}
+    assert got == {"brand": ("adwords", 5, None), "brand_facebook": ("facebook", 7, 12)}
+
+
+def test_email_test_signature_and_trackable_conversions(spark):
+    from pyspark.sql import functions as F
+
+    from tidemart.plans import email
+
+    tests = spark.createDataFrame([(i, dt.date(2024, 1, 1), None if i != 3 else dt.date(2024, 1, 2)) for i in range(1, 10)],
+                                  "id int, date_start date, date_end date")
+    assign = spark.createDataFrame([(1, 5, i, i % 2) for i in range(1, 10)] + [(1, 6, 3, 1)],
+                                   "country_id int, id_account long, id_test int, id_group int")
+    got = {r.id_account: r.test_signature for r in email.test_signature(assign, tests, F.lit(dt.date(2024, 1, 10))).collect()}
+    assert got == {5: "9:1,8:0,7:1,6:0,5:1,4:0,2:0,"}
+    aways = spark.createDataFrame([(1, 10, 45300), (1, 10, 45310), (1, 11, 45310)], "country_id int, id_project long, date_diff int")
+    conv = spark.createDataFrame([(1, 10, 45305), (1, 10, 45320)], "country_id int, id_project long, date_diff int")
+    flags = sorted((r.id_project, r.date_diff, r.trackable) for r in email.trackable_conversions(aways, conv).collect())
+    assert flags == [(10, 45300, False), (10, 45310, True), (11, 45310, False)]
+
+
+def test_checks_and_audit_state(spark):
+    bulk = spark.createDataFrame([(1, dt.date(2024, 1, 2), 10), (1, dt.date(2024, 1, 2), 5)], "id_account long, day date, checks long")
+    plugin = spark.createDataFrame([(1, t(2, 3)), (2, t(3, 1))], "id_account long, event_time timestamp")
+    accounts = spark.createDataFrame([(1, "Ann"), (2, "Bo")], "id long, name string")
+    got = sorted((r.id_account, r.day, r.bulk_checks, r.plugin_checks, r.checks, r.account_name)
+                 for r in outreach.checks_per_agent(bulk, plugin, accounts).collect())
+    assert got == [(1, dt.date(2024, 1, 2), 15, 1, 16, "Ann"), (2, dt.date(2024, 1, 3), 0, 1, 1, "Bo")]
+    ents = spark.createDataFrame([(1,), (2,)], "id long")
+    log = spark.createDataFrame([(1, "team", t(1), "a", "b"), (1, "team", t(3), "b", "c"), (1, "delete", t(2), None, None),
+                                 (1, "rename", t(4), "x", "y")],
+                                "id_entity long, action string, changed_at timestamp, old_value string, new_value string")
+    got = {r.id_entity: (r.deleted_at, r.old_team, r.new_team) for r in outreach.state_from_audit_log(ents, log).collect()}
+    assert got == {1: (t(2), "b", "c"), 2: (None, None, None)}
+
+
+def test_viewed_job_languages(spark):
+    from tidemart.plans import postings
+
+    imps = spark.createDataFrame([(1, 1, 45300, 7), (1, 2, 45300, 7), (1, 3, 45300, 8), (2, 1, 45300, 7)],
+                                 "country_id int, id long, date_diff int, id_job long")
+    screen = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "country_id int, id_impression long")
+    jobs = spark.createDataFrame([(1, 7, "en", "de"), (2, 7, "pl", "pl")], "country_id int, id long, title_lang string, text_lang string")
+    got = sorted(tuple(r) for r in postings.viewed_job_languages(imps, screen, jobs).collect())
+    assert got == [(1, 7, 45300, "en", "de"), (2, 7, 45300, "pl", "pl")]

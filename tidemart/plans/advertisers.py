@@ -250,3 +250,30 @@ def affiliate_click_quality(spark: SparkSession, base_dir: str, first_day: int |
         aways = aways.where(F.col("date_diff") <= last_day)
     classified = classify_clicks(aways, table(spark, base_dir, "web_session"), table(spark, base_dir, "currency_rate"))
     return click_quality_report(classified)
+
+
+# Advertising platforms of the campaign click report and the suffix their campaign names get.
+AD_PLATFORM_SUFFIXES = {"adwords": "", "facebook": "_facebook", "bing": "_bing"}
+
+
+def unify_ad_clicks(platform_clicks: dict[str, DataFrame], labels: DataFrame, since: str | None = None) -> DataFrame:
+    """Clicks per campaign across advertising platforms, with channel labels.
+
+    ``platform_clicks`` maps a platform to its (campaign_name, day,
+    clicks) rows; names get the platform's suffix so campaigns of the same
+    name stay apart. ``labels`` maps a campaign name to its channel
+    (campaign_name, label_id, traffic_source_name, type, label, source,
+    device) and is broadcast behind a row-count check.
+    """
+    parts = []
+    for platform, df in platform_clicks.items():
+        rows = df if since is None else df.where(F.col("day") >= F.lit(since).cast("date"))
+        name = F.concat(F.col("campaign_name"), F.lit(AD_PLATFORM_SUFFIXES.get(platform, f"_{platform}")))
+        parts.append(rows.groupBy(name.alias("campaign_name")).agg(F.sum("clicks").alias("clicks"))
+                     .withColumn("source", F.lit(platform)))
+    clicks = parts[0]
+    for p in parts[1:]:
+        clicks = clicks.unionByName(p)
+    lab = bounded_broadcast(labels.withColumnRenamed("source", "labels_source"))
+    return clicks.join(lab, ["campaign_name"], "left").select(
+        "source", "campaign_name", "clicks", *[c for c in lab.columns if c != "campaign_name"])

@@ -9,11 +9,11 @@ for clicks made in a letter, its ``letter_type``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.operators.currency import usd_price
-from tidemart.operators.joins import align_outer
+from tidemart.operators.joins import align_outer, bounded_broadcast
 from tidemart.plans.common import distinct_aways, table
 
 # Letter types reported on their own: 1 is the job alert, 8 the letter whose job pages are counted too.
@@ -86,3 +86,37 @@ def email_funnel_daily(spark: SparkSession, base_dir: str, first_day: int | None
     """The daily alert funnel per country over the given day numbers (all days by default)."""
     return email_funnel(table(spark, base_dir, "session_click"), table(spark, base_dir, "session_away"),
                         table(spark, base_dir, "currency_rate"), first_day, last_day)
+
+
+# At most this many active experiments make up an account's test signature.
+SIGNATURE_TESTS = 7
+
+
+def test_signature(assignments: DataFrame, tests: DataFrame, day: Column, limit: int = SIGNATURE_TESTS) -> DataFrame:
+    """Per account: its active email experiments as ``test:group,`` text, highest test id first.
+
+    A test is active on ``day`` when it has started and not ended (NULL
+    end: still running). At most ``limit`` tests are kept; the trailing
+    comma stays so signatures concatenate safely. The per-account list is
+    bounded by the number of running tests, not by the data.
+    """
+    active = tests.where((F.col("date_start") <= day) & (F.col("date_end").isNull() | (F.col("date_end") >= day))) \
+        .select(F.col("id").alias("id_test"))
+    a = assignments.join(bounded_broadcast(active), ["id_test"], "left_semi")
+    per = a.groupBy("country_id", "id_account").agg(
+        F.sort_array(F.collect_set(F.struct(F.col("id_test"), F.col("id_group"))), asc=False).alias("_t"))
+    parts = F.transform(F.slice(F.col("_t"), 1, limit),
+                        lambda x: F.concat(x["id_test"].cast("string"), F.lit(":"), x["id_group"].cast("string"), F.lit(",")))
+    return per.select("country_id", "id_account", F.array_join(parts, "").alias("test_signature"))
+
+
+def trackable_conversions(aways: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Aways flagged ``trackable`` when their project already had a conversion on or before the away's day.
+
+    A project's first converting day is one grouped minimum; it is joined
+    back on (country, project), a small table broadcast by Spark when it fits.
+    """
+    first = conversions.groupBy("country_id", "id_project").agg(F.min("date_diff").alias("_first_conv"))
+    out = aways.join(first, ["country_id", "id_project"], "left")
+    return out.withColumn("trackable", F.coalesce(F.col("date_diff") >= F.col("_first_conv"), F.lit(False))) \
+        .drop("_first_conv")

@@ -90,3 +90,34 @@ def status_funnel(log: DataFrame, domains: DataFrame, links: DataFrame) -> DataF
             .select("id_domain", "id", "dt_created", "id_account", "old_status", "new_status", "current_account",
                     "last_domain_status", "domain_lost_status", "domain_rejected_status", "domain_easy_reject",
                     "domain_hard_reject", "closed_won_link_id", "closed_won_link_url"))
+
+
+def checks_per_agent(bulk: DataFrame, plugin: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Daily site checks per person: bulk checks from a counter table plus single checks from an event log.
+
+    ``bulk``: (id_account, day, checks); ``plugin``: one row per check
+    event (id_account, event_time). Both are summed per (account, day)
+    and joined to the account names.
+    """
+    b = bulk.groupBy("id_account", F.col("day").cast("date").alias("day")).agg(F.sum("checks").alias("bulk_checks"))
+    p = plugin.groupBy("id_account", F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("plugin_checks"))
+    both = b.join(p, ["id_account", "day"], "full").fillna(0, subset=["bulk_checks", "plugin_checks"])
+    names = accounts.select(F.col("id").alias("id_account"), F.col("name").alias("account_name"))
+    return both.join(names, ["id_account"], "left").withColumn(
+        "checks", F.col("bulk_checks") + F.col("plugin_checks"))
+
+
+def state_from_audit_log(entities: DataFrame, log: DataFrame) -> DataFrame:
+    """Per entity: the last deletion time and the last team change with its old and new team.
+
+    ``log`` rows are (id_entity, action, changed_at, old_value,
+    new_value) with actions ``delete`` and ``team``; both picks are
+    grouped ``max``/``max_by``, so long histories reduce map-side.
+    """
+    g = log.groupBy("id_entity").agg(
+        F.max(F.when(F.col("action") == "delete", F.col("changed_at"))).alias("deleted_at"),
+        F.max_by(F.when(F.col("action") == "team", F.struct("changed_at", "old_value", "new_value")),
+                 F.when(F.col("action") == "team", F.col("changed_at"))).alias("_t"))
+    out = entities.withColumnRenamed("id", "id_entity").join(g, ["id_entity"], "left")
+    return out.select(*[c for c in out.columns if c != "_t"], F.col("_t.changed_at").alias("team_changed_at"),
+                      F.col("_t.old_value").alias("old_team"), F.col("_t.new_value").alias("new_team"))
