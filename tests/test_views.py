@@ -266,3 +266,17 @@ def test_run_sql_steps_over_chosen_countries(spark):
                                     ("totals", "SELECT country_id, sum(price) AS revenue FROM day_clicks GROUP BY country_id")],
                             {"clicks": clicks}, params={"day": 45300}, countries=[1])
     assert [tuple(r) for r in out.collect()] == [(1, 2.0)]
+
+
+def test_sender_delivery_top_hosts(spark):
+    log = spark.createDataFrame(
+        [("mx1.example", t(2, 1), "sent")] * 3 + [("mx1.example", t(2, 2), "bounced"), ("mx2.example", t(2, 3), "sent"),
+                                                  ("mx3.example", t(2, 3), "bounced"), ("mx1.example", t(3, 3), "sent")],
+        "hostname string, event_time timestamp, status string")
+    lines = spark.createDataFrame([('senderscore{domain="mx1.example",ip="192.0.2.1"} 91.0',), ("# HELP other",),
+                                   ('senderscore{domain="mx2.example",ip="x"} 55.5',)], "line string")
+    got = {(r.log_date, r.sender_host_name): (r.host_rank, r.sent, r.bounced, r.inbox_rate, r.bounce_rate, r.sender_score)
+           for r in mail.sender_delivery(log, lines, top=2).collect()}
+    assert got == {(dt.date(2024, 1, 2), "mx1.example"): (1, 4, 1, 100.0, 25.0, 91),
+                   (dt.date(2024, 1, 2), "mx2.example"): (2, 1, 0, 100.0, 0.0, 55),
+                   (dt.date(2024, 1, 3), "mx1.example"): (1, 1, 0, 100.0, 0.0, 91)}
