@@ -280,3 +280,19 @@ def test_sender_delivery_top_hosts(spark):
     assert got == {(dt.date(2024, 1, 2), "mx1.example"): (1, 4, 1, 100.0, 25.0, 91),
                    (dt.date(2024, 1, 2), "mx2.example"): (2, 1, 0, 100.0, 0.0, 55),
                    (dt.date(2024, 1, 3), "mx1.example"): (1, 1, 0, 100.0, 0.0, 91)}
+
+
+def test_sync_hierarchy_keeps_ids_and_numbers_new_nodes(spark):
+    from tidemart.plans import tickets
+
+    node = "id long, parent_id long, name string"
+    clients = spark.createDataFrame([(1, None, "acme")], node)
+    categories = spark.createDataFrame([(10, 1, "billing")], node)
+    requests = spark.createDataFrame([], node)
+    paths = spark.createDataFrame([("acme", "billing", "refund"), ("acme", "login", "reset"), ("beta", "billing", "refund"),
+                                   ("acme", "billing", "refund"), ("beta", None, None)],
+                                  "client string, category string, request string")
+    c, g, r = tickets.sync_hierarchy([clients, categories, requests], paths, ["client", "category", "request"])
+    assert sorted(tuple(x) for x in c.collect()) == [(1, None, "acme"), (2, None, "beta")]
+    assert sorted(tuple(x) for x in g.collect()) == [(10, 1, "billing"), (11, 1, "login"), (12, 2, "billing")]
+    assert sorted(tuple(x) for x in r.collect()) == [(1, 10, "refund"), (2, 11, "reset"), (3, 12, "refund")]

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.text import clean_text, split_tags
-from tidemart.operators.windows import latest_per_key, number_episodes_by_bucket
+from tidemart.operators.joins import attach_scalar
+from tidemart.operators.windows import global_running_sum, latest_per_key, number_episodes_by_bucket
 from tidemart.plans.common import table
 from tidemart.session import workspace
 from tidemart.sources.writers import rewrite_partitions
@@ -221,3 +222,44 @@ def ticket_cascade_delete(spark: SparkSession, base_dir: str, root: str | None =
     kept.write.mode("overwrite").parquet(f"{root}/tickets.next")
     cols = ["status_events_removed", "assignment_events_removed", "reply_events_removed"]
     return report.select("ticket_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+
+
+def sync_hierarchy(stored: list[DataFrame], paths: DataFrame, levels: list[str]) -> list[DataFrame]:
+    """Add unseen nodes of a fixed-depth hierarchy level by level, keeping existing ids.
+
+    ``levels`` names the path columns from the top (client, category,
+    request); ``stored[i]`` holds level i as (id, parent_id, name), with
+    a NULL parent at the top. A path's node is new when no stored node of
+    its level has the same parent and name; new nodes get ids after the
+    level's current maximum, in (parent, name) order, from a distributed
+    running count rather than one global window. Returns the updated
+    levels.
+    """
+    out = []
+    parent_nodes = None
+    for depth, level in enumerate(levels):
+        cand = paths.select(*levels[:depth + 1]).where(F.col(level).isNotNull()).distinct()
+        if parent_nodes is None:
+            cand = cand.select(F.lit(None).cast("long").alias("parent_id"), F.col(level).alias("name"))
+        else:
+            cand = cand.join(parent_nodes, levels[:depth]).select("parent_id", F.col(level).alias("name"))
+        cand = cand.distinct()
+        old = stored[depth].select(F.col("id").cast("long"), F.col("parent_id").cast("long"), "name")
+        fresh = cand.join(old, (cand["name"] == old["name"]) & cand["parent_id"].eqNullSafe(old["parent_id"]), "left_anti")
+        top = old.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
+        keyed = fresh.withColumn("_key", F.concat_ws("\u0001", F.coalesce(F.col("parent_id").cast("string"), F.lit("")),
+                                                     F.col("name"))).withColumn("_one", F.lit(1))
+        numbered = global_running_sum(keyed, "_key", "_one", "_n")
+        new = attach_scalar(numbered, top).select((F.col("_max") + F.col("_n")).cast("long").alias("id"),
+                                                  "parent_id", "name")
+        level_nodes = old.unionByName(new)
+        out.append(level_nodes)
+        # Path columns down to this level, resolved to this level's node id for the next level's parent.
+        if parent_nodes is None:
+            parent_nodes = level_nodes.select(F.col("name").alias(level), F.col("id").alias("parent_id"))
+        else:
+            parent_nodes = (parent_nodes.withColumnRenamed("parent_id", "_pid")
+                            .join(level_nodes.select(F.col("parent_id").alias("_pid"), F.col("name").alias(level),
+                                                     F.col("id").alias("parent_id")), ["_pid"])
+                            .drop("_pid"))
+    return out
