@@ -296,3 +296,28 @@ def test_sync_hierarchy_keeps_ids_and_numbers_new_nodes(spark):
     assert sorted(tuple(x) for x in c.collect()) == [(1, None, "acme"), (2, None, "beta")]
     assert sorted(tuple(x) for x in g.collect()) == [(10, 1, "billing"), (11, 1, "login"), (12, 2, "billing")]
     assert sorted(tuple(x) for x in r.collect()) == [(1, 10, "refund"), (2, 11, "reset"), (3, 12, "refund")]
+
+
+def test_dashboard_lineage_tables(spark):
+    # Made-up BI metadata.
+    ds = [{"id": "ds1", "name": "Clicks", "owner": {"name": "ann"}, "isPublished": True, "vizportalUrlId": "7",
+           "workbooks": [{"id": "wb1", "vizportalUrlId": "70", "name": "Daily", "owner": {"name": "bo"}},
+                         {"id": "wb2", "name": "No url"}]},
+          {"id": "ds2", "name": "Sheet", "isPublished": False, "workbooks": []}]
+    ref = {"referencedByFields": [{"datasource": {"id": "ds1"}}, {"datasource": None}]}
+    tables = [{"id": "pt1", "name": "clicks", "fullName": "[mart].[clicks]", "connectionType": "postgres",
+               "database": {"name": "dwh", "hostName": "DWH.example"}, "columns": [ref]},
+              {"id": "pt2", "name": "Custom SQL Query", "isCustomSql": True, "connectionType": "postgres",
+               "query": 'select * from mart.aways a join "dim"."country" c on a.c = c.id', "columns": [ref]},
+              {"id": "pt3", "name": "sheet", "connectionType": "google-sheets", "columns": []}]
+    out = lineage.dashboard_lineage(spark.createDataFrame([(json.dumps(d),) for d in ds], "json string"),
+                                    spark.createDataFrame([(json.dumps(x),) for x in tables], "json string"),
+                                    dwh_hosts=["dwh.example"])
+    assert [(r.id, r.url_id, r.owner_name) for r in out["workbooks"].collect()] == [("wb1", 70, "bo")]
+    assert sorted(tuple(r) for r in out["wb_ds"].collect()) == [("wb1", "ds1"), ("wb2", "ds1")]
+    assert sorted((r.id, r.is_published) for r in out["data_sources"].collect()) == [("ds1", 1), ("ds2", 0)]
+    assert sorted(tuple(r) for r in out["ds_pt"].collect()) == [("pt1", "ds1"), ("pt2", "ds1")]
+    assert sorted((r.id, r.is_custom_sql, r.is_in_dwh) for r in out["physical_tables"].collect()) == [
+        ("pt1", 0, 1), ("pt2", 1, 0), ("pt3", 0, 0)]
+    assert sorted(tuple(r) for r in out["database_tables"].collect()) == [
+        ("pt1", "clicks", "mart"), ("pt2", "aways", "mart"), ("pt2", "country", "dim")]
