@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.text import mask_ip
 from tidemart.operators.asof import asof_join, match_one_to_one
 from tidemart.plans.common import distinct_aways, table
-from tidemart.session import workspace
+from tidemart.session import cut_lineage, workspace
 from tidemart.sources.writers import replace_slice
 
 MATCH_KEYS = ["country_id", "id_project", "masked_ip", "day"]
@@ -42,12 +42,15 @@ def partner_clicks(partner: DataFrame) -> DataFrame:
 def match_partner_clicks(aways: DataFrame, sessions: DataFrame, partner: DataFrame,
                          tolerance_s: float = 60.0) -> DataFrame:
     """One row per own away with its one-to-one partner click and delta (partner minus away) or NULLs."""
-    own = own_clicks(aways, sessions, partner)
+    # Own clicks and the nearest candidates are each read by several branches
+    # of the plan; they are written once to the checkpoint folder instead of
+    # rescanning and reshuffling the aways for every branch.
+    own = cut_lineage(own_clicks(aways, sessions, partner))
     theirs = partner_clicks(partner)
     # NULL masked IPs never match: they are kept on the left and have no candidates.
     candidates = own.where(F.col("masked_ip").isNotNull())
-    nearest = asof_join(candidates, theirs.where(F.col("masked_ip").isNotNull()), MATCH_KEYS, "away_date",
-                        "partner_date", ["country_id", "id_away"], "partner_click_id", tolerance_s)
+    nearest = cut_lineage(asof_join(candidates, theirs.where(F.col("masked_ip").isNotNull()), MATCH_KEYS, "away_date",
+                                    "partner_date", ["country_id", "id_away"], "partner_click_id", tolerance_s))
     unique = match_one_to_one(nearest, "partner_click_id")
     matched = unique.select("country_id", "id_away", "partner_click_id", "delta_seconds")
     return own.join(matched, ["country_id", "id_away"], "left").select(
