@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tidemart.functions.dates import day_number_of, to_day_number
 from tidemart.plans.clickstream import click_metric
 from tidemart.plans.common import table
-from tidemart.session import workspace
+from tidemart.session import cut_lineage, workspace
 
 FACT_TABLES = ["web_session", "session_search", "session_click", "session_away"]
 TIMESTAMP_COLUMN = {"web_session": "start_date", "session_search": "date", "session_click": "date",
@@ -114,21 +114,22 @@ def metric_reconciliation(spark: SparkSession, base_dir: str, cutoff: dt.datetim
 def check_freshness(tables: dict[str, DataFrame], day_number: int) -> DataFrame:
     """(country_id, table_name) without a row on ``day_number``, plus a '*' row per country listing them.
 
-    Countries are those present in any checked table; each table is
-    scanned for its countries with a row on the day (a pushed-down filter,
-    partition-pruned on day-partitioned tables).
+    Countries are those present in any checked table. Each table is
+    scanned once into one row per country saying whether it has a row on
+    the day; that small frame is written to the checkpoint folder and both
+    the missing rows and the per-country summary are derived from it.
     """
-    all_countries = None
-    for df in tables.values():
-        c = df.select("country_id").distinct()
-        all_countries = c if all_countries is None else all_countries.unionByName(c)
-    all_countries = all_countries.distinct()
-    rows = None
+    presence = None
     for name, df in tables.items():
-        fresh = df.where(F.col("date_diff") == day_number).select("country_id").distinct()
-        missing = all_countries.join(fresh, ["country_id"], "left_anti").withColumn("table_name", F.lit(name))
-        rows = missing if rows is None else rows.unionByName(missing)
-    rows = rows.withColumn("missing", F.lit(None).cast("string"))
+        p = (df.groupBy("country_id").agg(F.max(F.when(F.col("date_diff") == day_number, 1).otherwise(0)).alias("_has"))
+             .withColumn("table_name", F.lit(name)))
+        presence = p if presence is None else presence.unionByName(p)
+    presence = cut_lineage(presence)
+    names = F.array(*[F.lit(n) for n in tables])
+    grid = presence.select("country_id").distinct().select("country_id", F.explode(names).alias("table_name"))
+    rows = (grid.join(presence, ["country_id", "table_name"], "left")
+            .where(F.coalesce(F.col("_has"), F.lit(0)) == 0)
+            .select("country_id", "table_name", F.lit(None).cast("string").alias("missing")))
     summary = rows.groupBy("country_id").agg(F.array_join(F.array_sort(F.collect_set("table_name")), ", ").alias("missing")) \
         .withColumn("table_name", F.lit("*"))
     return rows.unionByName(summary.select("country_id", "table_name", "missing"))
