@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,9 +55,16 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     return distinct.withColumn("_bad", F.col("j").isNull() | F.col("j._corrupt").isNotNull())
 
 
-def job_traffic(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records, bad lines). Records are external, desc and away requests (the last two with the marker)."""
+def job_traffic(raw: DataFrame, seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
+    """(records, bad lines). Records are external, desc and away requests (the last two with the marker).
+
+    With ``seen``, the number of distinct unparseable lines is recorded as
+    ``bad_lines`` by whichever action first runs the records, so counting
+    them needs no second pass over the log.
+    """
     p = parse_lines(raw)
+    if seen is not None:
+        p = p.observe(seen, F.count_if(F.col("_bad")).alias("bad_lines"))
     bad = p.where(F.col("_bad"))
     j = p.where(~F.col("_bad")).select("j.*")
     path = F.col("url.path")
@@ -86,9 +93,9 @@ def job_traffic(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def edge_log_load(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Parse the logs, report dropped lines, and replace the target's rows per traffic day."""
-    records, bad = job_traffic(table(spark, base_dir, "edge_log"))
-    n_bad = bad.count()
-    log.info("edge log: %d unparseable lines dropped", n_bad)
+    seen = Observation("edge_log_lines")
+    records, _ = job_traffic(table(spark, base_dir, "edge_log"), seen)
     target = target or workspace(spark, "edge_log") + "/traffic"
     replace_slice(records, target, ["traffic_day"], ["traffic_day"])
+    log.info("edge log: %d unparseable lines dropped", seen.get.get("bad_lines", 0))
     return spark.read.schema(records.schema).parquet(target).select(*records.columns)
