@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import exact_dedup, line_dedup, mixing, sharding
+from tidemart.llm import exact_dedup, line_dedup, mixing, sharding, token_store
+from tidemart.session import workspace
 from tidemart.sources.tables import read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
+#: The id that closes each document in the token files.
+END_ID = 2
+
+
+def tokenizer_json() -> str:
+    """The byte-level tokenizer of the folder that TOKENIZER_DIR names, as text that tasks can carry."""
+    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents")
 
@@ -32,6 +45,13 @@ def shard_placement(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sharding.assign_shards(_documents(spark, sf_dir), SHARDS)
 
 
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the token files of the corpus in document order and report each document as read back."""
+    path = workspace(spark, "token-files")
+    token_store.write_tokens(_documents(spark, sf_dir), path, tokenizer_json(), END_ID)
+    return token_store.read_documents(spark, path)
+
+
 def exact_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one kept of its group of equal texts, the group's size and the text's digest."""
     docs = _documents(spark, sf_dir).select("doc_id", "text")
