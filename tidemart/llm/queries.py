@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import exact_dedup, line_dedup, mixing, sharding, token_store
+from tidemart.llm import exact_dedup, language, line_dedup, mixing, sharding, token_store
 from tidemart.session import workspace
 from tidemart.sources.tables import read_table
 
@@ -45,6 +45,19 @@ def shard_placement(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sharding.assign_shards(_documents(spark, sf_dir), SHARDS)
 
 
+def fold(folds: int) -> Column:
+    """The part of the documents a row belongs to when models are tested on rows they did not learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def language_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the fifth of them held out."""
+    docs = _documents(spark, sf_dir)
+    model = language.fit(docs.where(fold(5) != 0))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "language.lang_pred", "language.score", "language.rejected")
+
+
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the token files of the corpus in document order and report each document as read back."""
     path = workspace(spark, "token-files")
