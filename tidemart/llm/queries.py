@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import exact_dedup, language, line_dedup, mixing, sharding, token_store
+from tidemart.llm import exact_dedup, language, line_dedup, mixing, sharding, token_store, toxicity
 from tidemart.session import workspace
 from tidemart.sources.tables import read_table
 
@@ -65,6 +65,15 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_store.read_documents(spark, path)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen the labels of the third held out."""
+    docs = _documents(spark, sf_dir).select("doc_id", "text")
+    labels = read_table(spark, sf_dir, "labels", ["doc_id", "toxic"])
+    model = toxicity.fit(docs, docs.where(fold(3) != 1).join(labels, "doc_id"))
+    return toxicity.with_scores(docs, model, result="score").select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
 def exact_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one kept of its group of equal texts, the group's size and the text's digest."""
     docs = _documents(spark, sf_dir).select("doc_id", "text")
