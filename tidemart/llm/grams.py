@@ -111,3 +111,21 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
     starts_here = (left >= size) | ((np.repeat(counts, counts) < size) & (left == np.repeat(counts, counts)))
     per_text = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     return mix(total[starts_here]), np.concatenate([[0], np.cumsum(per_text)])
+
+
+def parts(texts: Sequence[str]) -> Iterator[slice]:
+    """Slices of consecutive texts with about ``PIECE_CHARS`` characters each, or one longer text."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= PIECE_CHARS:
+            yield slice(start, i + 1)
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
+def shingle_sets(texts: Sequence[str], size: int) -> list[np.ndarray]:
+    """The distinct shingle hashes of each text, ascending."""
+    found, offsets = shingles(*word_hashes(texts), size)
+    return [np.unique(found[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import exact_dedup, language, line_dedup, mixing, sharding, token_store, toxicity
+from tidemart.llm import decontaminate, exact_dedup, language, line_dedup, mixing, near_dedup, sharding, token_store, toxicity
 from tidemart.session import workspace
 from tidemart.sources.tables import read_table
 
@@ -74,6 +74,16 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document and how many documents are similar to it."""
+    return near_dedup.near_duplicates(_documents(spark, sf_dir))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, copied or edited."""
+    return decontaminate.contaminated(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+
+
 def exact_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one kept of its group of equal texts, the group's size and the text's digest."""
     docs = _documents(spark, sf_dir).select("doc_id", "text")
