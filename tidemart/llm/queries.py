@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import decontaminate, exact_dedup, language, line_dedup, mixing, near_dedup, sharding, token_store, toxicity
+from tidemart.llm import decontaminate, exact_dedup, language, line_dedup, mixing, near_dedup, repeats, sharding, token_store, toxicity
 from tidemart.session import workspace
 from tidemart.sources.tables import read_table
 
@@ -74,6 +74,12 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the long byte strings that occur elsewhere too: counts and the digest of what stays."""
+    return repeats.remove_repeats(_documents(spark, sf_dir)).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near-duplicates of every document and how many documents are similar to it."""
     return near_dedup.near_duplicates(_documents(spark, sf_dir))
