@@ -27,9 +27,10 @@ def single_spaced(text: Column) -> Column:
 
 def _repeated_prefixes(keys: DataFrame) -> DataFrame:
     """(length, prefix hash) pairs of more than one text, looked for among repeated lengths only."""
-    lengths = keys.groupBy("_len").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_len")
-    return (keys.join(lengths, "_len", "left_semi").groupBy("_len", "_prefix")
-            .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"))
+    # Counting both first lets hundreds of copies of one text shrink to a row before they meet.
+    prefixes = keys.groupBy("_len", "_prefix").agg(F.count(F.lit(1)).alias("_n"))
+    lengths = prefixes.groupBy("_len").agg(F.sum("_n").alias("_total")).where("_total > 1").select("_len")
+    return prefixes.join(lengths, "_len", "left_semi").where("_n > 1")
 
 
 def _bitmap_index() -> Column:
