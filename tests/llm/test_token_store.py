@@ -7,7 +7,6 @@ import zlib
 from pathlib import Path
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -58,14 +57,6 @@ def test_odd_texts_and_ids(spark, documents, tmp_path):
     assert Tokenizer.from_file(str(FILE)).decode(ids[:-1].tolist()) == "one" and ids[-1] == 2
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encoder_equals_the_tokenizer(corpus, name):
-    path = Path(os.environ["TOKENIZER_DIR"], name)
-    encoder, tokenizer = token_store.WordEncoder(path.read_text()), Tokenizer.from_file(str(path))
-    for text in list(corpus.values())[:150]:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
-
-
 def test_empty_table(spark, documents, tmp_path):
     token_store.write_tokens(documents([]), str(tmp_path / "ids"), FILE.read_text(), 2)
     assert token_store.read_documents(spark, str(tmp_path / "ids")).collect() == []

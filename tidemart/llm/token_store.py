@@ -13,11 +13,14 @@ Spark's own commit protects the files and any file system can hold them:
 
 from __future__ import annotations
 
+import functools
+import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -27,59 +30,31 @@ from tidemart.llm.elias_fano import Boundaries, encode
 
 #: A block is closed once it has so many ids; a longer document fills a block of its own.
 BLOCK_TOKENS = 1 << 18
-CACHED_WORDS = 200_000
+#: Texts that are encoded at once.
+ENCODED_TEXTS = 100
 
-_BLOCK = ("shard int, block int, doc_ids array<long>, boundaries binary, width int, ids binary, n_tokens long")
+_BLOCK = "shard int, block int, doc_ids array<long>, boundaries binary, width int, ids binary, n_tokens long"
+_ARROW = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("boundaries", pa.binary()),
+                    ("width", pa.int32()), ("ids", pa.binary()), ("n_tokens", pa.int64())])
 
 
-class WordEncoder:
-    """Ids of texts, remembering those of each word.
+@functools.lru_cache(maxsize=1)
+def load_tokenizer(tokenizer_json: str):
+    """One tokenizer for all tasks of a Python worker."""
+    # Each task has one core; the tokenizer's own threads would compete with other tasks.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer_json)
 
-    Many tokenizers treat a single space before a word as part of it, so a
-    text can be cut there without changing its ids. The first texts are
-    encoded both ways; a tokenizer that differs encodes whole texts.
-    """
 
-    PROBES = 20
-
-    def __init__(self, tokenizer_json: str) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[str, bytes] = {}
-        self._probes, self._by_word = self.PROBES, True
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, dtype="<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """Little-endian 32-bit ids of one text."""
-        words = text.split(" ")
-        if not self._by_word or "" in words:
-            return self._whole([text])[0]
-        first, *rest = words
-        new = list({w for w in rest if w not in self._known})
-        if new:
-            if len(self._known) + len(new) > CACHED_WORDS:
-                self._known.clear()
-                new = list(set(rest))
-            self._known.update(zip(new, self._whole([" " + w for w in new]), strict=True))
-        out = self._whole([first])[0] + b"".join(map(self._known.__getitem__, rest))
-        if self._probes:
-            self._probes -= 1
-            whole = self._whole([text])[0]
-            self._by_word = whole == out
-            return whole
-        return out
-
-
-def _block(shard: int, number: int, ids: list, coded: list[bytes], end_id: int) -> dict:
-    end = np.asarray([end_id], dtype="<u4").tobytes()
-    data = np.frombuffer(b"".join(part for c in coded for part in (c, end)), dtype="<u4")
+def _block(shard: int, number: int, ids: list, coded: list[np.ndarray]) -> pa.RecordBatch:
+    data = np.concatenate(coded)
     width = 2 if data.max() < 1 << 16 else 4
-    ends = np.cumsum([len(c) // 4 + 1 for c in coded])
-    return {"shard": shard, "block": number, "doc_ids": ids, "boundaries": encode(ends), "width": width,
-            "ids": data.astype(f"<u{width}").tobytes(), "n_tokens": len(data)}
+    ends = np.cumsum([len(c) for c in coded])
+    row = {"shard": shard, "block": number, "doc_ids": ids, "boundaries": encode(ends), "width": width,
+           "ids": data.astype(f"<u{width}").tobytes(), "n_tokens": len(data)}
+    return pa.RecordBatch.from_pylist([row], _ARROW)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id",
@@ -98,21 +73,24 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, i
               .repartitionByRange(*keys).sortWithinPartitions(*keys, "_id", "_text")
               .select(F.spark_partition_id().alias("_shard"), "_id", "_text"))
 
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, number = WordEncoder(tokenizer_json), 0
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, number = load_tokenizer(tokenizer_json), 0
         shard, ids, coded, size = 0, [], [], 0
         for batch in batches:
-            for shard, doc, text in zip(batch["_shard"], batch["_id"].astype(object), batch["_text"], strict=True):
-                ids.append(None if pd.isna(doc) else int(doc))
-                coded.append(encoder.encode(text))
-                size += len(coded[-1]) // 4 + 1
-                if size >= BLOCK_TOKENS:
-                    yield pd.DataFrame([_block(shard, number, ids, coded, end_id)])
-                    number, ids, coded, size = number + 1, [], [], 0
+            for first in range(0, len(batch), ENCODED_TEXTS):
+                rows = batch.slice(first, ENCODED_TEXTS).to_pydict()
+                shard = rows["_shard"][0]
+                for doc, found in zip(rows["_id"], tokenizer.encode_batch_fast(rows["_text"], add_special_tokens=False), strict=True):
+                    ids.append(doc)
+                    coded.append(np.asarray([*found.ids, end_id], dtype="<u4"))
+                    size += len(coded[-1])
+                    if size >= BLOCK_TOKENS:
+                        yield _block(shard, number, ids, coded)
+                        number, ids, coded, size = number + 1, [], [], 0
         if ids:
-            yield pd.DataFrame([_block(shard, number, ids, coded, end_id)])
+            yield _block(shard, number, ids, coded)
 
-    python_ready(ranged).mapInPandas(blocks, _BLOCK).write.parquet(path)
+    python_ready(ranged).mapInArrow(blocks, _BLOCK).write.parquet(path)
 
 
 def block_starts(stored: DataFrame) -> DataFrame:
@@ -131,7 +109,6 @@ def read_documents(spark: SparkSession, path: str, id_col: str = "doc_id") -> Da
     The checksum covers the document's ids as 32-bit little-endian integers, end id included.
     """
     stored = spark.read.schema(_BLOCK).parquet(path)
-    # Few blocks reach a Python worker at once, whatever the session's batch size.
     located = stored.join(block_starts(stored), ["shard", "block"])
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
