@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.session import ship_package, workspace
+from tidemart.session import discard, ship_package, workspace
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -30,6 +30,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Stored tables that are deleted as soon as the result made from them is stored itself."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._paths = spark, []
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        path = workspace(self._spark, name)
+        self._paths.append(path)
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        while self._paths:
+            discard(self._spark, self._paths.pop())
+
+
 def small_side(narrow: DataFrame) -> DataFrame:
     """Mark a stored frame of narrow rows for broadcast if it has at most ``BROADCAST_ROWS`` rows."""
     return F.broadcast(narrow) if narrow.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else narrow

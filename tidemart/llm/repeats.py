@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.corpus import python_ready, stored, text_of
+from tidemart.llm.corpus import Scratch, python_ready, stored, text_of
 from tidemart.llm.grams import mix, powers
 
 LENGTH = 400
@@ -170,33 +170,39 @@ def _find_nodes(texts: DataFrame, regions: DataFrame, piece: int) -> DataFrame:
 
 def repeated_starts(texts: DataFrame, piece: int = PIECE) -> DataFrame:
     """(document, first, last): runs of places where a repeated string starts; ``texts`` has ``_id`` and ``_text``."""
+    scratch = Scratch(texts.sparkSession)
     # Tables to join with are written first: a join between two plain exchanges can split a frequent key.
-    regions = stored(_find_regions(texts, piece), "regions")
-    anchors = stored(regions.groupBy("_anchor").agg(
-        F.count(F.lit(1)).alias("_n"), (F.min("_content") != F.max("_content")).alias("_mixed")).where("_n > 1").drop("_n"), "anchors")
-    shared = regions.join(anchors, "_anchor")
-    contents = stored(shared.where("_mixed").groupBy("_anchor", "_content").agg(
+    regions = scratch.stored(_find_regions(texts, piece), "regions")
+    anchors = scratch.stored(regions.groupBy("_anchor").agg(
+        F.count(F.lit(1)).alias("_n"), (F.min("_content") != F.max("_content")).alias("_mixed")).where("_n > 1")
+        .selectExpr("~_anchor as _key", "_mixed"), "anchors")
+    # Joined by another value than the groups below, which are therefore summed up before they are shuffled.
+    shared = regions.join(anchors, F.bitwise_not("_anchor") == F.col("_key")).drop("_key")
+    contents = scratch.stored(shared.where("_mixed").groupBy("_anchor", "_content").agg(
         F.count(F.lit(1)).alias("_copies"), F.min(F.struct("_doc", "_first", "_size", "_back")).alias("_one")), "region-contents")
     whole = shared.where("not _mixed").unionByName(
         shared.where("_mixed").join(contents.where("_copies > 1").select("_anchor", "_content"), ["_anchor", "_content"], "left_semi"))
     # One region stands for all equal ones: they are repeated themselves, but others may share a part with them.
-    nodes = stored(_find_nodes(texts, contents.select("_one.*", "_anchor"), piece), "nodes")
+    nodes = scratch.stored(_find_nodes(texts, contents.select("_one.*", "_anchor"), piece), "nodes")
     core = ["_anchor", "_number", "_core"]
     same = [*core, "_from", "_to", "_edges"]
     # Equal nodes are repeated whole, and one of them stands for all in the last comparison.
-    distinct = stored(nodes.groupBy(*same).agg(F.count(F.lit(1)).alias("_copies"), F.min("_doc").alias("_doc"),
+    distinct = scratch.stored(nodes.groupBy(*same).agg(F.count(F.lit(1)).alias("_copies"), F.min("_doc").alias("_doc"),
                                                F.min("_start").alias("_start")), "distinct-nodes")
     equal = nodes.join(distinct.where("_copies > 1").select(*same), same, "left_semi")
-    cores = stored(distinct.groupBy(*core).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"), "cores")
-    strings = stored(distinct.join(cores, core, "left_semi").withColumn("_at", F.explode(F.sequence("_from", "_to"))).select(
+    cores = scratch.stored(distinct.groupBy(*core).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"), "cores")
+    strings = scratch.stored(distinct.join(cores, core, "left_semi").withColumn("_at", F.explode(F.sequence("_from", "_to"))).select(
         *core, "_at", F.expr(f"substring(_edges, _at + 1, {NODE - 1})").alias("_beside"),
         "_doc", (F.col("_start") + F.col("_at")).alias("_first"), (F.col("_copies") == 1).alias("_alone")), "strings")
     text = [*core, "_at", "_beside"]
-    again = stored(strings.groupBy(*text).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"), "repeated-strings")
+    again = scratch.stored(strings.groupBy(*text).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"), "repeated-strings")
     single = strings.where("_alone").join(again, text, "left_semi")
-    return (whole.selectExpr("_doc", "_first", "_first + _size - 1 as _last")
-            .unionByName(equal.selectExpr("_doc", "_start + _from as _first", "_start + _to as _last"))
-            .unionByName(single.selectExpr("_doc", "_first", "_first as _last")))
+    found = (whole.selectExpr("_doc", "_first", "_first + _size - 1 as _last")
+             .unionByName(equal.selectExpr("_doc", "_start + _from as _first", "_start + _to as _last"))
+             .unionByName(single.selectExpr("_doc", "_first", "_first as _last")))
+    found = stored(found, "repeated-starts")
+    scratch.clear()
+    return found
 
 
 def _spans(starts: np.ndarray, size: int) -> np.ndarray:
