@@ -74,10 +74,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_OWN_FOLDERS: set[str] = set()
+
+
 def workspace(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     prepare(spark)
-    return f"{checkpoint_root(spark)}/tidemart/{job}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/tidemart/{job}-{uuid.uuid4().hex[:12]}"
+    _OWN_FOLDERS.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``workspace`` named in this run, once nothing reads it any more."""
+    if path not in _OWN_FOLDERS:
+        raise ValueError("only folders made by workspace() in this run can be discarded")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _OWN_FOLDERS.remove(path)
 
 
 def cut_lineage(df):
