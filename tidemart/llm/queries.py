@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm import decontaminate, exact_dedup, language, line_dedup, mixing, near_dedup, repeats, sharding, token_store, toxicity
+from tidemart.llm.corpus import small_side
 from tidemart.session import workspace
 from tidemart.sources.tables import read_table
 
@@ -69,7 +70,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document, by a model that has not seen the labels of the third held out."""
     docs = _documents(spark, sf_dir).select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "toxic"])
-    model = toxicity.fit(docs, docs.where(fold(3) != 1).join(labels, "doc_id"))
+    model = toxicity.fit(docs, docs.where(fold(3) != 1).join(small_side(labels), "doc_id"))
     return toxicity.with_scores(docs, model, result="score").select(
         "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
 
