@@ -100,6 +100,10 @@ def test_url_classes(spark):
         ("de", "/other", 9, None, None, None),
         ("fr", "/search/nurse", 1, None, "nurse", None),
         ("fr", "/emploi-x", 9, None, None, None),
+        ("de", "/JOBS-arzt/", 1, "arzt", None, None),
+        ("de", "/jobsuche/berlin", 9, None, None, None),
+        ("de", "/jdp/5/koch?from=mail", 8, None, None, None),
+        ("de", "/", 9, None, None, None),
     ]
     df = spark.createDataFrame([(c, u) for c, u, *_ in cases], "country string, url string")
     got = {r.url: (r.type_id, r.keyword, r.region, r.company) for r in urls.classify_urls(df, words).collect()}

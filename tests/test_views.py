@@ -70,10 +70,12 @@ def test_sql_references(spark):
         ("a", "truncate table stage.clicks; insert into stage.clicks select 1; call etl.refresh_mart();"),
         ("b", "create table tmp.x as select 1; insert into tmp.x select 2"),
         ("c", None),
+        ("d", """CREATE TABLE IF NOT EXISTS "Mart".Users (id int); -- insert into old.users
+                 WITH n AS (SELECT 1) INSERT INTO [mart].[log] SELECT 'call etl.fake()'; DROP TABLE gone; create view v as select 1"""),
     ], "script string, sql_script string")
     got = sorted(tuple(r) for r in lineage.sql_references(scripts).collect())
     assert got == [("a", "procedure", "etl", "refresh_mart", None), ("a", "table", "stage", "clicks", 1),
-                   ("b", "table", "tmp", "x", 0)]
+                   ("b", "table", "tmp", "x", 0), ("d", "table", "mart", "log", 0), ("d", "table", "mart", "users", 0)]
 
 
 TRANS = """<transformation><info><name>load_clicks</name><directory>/etl</directory></info>
@@ -102,12 +104,20 @@ def test_transformation_lineage(spark):
     docs = spark.createDataFrame([(TRANS,), ("<transformation><info><name>x_set_var_y</name></info></transformation>",)],
                                  "xml string")
     got = sorted((r.sql_script, r.target_table, r.is_truncate, r.source_connection_server, r.target_connection_db)
-                 for r in lineage.transformation_lineage(docs).collect())
+                 for r in lineage.transformation_lineage(docs, skip_names=["_set_var_"]).collect())
     assert got == [("select * from a", "clicks", 1, "db1", "dwh"), ("select * from a", "users", 0, "db1", "dwh")]
     steps = lineage.sql_steps(docs).collect()
     assert [(s.trans_name, s.sql_script) for s in steps] == [("load_clicks", "call mart.rebuild()")]
 
 
+def test_files_of_the_same_name_do_not_mix(spark):
+    other = TRANS.replace("/etl<", "/other<").replace("from a", "from c").replace("<table>clicks<", "<table>visits<")
+    docs = spark.createDataFrame([(TRANS,), (other,)], "xml string")
+    got = {(r.trans_directory, r.sql_script, r.target_table) for r in lineage.transformation_lineage(docs).collect()}
+    assert got == {("/etl", "select * from a", "clicks"), ("/etl", "select * from a", "users"),
+                   ("/other", "select * from c", "visits"), ("/other", "select * from c", "users")}
+
+
 def test_job_transformations(spark):
     docs = spark.createDataFrame([(JOB,)], "xml string")
     got = [(r.job_name, r.trans_name, r.trans_directory) for r in lineage.job_transformations(docs).collect()]

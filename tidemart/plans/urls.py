@@ -27,8 +27,8 @@ PAGE_TYPES = [(1, "serp"), (2, "region_main"), (3, "comp"), (4, "cdp"), (5, "jdp
 # Search words used for every country in addition to its own list.
 DEFAULT_SEARCH_WORDS = ["search", "jobs"]
 
-# Case-insensitive, dot matches newline.
-_FLAGS = "(?is)"
+# Pages named by their first folder, followed by a number and a name: /jdp/123/nurse.
+NUMBERED_PAGES = {"company": 4, "jdp": 5, "desc": 6, "away": 7}
 
 
 def strip_host(url) -> Column:
@@ -57,72 +57,56 @@ def word_arrays(words: DataFrame, default_words=DEFAULT_SEARCH_WORDS) -> DataFra
     return per_country.select("country", F.concat(F.transform(F.col("w"), lambda s: s["word"]), defaults).alias("words"))
 
 
-def _rules(path: Column, word: Column) -> dict[str, Column]:
-    """The word-dependent patterns of one search word (the word taken literally)."""
-    sw = F.concat(F.lit(r"\Q"), seo_encode(word), F.lit(r"\E"))
-
-    def pat(before: str, after: str) -> Column:
-        return F.concat(F.lit(_FLAGS + before), sw, F.lit(after))
-
-    return {
-        "serp": F.regexp_like(path, pat("^/", r"[^/?]*/?[^?/]*$")),
-        "region_main": F.regexp_like(path, pat("^/", r"/[^?]+\?main$")),
-        "comp": F.regexp_like(path, pat("^/", r"[^?]+\?comp$")),
-        "keyword": F.regexp_extract_all(path, pat("^/", r"-?([^/?]+)/?[^?/]*$"), F.lit(1)),
-        "region": F.regexp_extract_all(path, pat("^/", r"[^/?]*/([^?/]+)$"), F.lit(1)),
-        "region_main_value": F.regexp_extract_all(path, pat("^/", r"/([^?]+)\?main$"), F.lit(1)),
-        "comp_value": F.regexp_extract_all(path, pat("^/", r"-([^?/]+)\?comp$"), F.lit(1)),
-    }
+def _split_path(path: Column) -> tuple[Column, Column]:
+    """(folders of the path without empty ones, query text or NULL)."""
+    query = F.when(F.contains(path, F.lit("?")), F.substring(path, F.instr(path, "?") + 1, F.length(path)))
+    return F.filter(F.split(F.substring_index(path, "?", 1), "/"), lambda x: x != ""), query
 
 
 def classify_urls(urls: DataFrame, words: DataFrame, url_col: str = "url", country_col: str = "country",
                   default_words=DEFAULT_SEARCH_WORDS) -> DataFrame:
     """Add ``path``, ``type_id``, ``type``, ``keyword``, ``region`` and ``company`` to every URL row.
 
-    Word-dependent types (search page, region main page, company search)
-    are tried word by word in list order; then company pages
-    (``/company/<id>/<name>``), job pages (``/jdp/``), descriptions
-    (``/desc/``), outbound clicks (``/away/``), any other URL with a
-    query string, and the rest.
+    A first folder that is a search word of the country, alone or followed
+    by ``-`` and more text, makes a search page: without a query it names
+    keyword and region, with the query ``main`` a region's main page, with
+    ``comp`` a company search. Other pages go by their first folder; what is
+    left is told apart by whether it has a query.
     """
-    arrays = bounded_broadcast(word_arrays(words, default_words).withColumnRenamed("country", "_wc"))
-    defaults = F.array(*[F.lit(w) for w in default_words])
-    joined = urls.withColumn("_cc", F.lower(F.trim(F.col(country_col)))) \
-        .join(arrays, F.col("_cc") == F.col("_wc"), "left")
-    path = strip_host(F.col(url_col))
-    joined = joined.withColumn("path", path).withColumn("_words", F.coalesce(F.col("words"), defaults))
-
-    def per_word(w: Column) -> Column:
-        r = _rules(F.col("path"), w)
-        t = F.when(r["serp"], 1).when(r["region_main"], 2).when(r["comp"], 3)
-        value = (F.when(t == 1, F.struct(F.get(r["keyword"], 0).alias("k"), F.get(r["region"], 0).alias("r"), F.lit(None).cast("string").alias("c")))
-                 .when(t == 2, F.struct(F.lit(None).cast("string").alias("k"), F.get(r["region_main_value"], 0).alias("r"),
-                                        F.lit(None).cast("string").alias("c")))
-                 .when(t == 3, F.struct(F.lit(None).cast("string").alias("k"), F.lit(None).cast("string").alias("r"),
-                                        F.get(r["comp_value"], 0).alias("c"))))
-        return F.struct(t.alias("t"), value.alias("v"))
-
-    hits = F.filter(F.transform(F.col("_words"), per_word), lambda x: x["t"].isNotNull())
-    joined = joined.withColumn("_hit", F.get(hits, 0))
-    p = F.col("path")
-    fixed = (F.when(F.regexp_like(p, F.lit(_FLAGS + r"^/company/-?\d+/[^?]+$")), 4)
-             .when(F.regexp_like(p, F.lit(_FLAGS + r"^/jdp/-?\d+/[^?]+$")), 5)
-             .when(F.regexp_like(p, F.lit(_FLAGS + r"^/desc/-?\d+/[^?]+$")), 6)
-             .when(F.regexp_like(p, F.lit(_FLAGS + r"^/away/-?\d+/[^?]+$")), 7)
-             .when(F.regexp_like(p, F.lit(_FLAGS + r"^[^?]+\?.+$")), 8)
-             .otherwise(9))
-    type_id = F.coalesce(F.col("_hit.t"), fixed)
-    names = F.create_map(*[x for tid, name in PAGE_TYPES for x in (F.lit(tid), F.lit(name))])
-    company_page = F.regexp_extract(p, _FLAGS + r"^/company/-?\d+/([^?]+)$", 1)
-
-    def nonempty(c: Column) -> Column:
-        return F.when(c != "", seo_decode(c))
-
-    out = joined.withColumn("type_id", type_id.cast("int")).withColumn("type", names[F.col("type_id")])
-    return out.withColumn("keyword", nonempty(F.trim(F.col("_hit.v.k")))) \
-        .withColumn("region", nonempty(F.col("_hit.v.r"))) \
-        .withColumn("company", F.when(F.col("type_id") == 4, nonempty(company_page)).otherwise(nonempty(F.col("_hit.v.c")))) \
-        .drop("_cc", "_wc", "words", "_words", "_hit")
+    encoded = word_arrays(words, default_words).select(
+        F.col("country").alias("_wc"), F.transform("words", lambda w: F.lower(seo_encode(w))).alias("_words"))
+    defaults = F.array(*[F.lower(seo_encode(F.lit(w))) for w in default_words])
+    rows = (urls.withColumn("path", strip_host(F.col(url_col))).withColumn("_cc", F.lower(F.trim(F.col(country_col))))
+            .join(bounded_broadcast(encoded), F.col("_cc") == F.col("_wc"), "left"))
+    folders, query = _split_path(F.col("path"))
+    rows = rows.withColumns({"_folders": folders, "_query": query}).withColumn("_first", F.coalesce(F.get("_folders", F.lit(0)), F.lit("")))
+    fits = F.filter(F.coalesce("_words", defaults), lambda w: F.startswith(F.concat(F.lower("_first"), F.lit("-")), F.concat(w, F.lit("-"))))
+    rows = rows.withColumn("_word", F.get(fits, F.lit(0)))
+    # What follows the search word in the first folder, and the folders after it.
+    after = F.substring(F.col("_first"), F.length("_word") + 2, F.length("_first"))
+    rows = rows.withColumns({"_after": after, "_rest": F.array_join(F.slice("_folders", 2, F.greatest(F.size("_folders"), F.lit(1))), "/")})
+    is_search, kind = F.col("_word").isNotNull(), F.lower("_query")
+    numbered = F.create_map(*[F.lit(x) for pair in NUMBERED_PAGES.items() for x in pair])
+    has_number = F.get("_folders", F.lit(1)).rlike(r"^-?\d+$") & (F.size("_folders") > 2) & F.col("_query").isNull()
+    type_id = (F.when(is_search & F.col("_query").isNull() & (F.size("_folders") <= 2), 1)
+               .when(is_search & (kind == "main") & (F.col("_after") == "") & (F.col("_rest") != ""), 2)
+               .when(is_search & (kind == "comp") & (F.col("_after") != "") & (F.col("_rest") == ""), 3)
+               .when(has_number & numbered[F.lower("_first")].isNotNull(), numbered[F.lower("_first")])
+               .when(F.col("_query") != "", 8).otherwise(9))
+    names = F.create_map(*[F.lit(x) for pair in PAGE_TYPES for x in pair])
+    rows = rows.withColumn("type_id", type_id.cast("int"))
+    kind = F.col("type_id")
+
+    def words_of(text: Column) -> Column:
+        return F.when(F.trim(text) != "", seo_decode(F.trim(text)))
+
+    page_name = F.array_join(F.slice("_folders", 3, F.greatest(F.size("_folders"), F.lit(1))), "/")
+    return rows.withColumns({
+        "type": names[kind],
+        "keyword": F.when(kind == 1, words_of(F.col("_after"))),
+        "region": F.when(kind.isin(1, 2), words_of(F.col("_rest"))),
+        "company": F.when(kind == 3, words_of(F.col("_after"))).when(kind == 4, words_of(page_name)),
+    }).drop("_cc", "_wc", "_words", "_folders", "_query", "_first", "_word", "_after", "_rest")
 
 
 SEARCH_WORD_SCHEMA = T.StructType([T.StructField("country", T.StringType()), T.StructField("position", T.IntegerType()),
