@@ -23,8 +23,7 @@ def test_effective_budget_rules(spark):
     rows = [(2, 2, 50.0, 100.0, 0), (2, 1, 50.0, 100.0, 0), (2, 1, 0.0, 100.0, 1), (2, 1, 80.0, 0.0, 0),
             (2, 1, 0.0, 100.0, 0), (None, 1, None, None, None)]
     df = spark.createDataFrame(rows, "n int, nb int, cb double, ub double, unlim int")
-    got = [r.b for r in df.select(advertisers.effective_budget(F.col("n"), F.col("nb"), F.col("cb"), F.col("ub"),
-                                                               F.col("unlim")).alias("b")).collect()]
+    got = [r.b for r in df.select(advertisers.effective_budget(F.col("n"), F.col("nb"), F.col("cb"), F.col("ub")).alias("b")).collect()]
     assert got == [50.0, 50.0, 100.0, 80.0, 100.0, None]
 
 

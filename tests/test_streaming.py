@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import as_sorted_rows
+from comparison import as_sorted_rows
 from tidemart.plans.tickets import current_tickets, status_events
 from tidemart.streaming import aways as away_stream
 from tidemart.streaming import tickets as ticket_stream

@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -15,7 +18,7 @@ def clean_text(c, max_len: int | None = 100, reject_long: bool = False, strip_qu
     s = F.substring_index(_col(c), "\u0000", 1)
     if strip_quotes:
         s = F.translate(s, "\"'", "")
-    s = F.trim(s)
+    s = F.btrim(s, F.lit(WHITE_SPACE))
     s = F.when(F.length(s) == 0, None).otherwise(s)
     if max_len is not None:
         if reject_long:
@@ -27,7 +30,7 @@ def clean_text(c, max_len: int | None = 100, reject_long: bool = False, strip_qu
 
 def normalize_keyword(c) -> Column:
     """Trim, collapse inner white-space runs, lower-case; empty becomes NULL."""
-    s = F.lower(F.regexp_replace(F.trim(_col(c)), r"\s+", " "))
+    s = F.lower(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
     return F.when(F.length(s) == 0, None).otherwise(s)
 
 

@@ -109,7 +109,7 @@ def translate_labels(df: DataFrame, dictionary: DataFrame, eq: Column, like: Col
 def expand_wildcards(config: DataFrame, dim: DataFrame, country_col: str = "country", key: str = "id_project",
                      wildcard: str = "multi") -> DataFrame:
     """Settings filed under the wildcard country expand to every country that has the key."""
-    plain = config.where(F.col(country_col) != wildcard)
+    plain = config.where(~F.col(country_col).eqNullSafe(F.lit(wildcard)))
     wild = config.where(F.col(country_col) == wildcard).drop(country_col)
     expanded = wild.join(dim.select(country_col, key).distinct(), [key], "inner")
     return plain.unionByName(expanded.select(*config.columns))

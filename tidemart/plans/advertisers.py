@@ -27,24 +27,15 @@ MONTH_TOP = 15
 
 
 def effective_budget(campaign_cnt: Column, campaign_with_budget_cnt: Column, campaign_budget: Column,
-                     user_budget: Column, is_unlimited_campaign: Column) -> Column:
-    """The monthly budget that limits an advertiser, by ordered rules.
-
-    1. every campaign has a budget and their total is below the account
-       budget: the campaign total;
-    2. the campaign total is positive and below the account budget: the
-       campaign total;
-    3. an unlimited campaign and an account budget above the campaign
-       total: the account budget;
-    4. no account budget (0): the campaign total;
-    5. otherwise the account budget.
-    0 or NULL afterwards means "no cap".
+                     user_budget: Column) -> Column:
+    """The monthly budget that limits an advertiser; 0 or NULL means "no cap".
+
+    The campaigns' total limits if there is no account budget, or if it is
+    below the account budget and either positive or set for every campaign.
+    Otherwise the account budget does.
     """
-    return (F.when((campaign_cnt == campaign_with_budget_cnt) & (campaign_budget < user_budget), campaign_budget)
-            .when((campaign_budget > 0) & (campaign_budget < user_budget), campaign_budget)
-            .when((is_unlimited_campaign == 1) & (user_budget > campaign_budget), user_budget)
-            .when(user_budget == 0, campaign_budget)
-            .otherwise(user_budget))
+    is_set = (campaign_budget > 0) | (campaign_cnt == campaign_with_budget_cnt)
+    return F.when((user_budget == 0) | ((campaign_budget < user_budget) & is_set), campaign_budget).otherwise(user_budget)
 
 
 def capped(potential: Column, budget: Column) -> Column:
@@ -76,7 +67,7 @@ def budgets_on(budgets: DataFrame | None, day: int, prefix: str) -> DataFrame |
     b = budgets.where(F.col("date_diff") == day)
     return b.groupBy("country_id", "id_project").agg(F.max(effective_budget(
         F.col("campaign_cnt"), F.col("campaign_with_budget_cnt"), F.col("campaign_budget_month_usd"),
-        F.col("user_budget_month_usd"), F.col("is_unlim_cmp"))).alias(f"{prefix}budget_usd"))
+        F.col("user_budget_month_usd"))).alias(f"{prefix}budget_usd"))
 
 
 def _period_sums(daily: DataFrame, keys: list[str], current: tuple[int, int], previous: tuple[int, int]) -> DataFrame:

@@ -22,6 +22,7 @@ from tidemart.operators.joins import bounded_broadcast
 from tidemart.plans.clickstream import load_mart_slices
 from tidemart.plans.common import EXTRACT_EXCLUDED_BIT, MOBILE_SESSION_BIT, distinct_aways, table
 from tidemart.session import workspace
+from tidemart.sources.tables import read_if_exists
 from tidemart.sources.writers import (_global_row_number, conform, delete_where, insert_missing_table, replace_slice,
                                       rewrite_partitions, upsert_table)
 
@@ -162,35 +163,31 @@ def load_closed_month(aways: DataFrame, target: str, as_of: dt.date = dt.date(20
 
 
 def retention_split_job(spark: SparkSession, hot: str, archive: str, schema: T.StructType, cutoff: int) -> None:
-    """Append rows older than ``cutoff`` to the archive, then delete them from the hot table."""
-    stored = spark.read.schema(schema).parquet(hot)
+    """Move rows older than ``cutoff`` from the hot table to the archive.
+
+    A run that failed between the two steps can be repeated: archived rows
+    with the key of a moving row are replaced, not added again.
+    """
     old = F.col("date_diff") < cutoff
-    moving = stored.where(old)
-    staged = workspace(spark, "retention_move")
-    moving.write.mode("overwrite").parquet(staged)
-    spark.read.schema(schema).parquet(staged).write.mode("append").partitionBy("date_diff").parquet(archive)
+    moving = spark.read.schema(schema).parquet(hot).where(old)
+    archived = read_if_exists(spark, archive, schema)
+    days = moving.select("date_diff").distinct()
+    others = archived.join(days, "date_diff", "left_semi").join(moving.select("country_id", "id"), ["country_id", "id"], "left_anti")
+    rewrite_partitions(moving.unionByName(others), archive, ["date_diff"])
     delete_where(spark, hot, schema, old, ["date_diff"])
 
 
-def retention_purge(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2024, 3, 31), days: int = 60,
+def retention_purge(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2024, 3, 31), days: int = 365,
                     root: str | None = None) -> DataFrame:
-    """Move away rows older than ``as_of - days`` (day number) from the hot table to the archive.
-
-    The job default is a 60-day horizon for this quarter of data; the
-    general retention default of the warehouse is 365 days.
-    """
+    """Move away rows older than ``as_of - days`` (day number) from the hot table to the archive."""
     aways = table(spark, base_dir, "session_away")
     root = root or workspace(spark, "retention")
     hot, archive = f"{root}/hot", f"{root}/archive"
     rewrite_partitions(aways, hot, ["date_diff"], reads_target=False)
-    cutoff = day_number_of(as_of) - days
-    retention_split_job(spark, hot, archive, aways.schema, cutoff)
-    h = spark.read.schema(aways.schema).parquet(hot).select(*LOAD_COLUMNS[:3]).withColumn("tier", F.lit("hot"))
-    try:
-        a = spark.read.schema(aways.schema).parquet(archive).select(*LOAD_COLUMNS[:3]).withColumn("tier", F.lit("archive"))
-        return h.unionByName(a)
-    except Exception:
-        return h
+    retention_split_job(spark, hot, archive, aways.schema, day_number_of(as_of) - days)
+    kept, moved = (read_if_exists(spark, path, aways.schema).select(*LOAD_COLUMNS[:3]).withColumn("tier", F.lit(tier))
+                   for path, tier in ((hot, "hot"), (archive, "archive")))
+    return kept.unionByName(moved)
 
 
 SESSION_EXTRACT_SCHEMA = T.StructType([
@@ -286,8 +283,12 @@ def restate_into(aways: DataFrame, run_at: dt.date, target: str, lookback_days:
                   slice_filter=F.col("date_diff").between(end - lookback_days, end - 1))
 
 
-def late_row_restatement(spark: SparkSession, base_dir: str, lookback_days: int = 7) -> DataFrame:
-    return final_restated_totals(table(spark, base_dir, "session_away"), lookback_days)
+def late_row_restatement(spark: SparkSession, base_dir: str, lookback_days: int = 7, target: str | None = None) -> DataFrame:
+    """Replace the restated day slices of the target and return its totals."""
+    totals = final_restated_totals(table(spark, base_dir, "session_away"), lookback_days)
+    target = target or workspace(spark, "restated_totals")
+    replace_slice(totals, target, ["date_diff"], ["country_id", "date_diff"])
+    return read_if_exists(spark, target, totals.schema).select(*totals.columns)
 
 
 def route_rows(sessions: DataFrame, min_sessions: int = 100) -> DataFrame:

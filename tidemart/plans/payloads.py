@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_TREE_DEPTH = 64
-
 
 def flatten_fx_quotes(payloads: DataFrame) -> DataFrame:
     """(rate_date, base, quotes map) records to (rate_date, base, currency, rate).
@@ -42,7 +40,7 @@ def upsert_fx_columns(stored: DataFrame | None, flat: DataFrame,
     return out
 
 
-def tree_edges(payloads: DataFrame, json_col: str = "json", max_depth: int = MAX_TREE_DEPTH) -> DataFrame:
+def tree_edges(payloads: DataFrame, json_col: str = "json") -> DataFrame:
     """Nested {id, name, children} JSON arrays to distinct (parent_id, child_id, child_name, depth) edges.
 
     Each payload is parsed once into a VARIANT and flattened level by
@@ -52,7 +50,7 @@ def tree_edges(payloads: DataFrame, json_col: str = "json", max_depth: int = MAX
     level = (payloads.select(F.explode(F.variant_get(F.parse_json(json_col), "$", "array<variant>")).alias("node"))
              .select(F.lit(None).cast("bigint").alias("parent_id"), "node", F.lit(1).alias("depth")))
     edges = None
-    for _ in range(max_depth):
+    while True:
         cur = level.select("parent_id", F.variant_get("node", "$.id", "bigint").alias("child_id"),
                            F.variant_get("node", "$.name", "string").alias("child_name"), "depth", "node")
         cur = cur.checkpoint(eager=True)
@@ -62,8 +60,7 @@ def tree_edges(payloads: DataFrame, json_col: str = "json", max_depth: int = MAX
                            F.explode(F.variant_get("node", "$.children", "array<variant>")).alias("node"),
                            (F.col("depth") + 1).alias("depth"))
         if level.isEmpty():
-            break
-    return edges.distinct()
+            return edges.distinct()
 
 
 FX_SCHEMA = T.StructType([T.StructField("rate_date", T.DateType()), T.StructField("currency", T.StringType()),

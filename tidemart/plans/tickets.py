@@ -18,7 +18,7 @@ from tidemart.functions.text import clean_text, split_tags
 from tidemart.operators.joins import attach_scalar
 from tidemart.operators.windows import global_running_sum, latest_per_key, number_episodes_by_bucket
 from tidemart.plans.common import table
-from tidemart.session import workspace
+from tidemart.session import discard, workspace
 from tidemart.sources.writers import rewrite_partitions
 
 VERSION_ORDER = ["updated_at", "polled_at", "tags"]
@@ -199,6 +199,14 @@ def ticket_daily_snapshot(spark: SparkSession, base_dir: str, first: dt.date = d
     return spark.read.schema(states.schema).parquet(target).select(*states.columns)
 
 
+def _replace_table(rows: DataFrame, path: str) -> None:
+    """Overwrite a stored table with rows that are read from it."""
+    staged = workspace(rows.sparkSession, "replaced_table")
+    rows.write.parquet(staged)
+    rows.sparkSession.read.schema(rows.schema).parquet(staged).write.mode("overwrite").parquet(path)
+    discard(rows.sparkSession, staged)
+
+
 def ticket_cascade_delete(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Remove deleted tickets from the three event tables, then from the ticket table; report removals."""
     feed = table(spark, base_dir, "ticket_change")
@@ -210,16 +218,16 @@ def ticket_cascade_delete(spark: SparkSession, base_dir: str, root: str | None =
     tickets.write.mode("overwrite").parquet(f"{root}/tickets")
     deleted = (spark.read.parquet(f"{root}/tickets").where(F.col("is_deleted")).select("ticket_id"))
     deleted = deleted.checkpoint(eager=True)
-    report = deleted
+    report, removals = deleted, {}
     # Children first, so a failure never leaves events pointing at a removed ticket.
     for name in children:
         stored = spark.read.parquet(f"{root}/{name}_events")
-        removed = stored.join(deleted, ["ticket_id"], "left_semi").groupBy("ticket_id").agg(
+        removals[name] = stored.join(deleted, ["ticket_id"], "left_semi").groupBy("ticket_id").agg(
             F.count(F.lit(1)).alias(f"{name}_events_removed"))
-        report = report.join(removed, ["ticket_id"], "left")
-        stored.join(deleted, ["ticket_id"], "left_anti").write.mode("overwrite").parquet(f"{root}/{name}_events.next")
-    kept = spark.read.parquet(f"{root}/tickets").join(deleted, ["ticket_id"], "left_anti")
-    kept.write.mode("overwrite").parquet(f"{root}/tickets.next")
+        removals[name] = removals[name].checkpoint(eager=True)
+        report = report.join(removals[name], ["ticket_id"], "left")
+        _replace_table(stored.join(deleted, ["ticket_id"], "left_anti"), f"{root}/{name}_events")
+    _replace_table(spark.read.parquet(f"{root}/tickets").join(deleted, ["ticket_id"], "left_anti"), f"{root}/tickets")
     cols = ["status_events_removed", "assignment_events_removed", "reply_events_removed"]
     return report.select("ticket_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 

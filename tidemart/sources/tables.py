@@ -6,6 +6,7 @@ readers never drop it and joins always include it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,10 +63,9 @@ def read_sql(spark: SparkSession, url: str, table_or_query: str, properties: dic
              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
     """Parameterised JDBC scan; with a partition column the scan is split into ranges."""
     reader = spark.read.format("jdbc").option("url", url).option("fetchsize", fetch_size)
-    if table_or_query.lstrip().lower().startswith("select"):
-        reader = reader.option("query", table_or_query)
-    else:
-        reader = reader.option("dbtable", table_or_query)
+    # A subquery may be read in ranges, which the "query" option does not allow.
+    is_query = table_or_query.lstrip().lower().startswith(("select", "with"))
+    reader = reader.option("dbtable", f"({table_or_query}) AS extract" if is_query else table_or_query)
     if partition_column is not None:
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
                   .option("upperBound", upper_bound).option("numPartitions", num_partitions))
@@ -77,7 +77,7 @@ def read_sql(spark: SparkSession, url: str, table_or_query: str, properties: dic
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Spreadsheet export as CSV: header names trimmed, unnamed columns dropped."""
     raw = spark.read.option("header", True).csv(path)
-    keep = [c for c in raw.columns if c.strip() and not c.strip().lower().startswith("unnamed") and not c.startswith("_c")]
+    keep = [c for c in raw.columns if c.strip() and not c.strip().lower().startswith("unnamed") and not re.fullmatch(r"_c\d+", c)]
     return raw.select(*[F.col(f"`{c}`").alias(c.strip()) for c in keep])
 
 

@@ -18,14 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemart.session import checkpoint_root, prepare
+from tidemart.session import cut_lineage, discard, prepare, workspace
 from pyspark.sql.utils import AnalysisException
 
 from tidemart.sources.tables import read_if_exists
 
 
 def _staging(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/tidemart/staging-{uuid.uuid4().hex[:12]}"
+    return workspace(spark, "staging")
 
 
 def _sql_literal(value) -> str:
@@ -114,7 +114,9 @@ def _write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], mod
     """Partitioned write; range-partitioned on the partition columns so each task
     writes a contiguous run of partitions and a large partition is split across tasks."""
     order = list(partition_by) + [c for c in ("country_id",) if c in df.columns and c not in partition_by]
-    (df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode(mode)
+    atomic = [f.name for f in df.schema.fields if isinstance(f.dataType, T.AtomicType)]
+    # The hash lets a partition of any size be cut, even where all other keys are equal.
+    (df.repartitionByRange(*order, F.xxhash64(*atomic)).sortWithinPartitions(*order).write.mode(mode)
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
@@ -141,6 +143,8 @@ def rewrite_partitions(new_rows: DataFrame, path: str, partition_by: Sequence[st
                       .join(written, list(partition_by), "left_anti").collect()]
     _write_partitions(source, path, partition_by)
     _clear_partitions(spark, path, new_rows.schema, partition_by, empty_keys)
+    if reads_target:
+        discard(spark, staging)
 
 
 def replace_slice(extract: DataFrame, path: str, partition_by: Sequence[str] = ("date_diff",),
@@ -159,13 +163,23 @@ def replace_slice(extract: DataFrame, path: str, partition_by: Sequence[str] = (
     spark = extract.sparkSession
     # Stage the extract once: the emptiness check and the write then read
     # files instead of evaluating the extract's plan twice.
+    staging = None
     if not extract.is_cached:
         staging = _staging(spark)
         extract.write.mode("overwrite").parquet(staging)
         extract = spark.read.schema(extract.schema).parquet(staging).select(*extract.columns)
+    try:
+        return _replace_staged(extract, path, partition_by, slice_keys, slice_filter)
+    finally:
+        if staging is not None:
+            discard(spark, staging)
+
+
+def _replace_staged(extract: DataFrame, path: str, partition_by: Sequence[str], slice_keys: Sequence[str],
+                    slice_filter: Column | None) -> bool:
     if extract.isEmpty():
         return False
-    stored = _stored(spark, path, extract.schema)
+    stored = _stored(extract.sparkSession, path, extract.schema)
     if stored is None:
         rewrite_partitions(extract, path, partition_by, reads_target=False)
         return True
@@ -250,6 +264,7 @@ def insert_missing_table(incoming: DataFrame, path: str, keys: Sequence[str]) ->
     staged_path = _staging(spark)
     new.write.mode("overwrite").parquet(staged_path)
     spark.read.schema(incoming.schema).parquet(staged_path).write.mode("append").parquet(path)
+    discard(spark, staged_path)
 
 
 def split_by_existence(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -331,8 +346,9 @@ def _global_row_number(df: DataFrame, order: Column) -> DataFrame:
     add the row counts of all earlier partitions (a small table with one
     row per partition).
     """
+    # Written once: the counts and the rows must see the same partitions.
     ranged = df.repartitionByRange(order).sortWithinPartitions(order)
-    local = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    local = cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()))
     from pyspark.sql import Window as W
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(
