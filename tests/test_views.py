@@ -134,7 +134,7 @@ def test_mail_reputation(spark):
     empty = {"ipReputations": []}
     df = spark.createDataFrame([("uk.mail.example", "20240105", json.dumps(stats)),
                                 ("mail.example", "20240105", json.dumps(empty))], "domain string, date string, json string")
-    rows = {r.domain: r for r in mail.mail_reputation(df, bare_domain="mail.example").collect()}
+    rows = {r.domain: r for r in mail.mail_reputation(df).collect()}
     a = rows["uk.mail.example"]
     assert (a.country_code, a.date, a.ip_reputation, a.domain_reputation) == ("uk", dt.date(2024, 1, 5), "medium", "high")
     assert json.loads(a.problematic_ips) == [{"category": "bad", "ips": ["192.0.2.1"]}]
