@@ -27,7 +27,7 @@ SAMPLE_ROWS = 1000
 CENTROIDS = 4
 
 #: A text is rejected below this share of the least similarity seen in the sample.
-REJECT_SHARE = 0.2
+REJECT_SHARE = 0.1
 
 UNKNOWN = "und"
 _PIECE = 1 << 19
