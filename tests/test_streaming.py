@@ -83,3 +83,16 @@ def test_away_daily_stream_equals_batch(spark, mid_dir):
     counted = away_stream.countable(aways).dropDuplicates(["country_id", "id"])
     want = away_stream.day_totals(counted)
     assert as_sorted_rows(got.collect()) == as_sorted_rows(want.select(*got.columns).collect())
+
+
+def test_status_stream_equals_the_batch_job(spark, mid_dir, tmp_path):
+    from tidemart.plans.tickets import status_events, ticket_status_events
+    from tidemart.streaming.tickets import refresh_events, ticket_status_stream
+
+    want = as_sorted_rows(ticket_status_events(spark, mid_dir).collect())
+    root = str(tmp_path / "status")
+    assert as_sorted_rows(ticket_status_stream(spark, mid_dir, root).collect()) == want
+    # The same rows once more, as after a failure.
+    feed = spark.read.parquet(f"{mid_dir}/ticket_change.parquet")
+    refresh_events(feed, f"{root}/versions", {"status": (f"{root}/events", status_events)})
+    assert spark.read.parquet(f"{root}/events").count() == len(want)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.plans.tickets import VERSION_ORDER, distinct_versions, shape_ticket
+from tidemart.plans.tickets import VERSION_ORDER, distinct_versions, shape_ticket, status_events
 from tidemart.sources.tables import read_if_exists
 from tidemart.sources.writers import rewrite_partitions
 
@@ -123,3 +123,20 @@ def ticket_sync_stream(spark: SparkSession, base_dir: str, root: str | None = No
                           pattern="ticket_change.parquet", available_now=True)
     q.awaitTermination()
     return read_tickets(spark, f"{root}/tickets")
+
+
+def ticket_status_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Maintain the status-event table from the feed file(s) present and return it.
+
+    The stream keeps every version seen, so a status change is found across
+    batches and a replayed batch adds no rows.
+    """
+    from tidemart.session import workspace
+
+    root = root or workspace(spark, "ticket_status")
+    feed = spark.read.parquet(f"{base_dir.rstrip('/')}/ticket_change.parquet")
+    q = start_ticket_events(spark, base_dir, f"{root}/versions", {"status": (f"{root}/events", status_events)}, f"{root}/_checkpoint",
+                            feed.schema, pattern="ticket_change.parquet", available_now=True)
+    q.awaitTermination()
+    events = status_events(feed)
+    return read_if_exists(spark, f"{root}/events", events.schema).select(*events.columns)
