@@ -114,9 +114,9 @@ def trackable_conversions(aways: DataFrame, conversions: DataFrame) -> DataFrame
     """Aways flagged ``trackable`` when their project already had a conversion on or before the away's day.
 
     A project's first converting day is one grouped minimum; it is joined
-    back on (country, project), a small table broadcast by Spark when it fits.
+    back on (country, project), a small table sent to every task when it fits.
     """
-    first = conversions.groupBy("country_id", "id_project").agg(F.min("date_diff").alias("_first_conv"))
+    first = bounded_broadcast(conversions.groupBy("country_id", "id_project").agg(F.min("date_diff").alias("_first_conv")))
     out = aways.join(first, ["country_id", "id_project"], "left")
     return out.withColumn("trackable", F.coalesce(F.col("date_diff") >= F.col("_first_conv"), F.lit(False))) \
         .drop("_first_conv")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.text import mask_ip
 from tidemart.operators.asof import asof_join, match_one_to_one
+from tidemart.operators.joins import bounded_broadcast
 from tidemart.plans.common import distinct_aways, table
 from tidemart.session import cut_lineage, workspace
 from tidemart.sources.writers import replace_slice
@@ -23,10 +24,10 @@ MATCH_KEYS = ["country_id", "id_project", "masked_ip", "day"]
 
 def own_clicks(aways: DataFrame, sessions: DataFrame, partner: DataFrame) -> DataFrame:
     """Distinct aways of projects present in the partner log, with the masked IP of their session."""
-    projects = partner.select("id_project").distinct()
-    a = (distinct_aways(aways).select("country_id", F.col("id").alias("id_away"), "id_project", "id_session",
-                                      F.col("date").alias("away_date"))
-         .join(projects, ["id_project"], "left_semi"))
+    # Sent to every task if small: shuffled by project, a third of the aways could meet in one task.
+    projects = bounded_broadcast(partner.select("id_project").distinct())
+    a = distinct_aways(aways.join(projects, ["id_project"], "left_semi")).select(
+        "country_id", F.col("id").alias("id_away"), "id_project", "id_session", F.col("date").alias("away_date"))
     ips = sessions.select("country_id", F.col("id").alias("id_session"), "ip")
     return (a.join(ips, ["country_id", "id_session"], "left")
             .select("country_id", "id_away", "id_project", "away_date", mask_ip("ip").alias("masked_ip"),
