@@ -85,3 +85,11 @@ def test_deleted_tickets_leave_every_table(spark, tmp_path):
 def test_purge_keeps_every_row(spark, days):
     out = loads.retention_purge(spark, f"{DATA_DIR}/sf0.001", days=days)
     assert out.count() == spark.read.parquet(f"{DATA_DIR}/sf0.001/session_away.parquet").count()
+
+
+def test_second_copy_leaves_the_same_rows(spark, tmp_path):
+    first, second = (sorted(map(tuple, loads.copy_tables(spark, f"{DATA_DIR}/sf0.001", root=str(tmp_path)).collect())) for _ in range(2))
+    assert first == second
+    source = spark.read.parquet(f"{DATA_DIR}/sf0.001/job_posting.parquet")
+    copy = spark.read.parquet(str(tmp_path / "job_posting_copy"))
+    assert copy.dtypes == source.dtypes and copy.isEmpty()

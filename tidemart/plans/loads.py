@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from tidemart.plans.clickstream import load_mart_slices
 from tidemart.plans.common import EXTRACT_EXCLUDED_BIT, MOBILE_SESSION_BIT, distinct_aways, table
 from tidemart.session import workspace
 from tidemart.sources.tables import read_if_exists
-from tidemart.sources.writers import (_global_row_number, conform, delete_where, insert_missing_table, replace_slice,
-                                      rewrite_partitions, upsert_table)
+from tidemart.sources.writers import (_global_row_number, conform, delete_where, insert_missing_table, overwrite,
+                                      replace_slice, rewrite_partitions, upsert_table)
 
 log = logging.getLogger(__name__)
 
@@ -309,3 +310,34 @@ def session_route_by_country(spark: SparkSession, base_dir: str, target: str | N
     # Range partitioning keeps a route that holds a large share of sessions spread over several tasks.
     routed.repartitionByRange("route", "country_id", "id").write.mode("overwrite").partitionBy("route").parquet(target)
     return spark.read.schema(routed.schema).parquet(target).select("country_id", "id", "route")
+
+
+class TableCopy(NamedTuple):
+    """One copy: the source table, its target, and optionally columns and a filter; ``false`` copies the structure only."""
+
+    source: str
+    target: str
+    columns: Sequence[str] = ()
+    where: str | None = None
+
+
+TABLE_COPIES = [
+    TableCopy("account", "account_copy"),
+    TableCopy("session_click", "paid_click_copy", ["id", "country_id", "id_project", "click_price"], "click_price > 0"),
+    TableCopy("job_posting", "job_posting_copy", where="false"),
+    TableCopy("currency_rate", "current_rate_copy", where="rate_date IS NULL"),
+]
+
+
+def copy_tables(spark: SparkSession, base_dir: str, copies: Sequence[TableCopy] = TABLE_COPIES, root: str | None = None) -> DataFrame:
+    """Replace each target with the chosen part of its source; report columns and rows as counted in the target."""
+    root = root or workspace(spark, "table_copies")
+    report = None
+    for copy in copies:
+        rows = table(spark, base_dir, copy.source, *copy.columns)
+        overwrite(rows.where(copy.where) if copy.where else rows, f"{root}/{copy.target}")
+        written = spark.read.parquet(f"{root}/{copy.target}")
+        line = written.agg(F.lit(copy.target).alias("target_table"), F.lit(len(written.columns)).alias("column_count"),
+                           F.count(F.lit(1)).alias("row_count"))
+        report = line if report is None else report.unionByName(line)
+    return report
