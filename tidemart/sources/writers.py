@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from tidemart.session import cut_lineage, discard, prepare, workspace
 from pyspark.sql.utils import AnalysisException
 
-from tidemart.sources.tables import read_if_exists
 
 
 def _staging(spark: SparkSession) -> str:
