@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tidemart.plans import advertisers, affiliates, crm, lineage, mail, outreach, reviews
 from tidemart.plans.common import table
 from tidemart.session import workspace
-from tidemart.sources.writers import append, replace_slice
+from tidemart.sources.writers import append, overwrite, replace_slice
 
 log = logging.getLogger(__name__)
 
@@ -102,6 +102,47 @@ def page_reviews_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviews.extract_page_reviews(records(spark, base_dir, "payload_feed", "review_page"))
 
 
+def app_rating_summary(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Worldwide rating of the app per store and day; the countries' own scores are stored beside it."""
+    summary, countries = reviews.worldwide_ratings(records(spark, base_dir, "payload_feed", "store_rating"))
+    root = root or workspace(spark, "app_ratings")
+    overwrite(countries, f"{root}/countries")
+    overwrite(summary, f"{root}/summary")
+    return spark.read.schema(summary.schema).parquet(f"{root}/summary")
+
+
+def app_review_sync(spark: SparkSession, base_dir: str, target: str | None = None, zone: str = "+02:00") -> DataFrame:
+    """Bring the stored reviews up to date with both stores' listings; reviews no longer listed are marked deleted.
+
+    Stored times are wall times of ``zone``. Returns the new table with
+    the kind of change of each review.
+    """
+    stored = records(spark, base_dir, "payload_feed", "stored_review").drop("record_id")
+    fresh = reviews.store_reviews(records(spark, base_dir, "payload_feed", "store_review"),
+                                  records(spark, base_dir, "payload_feed", "territory"), zone)
+    compared = ["country_code", "score", "review_text", "published_at", "response_at", "is_deleted"]
+    synced = reviews.sync_soft_delete(stored, fresh, compare=compared)
+    target = target or workspace(spark, "app_reviews")
+    overwrite(synced, target)
+    return spark.read.schema(synced.schema).parquet(target)
+
+
+def dashboard_lineage(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write the six tables of BI lineage; returns every workbook with the database tables behind its data sources."""
+    entries = records(spark, base_dir, "payload_feed", "bi_metadata")
+    is_source = F.col("kind").isin("published", "embedded")
+    tables = lineage.dashboard_lineage(
+        entries.where(is_source), entries.where(~is_source), json_col="payload", published=F.col("kind") == "published",
+        custom_sql=F.col("kind") == "custom_sql", with_url_only=False)
+    root = root or workspace(spark, "dashboard_lineage")
+    for name, rows in tables.items():
+        overwrite(rows, f"{root}/{name}")
+    books, wb_ds, ds_pt, names = (spark.read.schema(tables[n].schema).parquet(f"{root}/{n}") for n in ("workbooks", "wb_ds", "ds_pt", "database_tables"))
+    return (books.select(F.col("id").alias("workbook_id"), F.col("name").alias("workbook")).join(wb_ds, "workbook_id")
+            .join(ds_pt, "datasource_id").join(names, "physical_table_id")
+            .select("workbook_id", "workbook", "datasource_id", "table_schema", "table_name").distinct())
+
+
 def etl_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Source and target tables of every ETL transformation."""
     files = records(spark, base_dir, "payload_feed", "etl_definition").where(F.lower("kind").startswith("trans"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,3 +148,51 @@ def page_scores(pages: DataFrame, html_col: str = "html", keep: Sequence[str] =
     """The overall score shown on each review page (NULL when the page has no rating widget)."""
     raw = F.regexp_extract(F.col(html_col), SCORE_WIDGET, 1)
     return pages.select(*keep, F.when(raw != "", F.replace(raw, F.lit(","), F.lit(".")).cast("double")).alias("score"))
+
+
+# One review per payload. Each store has fields of its own.
+_REVIEW_PAYLOAD = ("reviewId string, lang string, score int, content string, at string, repliedAt string, id string, "
+                   "attributes struct<rating int, title string, body string, territory string, createdDate string>, "
+                   "response struct<attributes struct<lastModifiedDate string>>")
+
+
+def _wall_time(text: str, zone: str) -> Column:
+    """A time as wall time of ``zone``; one without an offset is such a time already."""
+    has_offset = F.col(text).rlike(r"(Z|[+-]\d\d:?\d\d)$")
+    moved = F.convert_timezone(None, F.lit(zone), F.try_to_timestamp(F.col(text)).cast("timestamp_ntz"))
+    return F.when(has_offset, moved).otherwise(F.col(text).try_cast("timestamp_ntz"))
+
+
+def store_reviews(payloads: DataFrame, territories: DataFrame, zone: str) -> DataFrame:
+    """Reviews of both stores in the shape of the stored table."""
+    r = payloads.select("platform_type", F.from_json("payload", _REVIEW_PAYLOAD).alias("r")).select("platform_type", "r.*").select(
+        "*", F.coalesce("reviewId", "id").alias("review_id"), F.coalesce("at", "attributes.createdDate").alias("_published"),
+        F.coalesce("repliedAt", "response.attributes.lastModifiedDate").alias("_replied"), F.col("attributes.territory").alias("territory"))
+    own_text = F.concat_ws(". ", "attributes.title", "attributes.body")
+    return r.where("review_id is not null").join(bounded_broadcast(territories.select("territory", "country_code")), "territory", "left").select(
+        "review_id", "platform_type", "country_code", F.coalesce("score", "attributes.rating").alias("score"),
+        F.when(F.col("attributes").isNotNull(), own_text).otherwise(F.col("content")).alias("review_text"),
+        _wall_time("_published", zone).alias("published_at"), _wall_time("_replied", zone).alias("response_at"),
+        F.lit(False).alias("is_deleted"), F.lit(None).cast("long").alias("ticket_id")).dropDuplicates(REVIEW_KEYS)
+
+
+def worldwide_ratings(ratings: DataFrame, shared_score_platform: int = 1) -> tuple[DataFrame, DataFrame]:
+    """(summary per day and store, the counted countries' own scores) from ratings per country.
+
+    One store shows the same worldwide score in most countries: the most
+    frequent score counts, with the figures of its largest country. The
+    other shows each country its own ratings: they are added up.
+    """
+    keys = ["record_date", "platform_type"]
+    counted = ratings.where("score != 0")
+    shared = F.col("platform_type") == shared_score_platform
+    per_score = counted.where(shared).groupBy(*keys, "score").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct((-F.col("rating_cnt")).alias("order"), "country_code", "rating_cnt", "histogram")).alias("largest"))
+    common = per_score.groupBy(*keys).agg(F.sum("n").alias("countries"), F.min(F.struct((-F.col("n")).alias("order"), "score", "n", "largest")).alias("c"))
+    worldwide = common.select(*keys, "c.score", "c.largest.rating_cnt", "c.largest.histogram", (F.col("countries") - F.col("c.n")).alias("other_countries"))
+    weighted = F.sum(F.col("score").cast("decimal(12,6)") * F.col("rating_cnt"))
+    added = counted.where(~shared).groupBy(*keys).agg(
+        F.round(F.try_divide(weighted, F.sum("rating_cnt")), 2).cast("double").alias("score"), F.sum("rating_cnt").alias("rating_cnt"),
+        F.array(*[F.sum(F.get("histogram", F.lit(star))) for star in range(5)]).alias("histogram"), F.count(F.lit(1)).alias("other_countries"))
+    return worldwide.unionByName(added), counted.select(*keys, "country_code", "score")
