@@ -255,14 +255,20 @@ def upsert_table(incoming: DataFrame, path: str, keys: Sequence[str], keep: Sequ
     rewrite_partitions(merged, path, partition_by)
 
 
-def insert_missing_table(incoming: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Append incoming rows whose key is not stored yet (a left anti join against the stored keys)."""
+def insert_missing_table(incoming: DataFrame, path: str, keys: Sequence[str], partition: str | None = None) -> None:
+    """Append incoming rows whose key is not stored yet (a left anti join against the stored keys).
+
+    With ``partition``, a column that equal keys always share and that has
+    few values, such as a day, only the partitions of incoming rows are read.
+    """
     spark = incoming.sparkSession
     stored = _stored(spark, path, incoming.schema)
+    if stored is not None and partition:
+        stored = stored.where(F.col(partition).isin([r[0] for r in incoming.select(partition).distinct().collect()]))
     new = incoming if stored is None else incoming.join(stored.select(*keys), list(keys), "left_anti")
     staged_path = _staging(spark)
     new.write.mode("overwrite").parquet(staged_path)
-    spark.read.schema(incoming.schema).parquet(staged_path).write.mode("append").parquet(path)
+    append(spark.read.schema(incoming.schema).parquet(staged_path), path, [partition] if partition else [])
     discard(spark, staged_path)
 
 

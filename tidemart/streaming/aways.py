@@ -48,9 +48,11 @@ def apply_batch(batch: DataFrame, state: str, totals: str, lateness_days: int =
     if rows.isEmpty():
         return
     rows = rows.checkpoint(eager=True)
-    insert_missing_table(rows, state, ["country_id", "id"])
+    insert_missing_table(rows, state, ["country_id", "id"], partition="date_diff")
     days = rows.select("country_id", "date_diff").distinct()
-    stored = spark.read.schema(rows.schema).parquet(state).join(days, ["country_id", "date_diff"], "left_semi")
+    # The list of days prunes the partitions that are read.
+    in_batch = F.col("date_diff").isin([r[0] for r in days.select("date_diff").distinct().collect()])
+    stored = spark.read.schema(rows.schema).parquet(state).where(in_batch).join(days, ["country_id", "date_diff"], "left_semi")
     replace_slice(day_totals(stored), totals, ["date_diff"], ["country_id", "date_diff"])
 
 
