@@ -28,12 +28,13 @@ from tidemart.plans.tickets import VERSION_ORDER, distinct_versions, shape_ticke
 from tidemart.sources.tables import read_if_exists
 from tidemart.sources.writers import rewrite_partitions
 
-BUCKETS = 16
+# Tickets in one partition. Most changes concern recent tickets, so a batch rewrites few partitions however many there are.
+TICKETS_PER_BUCKET = 1_000_000
 POLL_INTERVAL = "2 minutes"
 
 
-def _bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("ticket_id"), F.lit(buckets)).cast("int"))
+def _bucket(df: DataFrame, size: int = TICKETS_PER_BUCKET) -> DataFrame:
+    return df.withColumn("bucket", F.coalesce(F.floor(F.col("ticket_id") / size), F.lit(-1)).cast("int"))
 
 
 def feed_stream(spark: SparkSession, source_dir: str, schema, pattern: str = "*.parquet",
@@ -45,12 +46,12 @@ def feed_stream(spark: SparkSession, source_dir: str, schema, pattern: str = "*.
     return reader.parquet(source_dir)
 
 
-def upsert_latest(batch: DataFrame, target: str, buckets: int = BUCKETS) -> None:
+def upsert_latest(batch: DataFrame, target: str, bucket_size: int = TICKETS_PER_BUCKET) -> None:
     """Merge a batch of versions into the ticket table, keeping the greatest version per ticket."""
     spark = batch.sparkSession
     v = distinct_versions(batch)
     keyed = v.withColumn("_version", F.struct(*[F.col(c) for c in VERSION_ORDER]))
-    incoming = _bucket(shape_ticket(keyed, keep=("_version",)), buckets)
+    incoming = _bucket(shape_ticket(keyed, keep=("_version",)), bucket_size)
     stored = read_if_exists(spark, target, incoming.schema)
     touched = incoming.select("bucket").distinct()
     candidates = stored.join(touched, ["bucket"], "left_semi").unionByName(incoming)
@@ -78,7 +79,7 @@ def read_tickets(spark: SparkSession, target: str) -> DataFrame:
 
 
 def refresh_events(batch: DataFrame, versions: str, events: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]],
-                   buckets: int = BUCKETS) -> None:
+                   bucket_size: int = TICKETS_PER_BUCKET) -> None:
     """Store a batch's versions, then recompute the events of the tickets it touches.
 
     ``events`` maps a name to (table path, function from versions to
@@ -86,7 +87,7 @@ def refresh_events(batch: DataFrame, versions: str, events: dict[str, tuple[str,
     same events.
     """
     spark = batch.sparkSession
-    incoming = _bucket(distinct_versions(batch), buckets)
+    incoming = _bucket(distinct_versions(batch), bucket_size)
     stored = read_if_exists(spark, versions, incoming.schema)
     touched_buckets = incoming.select("bucket").distinct()
     all_versions = stored.join(touched_buckets, ["bucket"], "left_semi").unionByName(incoming).distinct()
@@ -95,7 +96,7 @@ def refresh_events(batch: DataFrame, versions: str, events: dict[str, tuple[str,
     history = spark.read.parquet(versions).join(touched_buckets, ["bucket"], "left_semi") \
         .join(tickets, ["ticket_id"], "left_semi")
     for _, (path, fn) in events.items():
-        fresh = _bucket(fn(history.drop("bucket")), buckets)
+        fresh = _bucket(fn(history.drop("bucket")), bucket_size)
         old = read_if_exists(spark, path, fresh.schema)
         kept = old.join(touched_buckets, ["bucket"], "left_semi").join(tickets, ["ticket_id"], "left_anti")
         rewrite_partitions(kept.unionByName(fresh), path, ["bucket"], cleared=touched_buckets)
