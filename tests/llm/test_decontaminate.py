@@ -55,6 +55,14 @@ def test_edited_passages(documents, benchmark):
     assert all(r.score == 1 for r in found if planted[r.doc_id] % 8 == 0)
 
 
+@pytest.mark.parametrize("copies", [0, 3])
+def test_copy_with_every_fifth_word_replaced(documents, benchmark, copies):
+    item = [f"w{i}" for i in range(40)]
+    edited = " ".join("edit" if i % 5 == 2 else w for i, w in enumerate(item))
+    found = decontaminate.contaminated(documents([f"before {edited} after"] + [" ".join(item)] * copies), benchmark([" ".join(item)]))
+    assert {r.doc_id: r.score for r in found.collect()} == {0: pytest.approx(0.7)} | dict.fromkeys(range(1, copies + 1), 1)
+
+
 def test_odd_rows(documents, benchmark):
     item = "one passage of a test item with ten words here"
     texts = [None, "", item.upper(), f"x {item} y {item}", "one passage", item[:20], "word " * 200_000 + item]

@@ -1,10 +1,11 @@
 """Passages of benchmark items in training texts, also when they were edited.
 
-Rare word trigrams of the test items are the seeds. Where a text has one, the
-passage around it is aligned with the item by the Smith-Waterman algorithm
-on words; the score is the share of the item that the best alignment covers,
-less what was changed. The test items are the query set: they go to every
-task in blocks of bounded size, and the texts are never shuffled.
+The word trigrams of the test items are the seeds; an edited copy may have
+kept only a few of them, so none is left out. Where a text has one, the passage
+around it is aligned with the item by the Smith-Waterman algorithm on words;
+the score is the share of the item that the best alignment covers, less what
+was changed. The test items are the query set: they go to every task in blocks
+of bounded size, and the texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -43,15 +44,6 @@ class Items:
         order = np.argsort(grams[use], kind="stable")
         self.grams, self.item, self.place = grams[use][order], item[use][order], place[use][order]
 
-    def keep_rare(self, frequency: dict[int, int]) -> None:
-        """Keep the rarer half of each item's trigrams; ties stay."""
-        counts = np.array([frequency.get(int(g), 0) for g in self.grams.astype(np.int64)])
-        limit = np.zeros(len(self.ids))
-        for i in np.unique(self.item):
-            limit[i] = np.median(counts[self.item == i])
-        use = counts <= limit[self.item]
-        self.grams, self.item, self.place = self.grams[use], self.item[use], self.place[use]
-
     def hits(self, grams: np.ndarray) -> np.ndarray:
         """Places in ``grams`` that hold a trigram of an item."""
         table = np.zeros(int(_MASK) + 1, dtype=bool)
@@ -78,21 +70,6 @@ def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best
 
 
-def _frequencies(texts: DataFrame, items: Items) -> dict[int, int]:
-    """In how many texts each trigram of the items occurs; one count for each trigram reaches the driver."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            known = batch["_text"].to_list()
-            for part in parts(known):
-                grams, offsets = shingles(*word_hashes(known[part]), SEED_WORDS)
-                at = items.hits(grams)
-                found = pd.DataFrame({"gram": grams[at].astype(np.int64), "text": np.searchsorted(offsets, at, side="right")})
-                yield found.drop_duplicates().groupby("gram", as_index=False).size().rename(columns={"size": "n"})
-
-    rows = texts.select("_text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()
-    return {r["gram"]: r["n"] for r in rows}
-
-
 def _pad(rows: list[np.ndarray]) -> np.ndarray:
     out = np.zeros((len(rows), max(map(len, rows))), dtype=np.uint64)
     for i, r in enumerate(rows):
@@ -157,7 +134,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     out = None
     for block in range(blocks):
         items = Items([tuple(r) for r in queries.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == block).orderBy("i", "t").collect()])
-        items.keep_rare(_frequencies(texts, items))
 
         def search(batches: Iterator[pd.DataFrame], items: Items = items) -> Iterator[pd.DataFrame]:
             for batch in batches:
