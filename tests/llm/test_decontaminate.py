@@ -63,6 +63,13 @@ def test_copy_with_every_fifth_word_replaced(documents, benchmark, copies):
     assert {r.doc_id: r.score for r in found.collect()} == {0: pytest.approx(0.7)} | dict.fromkeys(range(1, copies + 1), 1)
 
 
+def test_long_passage_of_a_longer_item(documents, benchmark):
+    item = [f"w{i}" for i in range(500)]
+    texts = [" ".join(["before"] * 50 + item[a:b] + ["after"] * 50) for a, b in ((150, 350), (470, 500), (0, 20))]
+    found = decontaminate.contaminated(documents(texts), benchmark([" ".join(item)])).collect()
+    assert {r.doc_id: r.score for r in found} == {0: pytest.approx(0.4), 1: pytest.approx(0.06)}
+
+
 def test_odd_rows(documents, benchmark):
     item = "one passage of a test item with ten words here"
     texts = [None, "", item.upper(), f"x {item} y {item}", "one passage", item[:20], "word " * 200_000 + item]

@@ -4,7 +4,8 @@ The word trigrams of the test items are the seeds; an edited copy may have
 kept only a few of them, so none is left out. Where a text has one, the passage
 around it is aligned with the item by the Smith-Waterman algorithm on words;
 the score is the share of the item that the best alignment covers, less what
-was changed. The test items are the query set: they go to every task in blocks
+was changed. A passage of many words counts however small its share of a long
+item is. The test items are the query set: they go to every task in blocks
 of bounded size, and the texts are never shuffled.
 """
 
@@ -22,6 +23,9 @@ from tidemart.llm.grams import parts, shingles, word_hashes
 
 SEED_WORDS = 3
 MIN_SCORE = 0.5
+
+#: An alignment worth this many words is a leak whatever its share of the item.
+MIN_WORDS = 25
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
 #: Characters of test items that are sent to every task at once.
@@ -114,18 +118,22 @@ def _scored(items: Items, words: np.ndarray, offsets: np.ndarray) -> pd.DataFram
         rows = found.iloc[start:end]
         own = [items.words[items.offsets[i]:items.offsets[i + 1]] for i in rows["item"]]
         passages = [words[offsets[t] + a:offsets[t] + b] for t, a, b in zip(rows["text"], rows["begin"], rows["end"], strict=True)]
-        scores.append(align(_pad(own), _pad(passages)) / np.array([len(o) for o in own]))
+        scores.append(align(_pad(own), _pad(passages)))
         start = end
-    return found.assign(score=np.concatenate(scores) if scores else np.empty(0))
+    words_worth = np.concatenate(scores) if scores else np.empty(0)
+    return found.assign(words=words_worth, score=words_worth / np.diff(items.offsets)[found["item"]])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 item_col: str = "item_id", item_text_col: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
+                 item_col: str = "item_id", item_text_col: str = "text", min_score: float = MIN_SCORE,
+                 min_words: int = MIN_WORDS) -> DataFrame:
     """(id, item, ``score``, ``first_word``) for each text that holds a passage of an item, with the best passage.
 
-    A score of 1 is a verbatim copy. Texts without such a passage have no
-    row. Null texts and null or empty items match nothing, nor do items of
-    fewer than three words. Rows that share an id are searched one by one.
+    A passage counts if its score reaches ``min_score``, or if it is worth
+    ``min_words`` words of the item after deductions for changes. A score of 1
+    is a verbatim copy. Texts without such a passage have no row. Null texts
+    and null or empty items match nothing, nor do items of fewer than three
+    words. Rows that share an id are searched one by one.
     """
     texts = python_ready(docs.select(F.col(id_col).alias("_id"), text_of(text_col).alias("_text")))
     queries = benchmark.where(F.col(item_text_col).isNotNull()).select(F.col(item_col).alias("i"), F.col(item_text_col).alias("t"))
@@ -140,7 +148,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                 known, ids = batch["_text"].to_list(), batch["_id"].to_numpy()
                 for part in parts(known):
                     found = _scored(items, *word_hashes(known[part]))
-                    found = found[found["score"] >= min_score].sort_values("score", ascending=False).drop_duplicates(["text", "item"])
+                    found = found[(found["score"] >= min_score) | (found["words"] >= min_words)]
+                    found = found.sort_values("score", ascending=False).drop_duplicates(["text", "item"])
                     yield pd.DataFrame({"id": ids[part][found["text"]], "item": items.ids[found["item"]],
                                         "score": found["score"], "first_word": found["begin"]})
 
