@@ -23,8 +23,12 @@ def test_restores_disguised_words(characters, written, word):
     assert characters.restore(written) == word
 
 
-def test_spaced_words():
-    assert deobfuscate.spaced_words("you i d i o t there, a b c") == ["idiot"]
+# Insults made up for this test.
+@pytest.mark.parametrize("text,words", [("you i d i o t there, a b c", ["idiot"]), ("you are a m o r o n", ["moron"]), ("y o u i d 1 o t", ["you", "idiot"]),
+                                        ("à m o r o n", ["moron"]), ("so f a t", ["fat"]), ("1 2 3 4", [])])
+def test_spaced_words(characters, text, words):
+    known = dict.fromkeys(["a", "b", "c", "à", "you", "idiot", "moron", "fat"], -6.0)
+    assert deobfuscate.spaced_words(text, characters, known) == words
 
 
 def test_held_out_labels(spark, corpus_dir):
@@ -41,9 +45,10 @@ def test_odd_texts(spark, documents):
     rows = [(i, "you are a scoundrel" if i % 2 else "have a nice day", "en", "", 0) for i in range(40)]
     docs = documents(rows)
     model = toxicity.fit(docs, docs.selectExpr("*", "if(doc_id < 5, null, doc_id % 2) as toxic"))
-    texts = [None, "", "what a sc0undrel", "s c o u n d r e l", "a fine day", "***", "x" * 300_000, "scoundrel " * 10_000]
+    texts = [None, "", "what a sc0undrel", "s c o u n d r e l", "a fine day", "***", "x" * 300_000, "scoundrel " * 10_000,
+             "you are a s c o u n d r e l"]
     got = {r.doc_id: r.toxicity for r in toxicity.with_scores(documents(texts), model).collect()}
-    assert all(got[i] >= 0.7 for i in (2, 3, 7)) and all(got[i] < 0.5 for i in (0, 1, 4, 5, 6))
+    assert all(got[i] >= 0.7 for i in (2, 3, 7, 8)) and all(got[i] < 0.5 for i in (0, 1, 4, 5, 6))
 
 
 def test_no_labels(documents):

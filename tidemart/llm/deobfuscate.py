@@ -3,13 +3,14 @@
 A written word is seen as the output of a noisy channel. Every character
 could stand for some letters, or for nothing (a separator or a repetition);
 the Viterbi algorithm finds the letters that the channel and a character
-trigram model of the corpus explain best.
+trigram model of the corpus explain best. In a row of single characters the
+same search goes over whole words, as a space there may be a boundary or nothing.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,10 +25,14 @@ LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "
 #: nothing, though it could be a letter or because it can't.
 AS_IS, DISGUISED, REPEATED, IGNORED, SEPARATOR = 0.0, -1.0, -1.5, -12.0, -0.5
 
+#: Log-probability of a word that is not known, and of each letter in it.
+UNKNOWN_WORD, UNKNOWN_LETTER = -12.0, -5.0
+_WORD_LETTERS = 24
+
 BINS = 1 << 16
 _CHUNK = 1 << 19
 
-SPACED = re.compile(r"(?<!\S)\S(?:[ .*_-]\S){3,}(?!\S)")
+SPACED = re.compile(r"(?<!\S)\S(?:[ .*_-]\S){2,}(?!\S)")
 _TRIPLE = re.compile(r"(.)\1\1")
 
 
@@ -113,6 +118,26 @@ def is_disguised(word: str) -> bool:
     return not word.isalpha() and any(map(str.isalpha, word)) or _TRIPLE.search(word) is not None
 
 
-def spaced_words(text: str) -> Sequence[str]:
-    """Words written letter by letter, like "w o r d", joined."""
-    return [re.sub(r"[ .*_-]", "", m) for m in SPACED.findall(text)]
+def _place_boundaries(row: str, characters: CharacterModel, words: dict[str, float]) -> list[str]:
+    """The most likely words behind characters written one by one, given the log-probabilities of known words."""
+    best: list[tuple[float, int, str]] = [(0.0, 0, "")]  # for each end: log-probability, start of the last word, that word
+    for end in range(1, len(row) + 1):
+        options = []
+        for start in range(max(0, end - _WORD_LETTERS), end):
+            written = row[start:end]
+            forms = {written if written.isalpha() else characters.restore(written): 0.0}
+            if is_disguised(written):
+                forms.setdefault(characters.restore(written), DISGUISED)
+            options += [(best[start][0] + cost + words.get(f, UNKNOWN_WORD + UNKNOWN_LETTER * len(written)), start, f) for f, cost in forms.items()]
+        best.append(max(options))
+    found, end = [], len(row)
+    while end:
+        found.append(best[end][2])
+        end = best[end][1]
+    return found[::-1]
+
+
+def spaced_words(text: str, characters: CharacterModel, words: dict[str, float]) -> list[str]:
+    """Words written letter by letter, like "w o r d"; single letters are no such words."""
+    rows = [m[::2].lower() for m in SPACED.findall(text)]
+    return [w for row in rows if any(map(str.isalpha, row)) for w in _place_boundaries(row, characters, words) if len(w) > 1]

@@ -24,6 +24,9 @@ SAMPLE_ROWS = 20_000
 MAX_FEATURES = 20_000
 BEGINNINGS = (4, 5, 6)
 MIN_TEXTS = 3
+
+#: Words in at least this share of the labelled texts help to tell where spaced-out words begin and end.
+COMMON = 1e-4
 TOXIC = 0.7
 
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„‘’…–—¿¡"
@@ -36,8 +39,8 @@ _LONGEST = 40
 class Features:
     """Words and word beginnings of a text, remembering what each written word gives."""
 
-    def __init__(self, characters: CharacterModel, wanted: dict[str, int] | None = None) -> None:
-        self._characters, self._wanted = characters, wanted
+    def __init__(self, characters: CharacterModel, wanted: dict[str, int] | None = None, words: dict[str, float] | None = None) -> None:
+        self._characters, self._wanted, self._words = characters, wanted, words or {}
         self._known: dict[str, tuple] = {}
 
     def _of_word(self, written: str) -> tuple:
@@ -53,7 +56,7 @@ class Features:
     def of(self, text: str) -> set:
         """Distinct features of a text; numbers if the wanted ones were given."""
         words = set(text.lower().split())
-        words.update(w.lower() for w in spaced_words(text))
+        words.update(spaced_words(text, self._characters, self._words))
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
         for w in words:
@@ -62,8 +65,11 @@ class Features:
         return set().union(*map(self._known.__getitem__, words))
 
 
-def _select(labelled: DataFrame, characters: CharacterModel) -> list[str]:
-    """Features of at least ``MIN_TEXTS`` toxic texts that are more often toxic than not."""
+def _select(labelled: DataFrame, characters: CharacterModel) -> tuple[list[str], dict[str, float]]:
+    """Features of at least ``MIN_TEXTS`` toxic texts that are more often toxic than not.
+
+    Also the log-probabilities of the words among them and of common words.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         features = Features(characters)
         for batch in batches:
@@ -76,8 +82,12 @@ def _select(labelled: DataFrame, characters: CharacterModel) -> list[str]:
 
     counts = (labelled.mapInPandas(count, "feature string, clean long, toxic long").groupBy("feature")
               .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    marked = counts.where((F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") > F.col("clean")))
-    return [r["feature"] for r in marked.orderBy((F.col("toxic") - F.col("clean")).desc(), "feature").limit(MAX_FEATURES).collect()]
+    marked = (F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") > F.col("clean"))
+    common = F.col("feature").rlike(r"^\p{L}+$") & (F.col("toxic") + F.col("clean") >= F.lit(max(MIN_TEXTS, COMMON * labelled.count())))
+    rows = counts.withColumn("marked", marked).where(F.col("marked") | common).orderBy((F.col("toxic") - F.col("clean")).desc(), "feature").collect()
+    texts = {r["feature"]: r["clean"] + r["toxic"] for r in rows if r["feature"].isalpha()}
+    total = sum(texts.values())
+    return [r["feature"] for r in rows if r["marked"]][:MAX_FEATURES], {w: float(np.log(n / total)) for w, n in texts.items()}
 
 
 def _regress(rows: list[list[int]], labels: np.ndarray, width: int) -> tuple[np.ndarray, float]:
@@ -99,12 +109,12 @@ def _regress(rows: list[list[int]], labels: np.ndarray, width: int) -> tuple[np.
 class ToxicityModel:
     """Weights of the selected features, with the character model that undoes disguises."""
 
-    def __init__(self, characters: CharacterModel, features: list[str], weights: np.ndarray, bias: float) -> None:
-        self.characters, self.weights, self.bias = characters, weights, bias
+    def __init__(self, characters: CharacterModel, features: list[str], words: dict[str, float], weights: np.ndarray, bias: float) -> None:
+        self.characters, self.words, self.weights, self.bias = characters, words, weights, bias
         self.numbers = {f: i for i, f in enumerate(features)}
 
     def scores(self, texts: list[str]) -> list[float]:
-        features = Features(self.characters, self.numbers)
+        features = Features(self.characters, self.numbers, self.words)
         return [float(1 / (1 + np.exp(-(self.bias + self.weights[list(features.of(t))].sum())))) for t in texts]
 
 
@@ -117,11 +127,11 @@ def fit(texts: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col:
     characters = count_characters(python_ready(texts), text_col)
     train = labelled.where(F.col(toxic_col).isin(0, 1)).select(
         F.col(id_col).alias("_id"), text_of(text_col).alias("_text"), F.col(toxic_col).cast("int").alias("_toxic"))
-    names = _select(train.select("_text", "_toxic"), characters)
+    names, words = _select(train.select("_text", "_toxic"), characters)
     numbers = {f: i for i, f in enumerate(names)}
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        features = Features(characters, numbers)
+        features = Features(characters, numbers, words)
         for batch in batches:
             yield pd.DataFrame({"found": [sorted(features.of(t)) for t in batch["_text"]], "toxic": batch["_toxic"]})
 
@@ -129,7 +139,7 @@ def fit(texts: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col:
     sample = train.join(F.broadcast(chosen.select("_id").distinct()), "_id", "left_semi")
     found = sample.select("_text", "_toxic").mapInPandas(rows, "found array<int>, toxic int").collect()
     weights, bias = _regress([r["found"] for r in found], np.array([r["toxic"] for r in found], dtype=float), len(names))
-    return ToxicityModel(characters, names, weights, bias)
+    return ToxicityModel(characters, names, words, weights, bias)
 
 
 def score(model: ToxicityModel, text: Column) -> Column:
