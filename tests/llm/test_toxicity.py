@@ -23,6 +23,17 @@ def test_restores_disguised_words(characters, written, word):
     assert characters.restore(written) == word
 
 
+# Disguised on purpose for this test.
+@pytest.mark.parametrize("written,word", [("@$$hole", "asshole"), ("a$$", "ass"), ("@$$!", "ass"), ("iddiioott", "idiot"),
+                                          ("(1d10t)", "idiot"), ("st" + "u" * 60 + "pid", "stupid"), ("letter", "letter")])
+def test_every_disguised_word_is_decoded(characters, written, word):
+    assert word in toxicity.Features(characters).of(written)
+
+
+def test_numbers_are_no_words(characters):
+    assert toxicity.Features(characters).of("455 1,455") == {"455", "1,455", "1,45*", "1,455*"}
+
+
 # Insults made up for this test.
 @pytest.mark.parametrize("text,words", [("you i d i o t there, a b c", ["idiot"]), ("you are a m o r o n", ["moron"]), ("y o u i d 1 o t", ["you", "idiot"]),
                                         ("à m o r o n", ["moron"]), ("so f a t", ["fat"]), ("1 2 3 4", [])])

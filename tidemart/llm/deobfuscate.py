@@ -33,7 +33,9 @@ BINS = 1 << 16
 _CHUNK = 1 << 19
 
 SPACED = re.compile(r"(?<!\S)\S(?:[ .*_-]\S){2,}(?!\S)")
-_TRIPLE = re.compile(r"(.)\1\1")
+_DOUBLED = re.compile(r"([^\W\d_])\1")
+_DRAWN_OUT = re.compile(r"(.)\1{2,}", re.DOTALL)
+_SIGNS = {c for c in LEET if not c.isdigit()}
 
 
 def _codes(text: str) -> np.ndarray:
@@ -96,26 +98,31 @@ class CharacterModel:
 
     def restore(self, word: str) -> str:
         """The most likely letters behind one written word (lower case)."""
-        best = {"  ": (0.0, "")}  # last two letters -> (log-probability, letters so far)
-        for char in word:
-            after: dict[str, tuple[float, str]] = {}
+        best = {"  ": (0.0, None)}  # last two letters -> (log-probability, (last letter, those before it))
+        for char in _DRAWN_OUT.sub(r"\1\1", word):
+            after: dict[str, tuple[float, tuple | None]] = {}
             options = [(char, AS_IS)] if char.isalpha() else [(c, DISGUISED) for c in LEET.get(char, "")]
             for state, (score, letters) in best.items():
-                steps = [(state[1] + c, score + cost + self.log_probability(state, c), letters + c) for c, cost in options]
+                steps = [(state[1] + c, score + cost + self.log_probability(state, c), (c, letters)) for c, cost in options]
                 if not char.isalpha():
                     steps.append((state, score + (IGNORED if char in LEET else SEPARATOR), letters))
-                elif letters and letters[-1] == char:
+                elif state[1] == char:
                     steps.append((state, score + REPEATED, letters))
                 for key, value, out in steps:
                     if key not in after or value > after[key][0]:
                         after[key] = (value, out)
             best = after
-        return max((score + self.log_probability(state, " "), letters) for state, (score, letters) in best.items())[1]
+        last = max(best, key=lambda state: best[state][0] + self.log_probability(state, " "))
+        letters, found = best[last][1], []
+        while letters:
+            found.append(letters[0])
+            letters = letters[1]
+        return "".join(reversed(found))
 
 
 def is_disguised(word: str) -> bool:
-    """Has letters, and also signs that can stand for letters inside, or a letter three times in a row."""
-    return not word.isalpha() and any(map(str.isalpha, word)) or _TRIPLE.search(word) is not None
+    """Has a doubled letter, or signs among or instead of its letters; numbers are no words."""
+    return _DOUBLED.search(word) is not None or not word.isalpha() and any(c.isalpha() or c in _SIGNS for c in word)
 
 
 def _place_boundaries(row: str, characters: CharacterModel, words: dict[str, float]) -> list[str]:

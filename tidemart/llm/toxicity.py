@@ -8,7 +8,6 @@ travel with a much-copied toxic text gain little.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +29,10 @@ COMMON = 1e-4
 TOXIC = 0.7
 
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„‘’…–—¿¡"
-_RUN = re.compile(r"([^\w\s])\1")
+#: Punctuation that stands for no letter, and the punctuation that often just follows or encloses a word.
+_PLAIN_EDGES = "".join(c for c in _EDGES if c not in LEET)
+_CLOSING_EDGES = "".join(c for c in _EDGES if c not in "@$")
 _CACHED_WORDS = 200_000
-#: A word longer than this is no word; its decoding would only cost time.
-_LONGEST = 40
 
 
 class Features:
@@ -44,12 +43,10 @@ class Features:
         self._known: dict[str, tuple] = {}
 
     def _of_word(self, written: str) -> tuple:
-        word = written.strip(_EDGES)
-        forms = {word}
-        if word and len(word) <= _LONGEST and is_disguised(word):
-            forms.add(self._characters.restore(word))
-        if word and written != word and len(written) <= _LONGEST and (written[0] in LEET or written[-1] in LEET) and not _RUN.search(written):
-            forms.add(self._characters.restore(written))
+        word, whole = written.strip(_EDGES), written.strip(_PLAIN_EDGES)
+        # A sign at the edge may be a letter or punctuation.
+        readings = {word, whole, whole.rstrip(_CLOSING_EDGES), whole.strip(_CLOSING_EDGES)}
+        forms = {word, *(self._characters.restore(r) for r in readings if is_disguised(r))}
         found = {f[:n] + "*" for f in forms for n in BEGINNINGS if len(f) >= n} | {f for f in forms if f}
         return tuple(found if self._wanted is None else (self._wanted[f] for f in found if f in self._wanted))
 
