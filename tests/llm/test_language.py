@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import string
 import zlib
 
 import pyarrow.parquet as pq
@@ -18,6 +20,20 @@ def test_held_out_accuracy(spark, corpus_dir):
     held = [r for r in rows if r.held_out]
     assert sum(r.lang_pred == truth[r.doc_id] for r in held) >= 0.98 * len(held)
     assert all(0 <= r.score <= 1 for r in rows)
+    assert sum(r.rejected for r in held if r.lang_pred != language.UNKNOWN) <= 0.001 * len(held)
+
+
+def test_other_languages_are_rejected(spark, corpus_dir, documents):
+    model = language.fit(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
+    letters = random.Random(5)
+    texts = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. "
+             "Są oni obdarzeni rozumem i sumieniem i powinni postępować wobec innych w duchu braterstwa.",
+             "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. "
+             "Heille on annettu järki ja omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.",
+             "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. "
+             "Akıl ve vicdana sahiptirler ve birbirlerine karşı kardeşlik zihniyeti ile hareket etmelidirler.",
+             " ".join("".join(letters.choices(string.ascii_lowercase, k=7)) for _ in range(300))]
+    assert all(r.language.rejected for r in language.identify(documents(texts), model).collect())
 
 
 def test_odd_texts(spark, documents):

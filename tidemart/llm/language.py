@@ -3,8 +3,8 @@
 A text becomes a vector of hashed character trigrams, weighted by TF-IDF
 and scaled to length one. Each language is described by a few centroids,
 found by clustering a sample of its labelled texts; the closest centroid by
-cosine names the language. A text further from its centroid than any text
-of the sample by a wide margin is rejected.
+cosine names the language. A text further from its centroid than nearly all
+texts of the sample by a wide margin is rejected.
 """
 
 from __future__ import annotations
@@ -26,8 +26,13 @@ DIMENSIONS = 4096
 SAMPLE_ROWS = 1000
 CENTROIDS = 4
 
-#: A text is rejected below this share of the least similarity seen in the sample.
-REJECT_SHARE = 0.1
+#: A text is rejected below this share of the similarity that all but a few texts of the sample reach; those few
+#: may be labelled wrongly or hold no prose.
+REJECT_SHARE = 0.35
+FEW = 0.01
+
+#: A text of fewer trigrams is less similar to any centroid, by the square root of their number; so is its limit.
+FULL_TRIGRAMS = 200
 
 UNKNOWN = "und"
 _PIECE = 1 << 19
@@ -66,7 +71,7 @@ def has_letter(text: str) -> bool:
 
 @dataclass
 class LanguageModel:
-    """Centroids (one row each), the language and the least accepted similarity of each, and the trigram weights."""
+    """Centroids (one row each), the language and the usual least similarity of each, and the trigram weights."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -134,7 +139,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     def clusters(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = np.array([np.frombuffer(v, "<f4") for v in pdf["vector"]])
         found = _cluster(rows, min(centroids, len(rows)))
-        nearest = (rows @ found.T).max(axis=1).min()
+        nearest = np.quantile((rows @ found.T).max(axis=1), FEW)
         return pd.DataFrame({"lang": pdf["lang"].iloc[0], "centroid": [c.astype("<f4").tobytes() for c in found], "least": float(nearest)})
 
     rows = sorted(sample.mapInPandas(vectors, "lang string, vector binary").groupBy("lang")
@@ -158,7 +163,8 @@ def predict(model: LanguageModel, text: Column) -> Column:
             rows = usable[part]
             out.loc[rows, "lang_pred"] = [model.languages[b] for b in best]
             out.loc[rows, "score"] = cosine.astype(float)
-            out.loc[rows, "rejected"] = cosine < REJECT_SHARE * model.least[best]
+            length = np.minimum(np.sqrt(counts.sum(axis=1) / FULL_TRIGRAMS), 1)
+            out.loc[rows, "rejected"] = cosine < REJECT_SHARE * length * model.least[best]
         return out
 
     return F.pandas_udf(label, "lang_pred string, score double, rejected boolean")(text)
