@@ -67,3 +67,11 @@ def test_no_labels(documents):
     model = toxicity.fit(docs, docs.selectExpr("*", "cast(null as int) as toxic"))
     assert toxicity.with_scores(docs, model).first().toxicity == 0.5
     assert toxicity.with_scores(documents([]), model).count() == 0
+
+
+def test_every_marked_word_is_kept(spark, documents):
+    # Made-up words for this test.
+    words = " ".join(f"w{i}x" for i in range(21_000))
+    docs = documents([words] * 3 + ["a fine day"] * 3)
+    model = toxicity.fit(docs, docs.selectExpr("*", "cast(doc_id < 3 as int) as toxic"))
+    assert {f"w{i}x" for i in range(21_000)} <= set(model.numbers)

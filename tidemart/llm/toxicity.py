@@ -20,7 +20,6 @@ from tidemart.llm.deobfuscate import LEET, CharacterModel, count_characters, is_
 
 #: Labelled texts on which the weights are fitted; the selection of words counts every labelled text.
 SAMPLE_ROWS = 20_000
-MAX_FEATURES = 20_000
 BEGINNINGS = (4, 5, 6)
 MIN_TEXTS = 3
 
@@ -81,10 +80,10 @@ def _select(labelled: DataFrame, characters: CharacterModel) -> tuple[list[str],
               .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     marked = (F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") > F.col("clean"))
     common = F.col("feature").rlike(r"^\p{L}+$") & (F.col("toxic") + F.col("clean") >= F.lit(max(MIN_TEXTS, COMMON * labelled.count())))
-    rows = counts.withColumn("marked", marked).where(F.col("marked") | common).orderBy((F.col("toxic") - F.col("clean")).desc(), "feature").collect()
+    rows = counts.withColumn("marked", marked).where(F.col("marked") | common).orderBy("feature").collect()
     texts = {r["feature"]: r["clean"] + r["toxic"] for r in rows if r["feature"].isalpha()}
     total = sum(texts.values())
-    return [r["feature"] for r in rows if r["marked"]][:MAX_FEATURES], {w: float(np.log(n / total)) for w, n in texts.items()}
+    return [r["feature"] for r in rows if r["marked"]], {w: float(np.log(n / total)) for w, n in texts.items()}
 
 
 def _regress(rows: list[list[int]], labels: np.ndarray, width: int) -> tuple[np.ndarray, float]:
