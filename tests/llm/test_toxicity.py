@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import pyarrow.parquet as pq
@@ -16,6 +17,15 @@ def characters(spark, corpus_dir):
     return deobfuscate.count_characters(spark.read.parquet(f"{corpus_dir}/documents.parquet"), "text")
 
 
+def test_every_run_of_characters_is_counted_by_itself(documents):
+    # Two scripts of many letters, so that their runs outnumber any small table.
+    text = "".join(chr(0x4E00 + i * 7 % 20_000) for i in range(150_000))
+    model = deobfuscate.count_characters(documents([text, "abcabd"]), "text")
+    assert model.log_probability("ab", "c") == pytest.approx(math.log(1.05 / 7))
+    unseen = {model.log_probability("ab", chr(0x4E00 + i)) for i in range(2000)}
+    assert list(unseen) == [pytest.approx(math.log(0.05 / 7))]
+
+
 # Disguised on purpose for this test.
 @pytest.mark.parametrize("written,word", [("1d10t", "idiot"), ("l0ser", "loser"), ("$tup1d", "stupid"), ("tr@sh", "trash"),
                                           ("m.o.r.o.n", "moron"), ("sc*um", "scum"), ("iiidiooot", "idiot")])

@@ -9,7 +9,9 @@ same search goes over whole words, as a space there may be a boundary or nothing
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +31,8 @@ AS_IS, DISGUISED, REPEATED, IGNORED, SEPARATOR = 0.0, -1.0, -1.5, -12.0, -0.5
 UNKNOWN_WORD, UNKNOWN_LETTER = -12.0, -5.0
 _WORD_LETTERS = 24
 
-BINS = 1 << 16
 _CHUNK = 1 << 19
+_DENSE = 1 << 21
 
 SPACED = re.compile(r"(?<!\S)\S(?:[ .*_-]\S){2,}(?!\S)")
 _DOUBLED = re.compile(r"([^\W\d_])\1")
@@ -46,42 +48,44 @@ def _codes(text: str) -> np.ndarray:
     return codes
 
 
-def _bin(*codes: np.ndarray) -> np.ndarray:
-    """The bin of a run of code points."""
-    total = np.zeros(len(codes[0]), dtype=np.uint64)
-    for c in codes:
-        total = (total + c.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(29)
-    return (total * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(48)).astype(np.int64)
+def _trigrams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(three code points of 21 bits in one integer, count) of the distinct runs of three characters."""
+    letters = np.flatnonzero(np.bincount(codes))
+    rank = np.zeros(letters[-1] + 1, dtype=np.int64)
+    rank[letters] = np.arange(len(letters))
+    place, size = rank[codes], len(letters)
+    runs = (place[:-2] * size + place[1:-1]) * size + place[2:]
+    if size ** 3 <= _DENSE:
+        counts = np.bincount(runs)
+        found = np.flatnonzero(counts)
+        counts = counts[found]
+    else:
+        found, counts = np.unique(runs, return_counts=True)
+    return letters[found // size ** 2] << 42 | letters[found // size % size] << 21 | letters[found % size], counts
 
 
 def count_characters(texts: DataFrame, text_col: str) -> "CharacterModel":
-    """Count the character runs of all texts; the table has a fixed size however large the corpus."""
+    """Count the runs of three characters in all texts; one count for each distinct run reaches the driver."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(2 * BINS, dtype=np.int64)
         for batch in batches:
             joined = " ".join(batch[text_col].dropna())
             for start in range(0, len(joined), _CHUNK):
                 c = _codes(" " + joined[start:start + _CHUNK] + " ")
                 c = c[np.concatenate([[True], (c[1:] != 32) | (c[:-1] != 32)])]
                 if len(c) > 2:
-                    seen[:BINS] += np.bincount(_bin(c[:-2], c[1:-1], c[2:]), minlength=BINS)
-                    seen[BINS:] += np.bincount(_bin(c[:-2], c[1:-1]), minlength=BINS)
-        found = np.flatnonzero(seen)
-        yield pd.DataFrame({"bin": found, "n": seen[found]})
+                    yield pd.DataFrame(dict(zip(("run", "n"), _trigrams(c), strict=True)))
 
-    total = np.zeros(2 * BINS)
-    for r in texts.select(text_col).mapInPandas(count, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).collect():
-        total[r["bin"]] = r["n"]
-    return CharacterModel(total[:BINS], total[BINS:])
+    rows = texts.select(text_col).mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).collect()
+    return CharacterModel({"".join(chr(r["run"] >> shift & 0x1FFFFF) for shift in (42, 21, 0)): r["n"] for r in rows})
 
 
 class CharacterModel:
     """Log-probability of a character after two others, and the restoration of words with it."""
 
-    def __init__(self, threes: np.ndarray, twos: np.ndarray) -> None:
-        self._log = np.log(threes + 0.05).astype(np.float32)
-        self._context = np.log(twos + 5).astype(np.float32)
+    def __init__(self, threes: dict[str, int]) -> None:
+        self._threes, self._twos = threes, Counter()
+        for run, n in threes.items():
+            self._twos[run[:2]] += n
         self._seen: dict[str, float] = {}
 
     def __getstate__(self) -> dict:
@@ -91,8 +95,7 @@ class CharacterModel:
         """Of ``char`` after the two characters ``before``."""
         known = self._seen.get(before + char)
         if known is None:
-            a, b, c = np.array([[ord(x)] for x in before + char], dtype=np.uint64)
-            known = float(self._log[_bin(a, b, c)][0] - self._context[_bin(a, b)][0])
+            known = math.log(self._threes.get(before + char, 0) + 0.05) - math.log(self._twos.get(before, 0) + 5)
             self._seen[before + char] = known
         return known
 
