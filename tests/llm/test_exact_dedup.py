@@ -44,6 +44,14 @@ def test_repeated_rows_and_null_ids(documents):
     assert got == sorted([(1, 1, 3), (1, 1, 3), (None, 1, 3), (None, None, 1)], key=str)
 
 
+def test_one_result_for_each_row(spark, documents, tmp_path):
+    row = (1, "text", "en", "web", 4)
+    documents([row, row, (None, "alone", None, None, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    got = sorted(((r.doc_id, r.kept, r.text_sha256) for r in exact_deduplication(spark, str(tmp_path)).collect()), key=str)
+    text, alone = (hashlib.sha256(t).hexdigest() for t in (b"text", b"alone"))
+    assert got == [(1, True, text), (1, True, text), (None, True, alone)]
+
+
 def test_clashing_column_names(spark):
     docs = spark.createDataFrame([(1, "x", 5, 6), (2, "x", 7, 8)], "doc_id long, text string, keep_id int, group_size int")
     assert groups_of(docs) == {1: (1, 2), 2: (1, 2)}

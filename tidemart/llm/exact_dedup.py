@@ -37,13 +37,15 @@ def _bitmap_index() -> Column:
     return F.pmod(F.xxhash64("_len", "_prefix"), F.lit(BITMAP_BITS)) + 1
 
 
-def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digest_col: str | None = None) -> DataFrame:
     """For every row of ``docs``: its id, ``keep_id`` and ``group_size``.
 
     ``keep_id`` is the smallest id among the rows of equal text, itself
     for a unique text. Null texts count as empty. Rows that share an id
     share its fate; null ids are kept only when no other id holds the text
     (``keep_id`` is then null). An empty table gives an empty result.
+    ``digest_col`` names one more column for the SHA-256 (lowercase hex) of
+    each row's text after white space is unified.
     """
     text = single_spaced(text_of(text_col))
     shaped = docs.select(F.col(id_col).alias("_id"), text.alias("_text")).select(
@@ -57,7 +59,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     is_candidate = F.coalesce(F.expr("shiftright(_byte, cast(_position % 8 as int)) & 1") == 1, F.lit(False))
     hashed = (shaped.withColumns({"_bucket": F.bitmap_bucket_number(index), "_position": position})
               .join(F.broadcast(candidates), "_bucket", "left").withColumn("_byte", byte)
-              .select("_id", F.when(is_candidate, F.sha2("_text", 256)).alias("_hash")))
+              .select("_id", F.when(is_candidate, F.sha2("_text", 256)).alias("_hash"),
+                      *([F.sha2("_text", 256).alias("_digest")] if digest_col else [])))
     # A text that was not hashed is alone: a key of its own spares it the company of all other nulls.
     keyed = stored(hashed, "text-hashes").withColumn("_key", F.coalesce("_hash", F.concat(F.lit("#"), F.col("_id"))))
     groups = (keyed.where("_hash is not null").groupBy("_key")
@@ -65,9 +68,5 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return keyed.join(groups, "_key", "left").select(
         F.col("_id").alias(id_col),
         F.when(F.col("group_size").isNull(), F.col("_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"))
-
-
-def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """SHA-256 (lowercase hex) of every text after white space is unified."""
-    return docs.select(id_col, F.sha2(single_spaced(text_of(text_col)), 256).alias("text_sha256"))
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        *([F.col("_digest").alias(digest_col)] if digest_col else []))

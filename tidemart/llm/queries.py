@@ -94,6 +94,5 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one kept of its group of equal texts, the group's size and the text's digest."""
     docs = _documents(spark, sf_dir).select("doc_id", "text")
-    groups = exact_dedup.duplicate_groups(docs)
-    return groups.join(exact_dedup.text_digests(docs), "doc_id").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+    return exact_dedup.duplicate_groups(docs, digest_col="text_sha256").select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
