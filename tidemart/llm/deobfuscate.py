@@ -103,6 +103,14 @@ class CharacterModel:
         """The most likely letters behind one written word (lower case)."""
         best = {"  ": (0.0, None)}  # last two letters -> (log-probability, (last letter, those before it))
         for char in _DRAWN_OUT.sub(r"\1\1", word):
+            if len(best) == 1 and char not in LEET:
+                # Without a choice there is nothing to weigh.
+                (state, (score, letters)), = best.items()
+                if not char.isalpha():
+                    continue
+                if state[1] != char:
+                    best = {state[1] + char: (score, (char, letters))}
+                    continue
             after: dict[str, tuple[float, tuple | None]] = {}
             options = [(char, AS_IS)] if char.isalpha() else [(c, DISGUISED) for c in LEET.get(char, "")]
             for state, (score, letters) in best.items():
