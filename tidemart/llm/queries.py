@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import decontaminate, exact_dedup, language, line_dedup, mixing, near_dedup, repeats, sharding, token_store, toxicity
+from tidemart.llm import (decontaminate, exact_dedup, language, lexical_search, line_dedup, mixing, near_dedup, repeats, sharding,
+                          token_store, toxicity)
 from tidemart.llm.corpus import small_side
 from tidemart.session import workspace
 from tidemart.sources.tables import read_table
@@ -96,3 +97,8 @@ def exact_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _documents(spark, sf_dir).select("doc_id", "text")
     return exact_dedup.duplicate_groups(docs, digest_col="text_sha256").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.search(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
