@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tidemart.llm import lexical_search
+from tidemart.llm.corpus import word_lists
 from tidemart.llm.queries import ranked_documents
 
 _TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -85,10 +86,9 @@ def test_search_stops_early():
 
 
 @pytest.mark.parametrize("size", [10, 5_000_000])
-def test_long_texts_are_cut_between_words(size, monkeypatch):
-    monkeypatch.setattr(lexical_search, "PIECE_BYTES", size)
-    text = "Some longer text, withoutanybreakwhatsoever and more; é東京 end"
-    assert [w.decode() for part in lexical_search.words(text.encode()) for w in part] == terms(text)
+def test_long_texts_are_cut_between_words(size):
+    text = b"some longer text withoutanybreakwhatsoever  and more end "
+    assert [w for part in word_lists(text, size) for w in part] == text.split()
 
 
 def test_corpus(spark, corpus_dir, corpus):

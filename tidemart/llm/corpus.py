@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Rows of at most 64 bytes that may be sent to every executor (about 64 MB).
 BROADCAST_ROWS = 1_000_000
 
+#: Bytes of a text that are cut into words at once.
+PIECE_BYTES = 1 << 22
+
 
 def text_of(text_col: str) -> Column:
     """The text, or an empty one for null."""
@@ -56,3 +61,16 @@ def python_ready(df: DataFrame) -> DataFrame:
     """``df`` itself, once executors can import this package."""
     ship_package(df.sparkSession)
     return df
+
+
+def word_lists(clean: bytes, piece_bytes: int = PIECE_BYTES) -> Iterator[list[bytes]]:
+    """The words of a text whose separators are spaces; a long text comes in pieces cut between words."""
+    start = 0
+    while len(clean) - start > piece_bytes:
+        end = clean.rfind(b" ", start, start + piece_bytes)
+        end = end if end >= 0 else clean.find(b" ", start + piece_bytes)
+        if end < 0:
+            break
+        yield clean[start:end].split()
+        start = end + 1
+    yield clean[start:].split()

@@ -27,14 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tidemart.llm.corpus import Scratch, python_ready, stored, text_of
+from tidemart.llm.corpus import Scratch, python_ready, stored, text_of, word_lists
 
 #: Items searched with one reading of the texts have at most so many characters, or are a single one.
 BLOCK_CHARS = 20_000_000
 #: A task indexes documents until they have so many entries in the lists, and then searches them.
 INDEX_ENTRIES = 2_000_000
-#: Bytes of a text that are cut into words at once.
-PIECE_BYTES = 1 << 22
 #: Places read from each list before the first look at the threshold; doubled each time.
 FIRST_STEP = 32
 
@@ -44,15 +42,7 @@ _COUNTS = "id long, n_terms long, terms array<int>, times array<int>"
 
 def words(text: bytes) -> Iterator[list[bytes]]:
     """Runs of ASCII letters, digits and any non-ASCII characters, A-Z in lower case; long texts in pieces."""
-    clean, start = text.translate(_SEPARATED), 0
-    while len(clean) - start > PIECE_BYTES:
-        end = clean.rfind(b" ", start, start + PIECE_BYTES)
-        end = end if end >= 0 else clean.find(b" ", start + PIECE_BYTES)
-        if end < 0:
-            break
-        yield clean[start:end].split()
-        start = end + 1
-    yield clean[start:].split()
+    return word_lists(text.translate(_SEPARATED))
 
 
 def _count_words(docs: DataFrame, numbers: dict[bytes, int], id_col: str, text_col: str) -> DataFrame:

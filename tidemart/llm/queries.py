@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import (decontaminate, exact_dedup, language, lexical_search, line_dedup, mixing, near_dedup, repeats, sharding,
-                          token_store, toxicity)
+from tidemart.llm import (collocations, decontaminate, exact_dedup, language, lexical_search, line_dedup, mixing, near_dedup, repeats,
+                          sharding, token_store, toxicity)
 from tidemart.llm.corpus import small_side
 from tidemart.session import workspace
 from tidemart.sources.tables import read_table
@@ -102,3 +102,8 @@ def exact_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The twenty documents that match each benchmark item best."""
     return lexical_search.search(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.best_collocations(collocations.frequent_phrases(_documents(spark, sf_dir)))
