@@ -68,7 +68,7 @@ def test_empty_table(spark, documents):
     assert best_collocations(frequent_phrases(documents(["only once here"]))).collect() == []
 
 
-@pytest.mark.parametrize("min_count, trie_candidates", [(100, 4_000_000), (15, 20_000)])
+@pytest.mark.parametrize("min_count, trie_candidates", [(100, 200_000), (15, 20_000)])
 def test_corpus(spark, corpus_dir, min_count, trie_candidates):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     rows = [tuple(r) for r in docs.select("text", "lang").collect()]

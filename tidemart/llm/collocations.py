@@ -32,7 +32,7 @@ MIN_COUNT = 100
 LONGEST = 5
 BEST = 2000
 #: More candidates than this are counted by prefix and last word instead.
-TRIE_CANDIDATES = 4_000_000
+TRIE_CANDIDATES = 200_000
 
 #: Sizes that bound the memory of a task: distinct words, numbers in a stored row, phrases counted at once.
 _DISTINCT_WORDS = 1_000_000
@@ -193,7 +193,7 @@ def _count_phrases(encoded: DataFrame, phrases: dict[str, Phrases], length: int,
                     continue
                 states = trie.walk(numbers, length - 1)
                 safe = np.flatnonzero((states[:-1] > 0) & (states[1:] > 0))
-                waiting.setdefault(lang, []).append(states[safe] * _LAST + numbers[safe + length - 1])
+                waiting.setdefault(lang, []).append(states[safe].astype(np.int64) * _LAST + numbers[safe + length - 1])
                 if sum(map(len, waiting[lang])) >= _PHRASES:
                     yield from _rows({lang: np.unique(np.concatenate(waiting.pop(lang)), return_counts=True)}, arrow)
         yield from _rows({lang: np.unique(np.concatenate(keys), return_counts=True) for lang, keys in waiting.items()}, arrow)

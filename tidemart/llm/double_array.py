@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Places tried at once for the children of a state.
+#: Slots tried at once for the children of a state.
 _TRIED = 4096
 
 
@@ -18,8 +18,9 @@ class Trie:
 
     def __init__(self, width: int) -> None:
         self.width = width
-        self.base = np.zeros(2 * width + 2, np.int64)
-        self.check = np.full(2 * width + 2, -1, np.int64)
+        self.base = np.zeros(2 * width + 2, np.int32)
+        self.check = np.full(2 * width + 2, -1, np.int32)
+        self._free = np.arange(2 * width + 2) > width
         self._used = width + 1  # slots below are all taken
 
     def step(self, states: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -29,40 +30,32 @@ class Trie:
 
     def walk(self, numbers: np.ndarray, length: int) -> np.ndarray:
         """The state of the ``length`` numbers from each position on, 0 where they are not in the trie."""
-        states = numbers.astype(np.int64)
+        states = numbers
         for i in range(1, length):
             states = self.step(states[:-1], numbers[i:])
         return states
 
     def _reserve(self, slots: int) -> None:
-        if slots + self.width >= len(self.check):
-            more = max(slots + self.width + 1, len(self.check) * 3 // 2) - len(self.check)
-            self.base = np.concatenate([self.base, np.zeros(more, np.int64)])
-            self.check = np.concatenate([self.check, np.full(more, -1, np.int64)])
+        """Have at least so many slots, and room for a family of any width behind them."""
+        more = max(slots + self.width + _TRIED, len(self.check) * 3 // 2) - len(self.check)
+        if slots + self.width + _TRIED > len(self.check):
+            self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
+            self.check = np.concatenate([self.check, np.full(more, -1, np.int32)])
+            self._free = np.concatenate([self._free, np.ones(more, bool)])
 
-    def _free(self, start: int, count: int) -> np.ndarray:
-        """The first ``count`` free slots from ``start`` on."""
-        self._reserve(start + 2 * count)
-        free = np.flatnonzero(self.check[start:] < 0)
-        if len(free) < count:
-            self._reserve(len(self.check) + count)
-            free = np.flatnonzero(self.check[start:] < 0)
-        return free[:count] + start
-
-    def _place(self, numbers: np.ndarray) -> int:
-        """A base at which the slots of all ``numbers`` are free."""
-        start = self._used
+    def _place(self, numbers: np.ndarray, start: int) -> int:
+        """The first slot from ``start`` on where the smallest of the numbers can go and all others fit behind it."""
+        offsets = (numbers[1:] - numbers[0]).tolist()
         while True:
-            first = self._free(start, _TRIED)
-            self._reserve(int(first[-1]) + self.width)
-            fits = np.ones(len(first), bool)
-            for c in numbers[1:] - numbers[0]:
-                fits &= self.check[first + c] < 0
-                if not fits.any():
+            self._reserve(start + _TRIED)
+            fits = self._free[start:start + _TRIED].copy()
+            for i, c in enumerate(offsets):
+                fits &= self._free[start + c:start + c + _TRIED]
+                if i % 16 == 0 and not fits.any():
                     break
-            else:
-                return int(first[fits.argmax()] - numbers[0])
-            start = int(first[-1]) + 1
+            if fits.any():
+                return start + int(fits.argmax())
+            start += _TRIED
 
     def add(self, parents: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """Give states that have no children yet all their children; returns the new states in the order given."""
@@ -70,24 +63,30 @@ class Trie:
         sorted_parents, sorted_numbers = parents[order], numbers[order]
         heads = np.flatnonzero(np.diff(sorted_parents, prepend=-1))
         sizes = np.diff(heads, append=len(order))
-        # Large families first: the small ones then fill the gaps.
-        for family in sorted(np.flatnonzero(sizes > 1), key=lambda f: -sizes[f]):
-            rows = slice(heads[family], heads[family] + sizes[family])
-            base = self._place(sorted_numbers[rows])
-            self.base[sorted_parents[heads[family]]] = base
-            self.check[base + sorted_numbers[rows]] = sorted_parents[heads[family]]
+        # Large families first: the small ones then fill the gaps. Families of about the same size go on where the last one fitted.
+        start, reset_at = self._used, 0
+        for family in sorted(np.flatnonzero(sizes > 1).tolist(), key=lambda f: -sizes[f]):
+            if 2 * sizes[family] <= reset_at or not reset_at:
+                start, reset_at = self._used, sizes[family]
+            mine = sorted_numbers[heads[family]:heads[family] + sizes[family]]
+            start = self._place(mine, start)
+            slots = start + mine - mine[0]
+            self.base[sorted_parents[heads[family]]] = start - mine[0]
+            self.check[slots] = sorted_parents[heads[family]]
+            self._free[slots] = False
         single = heads[sizes == 1]
-        if len(single):
-            slots = self._free(self._used, len(single))
-            self._reserve(int(slots[-1]) + self.width)
-            self.base[sorted_parents[single]] = slots - sorted_numbers[single]
-            self.check[slots] = sorted_parents[single]
-        taken = self.check[self._used:] >= 0
-        self._used += int(taken.argmin())
+        self._reserve(len(self.check) - np.count_nonzero(self._free) + len(single) + self.width)
+        slots = np.flatnonzero(self._free[self._used:])[:len(single)] + self._used
+        self._reserve(int(slots.max(initial=0)))
+        self.base[sorted_parents[single]] = slots - sorted_numbers[single]
+        self.check[slots] = sorted_parents[single]
+        self._free[slots] = False
+        self._used += int(self._free[self._used:].argmax())
         return self.base[parents] + numbers
 
     def remove(self, states: np.ndarray) -> None:
         """Take out states without children."""
         self.check[states] = -1
+        self._free[states] = True
         if len(states):
             self._used = min(self._used, int(states.min()))
