@@ -3,10 +3,9 @@
 Each source is cut into blocks of equal size. Block i of a source with
 weight w may not start before slot i / w and must be done by (i + 1) / w;
 serving the earliest deadline among the released blocks keeps every source
-within one block of its target share at any time. With weights in whole
-slots of a period the schedule repeats, so only one period is computed and
-every block finds its slot by a lookup. No document is dropped or repeated:
-when a source ends, the others go on in their order.
+within one block of its target share at any time. Every block of the corpus
+gets its slot in this way, so no rounding adds up. No document is dropped or
+repeated: when a source ends, its slots stay empty and the others go on.
 """
 
 from __future__ import annotations
@@ -14,78 +13,80 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tidemart.llm.corpus import stored, text_of
+from tidemart.llm.corpus import Scratch, stored, text_of
 
-#: Slots of one period; also the largest number of sources.
-PERIOD = 10_000
 BLOCK_CHARS = 100_000
 
+#: Blocks of a schedule; in a larger corpus the blocks grow. Also the largest number of sources.
+MAX_BLOCKS = 1_000_000
+
 #: Rows that one task puts in order; a source of any size is split into so many parts.
 PART_ROWS = 5_000
 
 
-def slots_per_period(weights: Mapping, period: int = PERIOD) -> dict:
-    """Whole slots for each source that add up to the period, at least one each (largest remainders)."""
-    if not weights:
-        return {}
-    if len(weights) > period or any(not w > 0 or math.isinf(w) for w in weights.values()):
-        raise ValueError("weights must be positive and no more than the slots of a period")
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[:period - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def fair_schedule(slots: Mapping) -> list[tuple]:
-    """(source, number of its block, slot) over one period, by earliest deadline among released blocks."""
-    period, out = sum(slots.values()), []
-    waiting = [(0, str(s), s, 0) for s in slots]
+def fair_schedule(weights: Mapping, blocks: Mapping) -> list[tuple]:
+    """(source, number of its block, slot) for all ``blocks`` of the sources, by earliest deadline among released blocks."""
+    if any(not w > 0 or math.isinf(w) for w in weights.values()):
+        raise ValueError("weights must be positive")
+    # Whole numbers in the same proportion keep release times and deadlines exact.
+    exact = {s: Fraction(weights[s]) for s in blocks}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    shares = {s: int(w * scale) for s, w in exact.items()}
+    whole, out, slot = sum(shares.values()), [], 0
+    waiting = [(0, n, s, 0) for n, s in enumerate(blocks) if blocks[s]]
     heapq.heapify(waiting)
     ready: list[tuple] = []
-    for slot in range(period):
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            _, name, s, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(i + 1) * period // slots[s]), name, s, i))
-        _, name, s, i = heapq.heappop(ready)
+            _, n, s, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(i + 1) * whole // shares[s]), n, s, i))
+        _, n, s, i = heapq.heappop(ready)
         out.append((s, i, slot))
-        if i + 1 < slots[s]:
-            heapq.heappush(waiting, ((i + 1) * period // slots[s], name, s, i + 1))
+        slot += 1
+        if i + 1 < blocks[s]:
+            heapq.heappush(waiting, ((i + 1) * whole // shares[s], n, s, i + 1))
     return out
 
 
-def tempered_weights(sized: DataFrame, power: float) -> dict:
-    """Weights that grow with a power of each source's size: 1 keeps the shares, 0 makes them equal."""
-    totals = sized.groupBy("_source").agg(F.sum("_size").alias("n")).limit(PERIOD + 1).collect()
-    return {r["_source"]: float(r["n"]) ** power for r in totals}
-
-
 def mix_sources(docs: DataFrame, weights: Mapping | None = None, power: float = 0.5, id_col: str = "doc_id",
-                source_col: str = "source", text_col: str = "text", block_chars: int = BLOCK_CHARS,
-                period: int = PERIOD) -> DataFrame:
+                source_col: str = "source", text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """(id, source, block, slot, place) for every row: sort by slot and place to read the mix.
 
     ``weights`` maps sources to target weights; by default they follow the
-    given power of the sources' characters. Within a source the order is a
-    hash of the id. Rows without a source are a source of their own, named
-    by null; a source without a weight is an error. Empty texts count as one
-    character. Rows that share an id keep an order of their own.
+    given power of the sources' characters: 1 keeps the shares, 0 makes them
+    equal. Within a source the order is a hash of the id. Rows without a
+    source are a source of their own, named by null; a source without a
+    weight is an error. Empty texts count as one character. Rows that share
+    an id keep an order of their own.
     """
-    size = F.greatest(F.length(text_of(text_col)), F.lit(1)).cast("long")
-    sized = stored(docs.select(F.col(id_col).alias("_id"), F.col(source_col).cast("string").alias("_source"),
-                               size.alias("_size"), F.xxhash64(F.lit("mix"), id_col).alias("_order")), "mix-sizes")
-    weights = dict(weights) if weights is not None else tempered_weights(sized, power)
-    slots = slots_per_period(weights, period)
     spark = docs.sparkSession
-    schedule = spark.createDataFrame([(s, i, t, slots[s]) for s, i, t in fair_schedule(slots)],
-                                     "_of string, _turn long, _slot long, _turns long")
-    parts = max(1, math.ceil(sized.count() / PART_ROWS))
+    scratch = Scratch(spark)
+    size = F.greatest(F.length(text_of(text_col)), F.lit(1)).cast("long")
+    sized = scratch.stored(docs.select(F.col(id_col).alias("_id"), F.col(source_col).cast("string").alias("_source"),
+                                       size.alias("_size"), F.xxhash64(F.lit("mix"), id_col).alias("_order")), "mix-sizes")
+    rows = sized.groupBy("_source").agg(F.sum("_size").alias("size"), F.count(F.lit(1)).alias("rows")).limit(MAX_BLOCKS + 1).collect()
+    sizes = {r["_source"]: r["size"] for r in sorted(rows, key=lambda r: (r["_source"] is None, r["_source"]))}
+    if len(sizes) > MAX_BLOCKS:
+        raise ValueError(f"more than {MAX_BLOCKS} sources")
+    weights = {s: float(n) ** power for s, n in sizes.items()} if weights is None else weights
+    if missing := [s for s in sizes if s not in weights]:
+        raise ValueError(f"a source has no weight: {missing[0]}")
+    block_chars = max(block_chars, -(-sum(sizes.values()) // MAX_BLOCKS))
+    numbers = {s: i for i, s in enumerate(sizes)}
+    slots = fair_schedule(weights, {s: -(-n // block_chars) for s, n in sizes.items()})
+    schedule = spark.createDataFrame(pd.DataFrame([(numbers[s], i, t) for s, i, t in slots], columns=["_n", "block", "slot"], dtype="int64"),
+                                     "_n long, block long, slot long")
+    known = spark.createDataFrame([(s, i) for s, i in numbers.items()], "_name string, _number long")
+    parts = max(1, math.ceil(sum(r["rows"] for r in rows) / PART_ROWS))
     dealt = sized.withColumn("_part", F.expr(f"cast((cast(_order as double) / 18446744073709551616D + 0.5D) * {parts} as int)"))
     before = W.partitionBy("_source").orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
     starts = (dealt.groupBy("_source", "_part").agg(F.sum("_size").alias("_sum"))
@@ -94,19 +95,17 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, power: float =
     placed = (dealt.withColumn("_before", F.coalesce(F.sum("_size").over(within), F.lit(0)))
               .join(starts, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_part") == F.col("_p")))
               .withColumn("place", F.col("_start") + F.col("_before"))
-              .withColumn("block", F.expr(f"place div {int(block_chars)}")))
-    known = spark.createDataFrame([(s, n) for s, n in slots.items()], "_name string, _every long")
-    timed = (placed.join(F.broadcast(known), F.col("_source").eqNullSafe(F.col("_name")), "left")
-             .withColumn("_every", F.when(F.col("_every").isNull(), F.raise_error(F.lit("a source has no weight"))).otherwise(F.col("_every")))
-             .withColumn("_index", F.expr("block % _every"))
-             .join(F.broadcast(schedule), F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_index") == F.col("_turn"))))
-    return timed.select(F.col("_id").alias(id_col), F.col("_source").alias(source_col), "block",
-                        F.expr(f"(block div _turns) * {period} + _slot").alias("slot"), "place")
+              .withColumn("block", F.expr(f"place div {int(block_chars)}"))
+              .join(F.broadcast(known), F.col("_source").eqNullSafe(F.col("_name"))))
+    timed = placed.join(F.broadcast(schedule), (F.col("_number") == F.col("_n")) & (placed["block"] == schedule["block"]))
+    result = stored(timed.select(F.col("_id").alias(id_col), F.col("_source").alias(source_col), placed["block"], "slot", "place"), "mix")
+    scratch.clear()
+    return result
 
 
 def in_mix_order(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` sorted by their place in the mix; written out, the files follow that order."""
-    first = mixed.groupBy(F.col(id_col).alias("_id")).agg(F.min(F.struct("slot", "place")).alias("_at"))
-    order = first.select("_id", F.col("_at.slot").alias("_slot"), F.col("_at.place").alias("_place"))
-    return (docs.join(order, F.col(id_col).eqNullSafe(F.col("_id"))).repartitionByRange("_slot", "_place")
-            .sortWithinPartitions("_slot", "_place").select(*docs.columns))
+    first = mixed.groupBy(F.col(id_col).alias("id")).agg(F.min(F.struct("slot", "place")).alias("at"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return (rows.join(first, F.col("row")[id_col].eqNullSafe(F.col("id"))).repartitionByRange("at.slot", "at.place")
+            .sortWithinPartitions("at.slot", "at.place").select("row.*"))
