@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from tidemart.llm import line_dedup
 from tidemart.llm.queries import line_deduplication
 
@@ -48,6 +51,25 @@ def test_frequent_line(documents):
     assert applied(docs) == expected(dict(enumerate(texts)))
 
 
+@pytest.mark.parametrize("filler", [0, 3000])
+def test_rows_without_id_count_once(documents, filler):
+    """The same on the path for rare lines and on the one for frequent lines."""
+    shared, other = "a line of one row without an id", "a line of rows without an id only"
+    rows = [(1, shared), (2, shared), (None, f"{shared}\n{other}"), (None, other), (3, other)] + [(10 + i, f"{i} is the number of this text\n{i % 7}")
+                                                                                                for i in range(filler)]
+    docs = documents([(i, t, None, None, None) for i, t in rows * (1 if filler else 2)])
+    if filler:
+        docs = docs.unionByName(documents([(i, shared, None, None, None) for i in range(1, 3)] * 400))
+    got = {(r.doc_id, r.n_dropped) for r in line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs)).where("doc_id is null or doc_id < 4").collect()}
+    assert got == {(1, 1), (2, 0), (None, 0), (3, 0)}
+
+
+def test_other_columns_may_have_any_name(documents):
+    docs = documents(["some line or other of the text"] * 3).withColumns({"_id": F.lit(1), "_keep": F.lit("x"), "bitmap": F.lit(2)})
+    out = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs)).orderBy("doc_id").collect()
+    assert [(r.n_dropped, r._id, r._keep, r.bitmap) for r in out] == [(1, 1, "x", 2), (1, 1, "x", 2), (0, 1, "x", 2)]
+
+
 def test_empty_table(documents):
     assert applied(documents([])) == {}
 

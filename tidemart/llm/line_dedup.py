@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tidemart.llm.corpus import WHITE_SPACE, stored, text_of
+from tidemart.llm.corpus import WHITE_SPACE, Scratch, stored, text_of
 
 MIN_CHARS = 20
 MIN_DOCS = 3
 
-#: A line with at least this share of all (sampled) lines takes the path for frequent lines; at most 1/share exist.
-FREQUENT_SHARE = 0.001
+#: A line with at least this part of what a task gets of all (sampled) lines takes the path for frequent lines.
+FREQUENT_PART = 0.2
 FREQUENT_SAMPLE = 0.02
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,7 +46,7 @@ def _frequent(lines: DataFrame) -> list[int]:
     """
     sample = lines.sample(FREQUENT_SAMPLE, seed=1).groupBy("_h1").agg(F.count(F.lit(1)).alias("_n"))
     total = sample.agg(F.sum("_n")).first()[0] or 0
-    least = max(10, total * FREQUENT_SHARE)
+    least = max(10, total * FREQUENT_PART / int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return [r[0] for r in sample.where(F.col("_n") >= least).select("_h1").collect()]
 
 
@@ -59,9 +59,10 @@ def dropped_lines(lines: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
               .sortWithinPartitions("_h1", "_h2", F.col("_id").desc(), "_pos"))
     rare = (ranged.withColumn("_rank", F.dense_rank().over(by_document)).withColumn("_docs", F.max("_rank").over(holder))
             .where((F.col("_docs") >= min_docs) & (F.col("_rank") > 1)))
-    # Frequent lines are summed up before the shuffle; their summary has one row for each of at most 1/share lines.
+    # Frequent lines are summed up before the shuffle; their summary has few rows for each task.
     many = lines.where(frequent)
-    summary = (many.groupBy("_h1", "_h2").agg(F.max("_id").alias("_keeper"), F.count_distinct("_id").alias("_docs"))
+    summary = (many.groupBy("_h1", "_h2").agg(F.max("_id").alias("_keeper"), 
+                                                   (F.count_distinct("_id") + F.max(F.col("_id").isNull().cast("int"))).alias("_docs"))
                .where(F.col("_docs") >= min_docs))
     common = many.join(F.broadcast(summary), ["_h1", "_h2"]).where(~F.col("_id").eqNullSafe(F.col("_keeper")))
     return rare.select("_id", "_pos").unionByName(common.select("_id", "_pos"))
@@ -75,14 +76,19 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     64 * word + i stays. Words not listed and documents without a row
     keep all lines. A line held by several documents stays wherever the
     largest id has it. Null texts are one empty line; lines under
-    ``min_chars`` code points always stay. Ids must be unique.
+    ``min_chars`` code points always stay. Rows without an id count as one
+    document, but keep all their lines. Other ids must be unique, unless
+    whole rows are repeated: those lose the same lines.
     """
-    dropped = dropped_lines(stored(_occurrences(docs, id_col, text_col, min_chars), "line-hashes"), min_docs)
+    scratch = Scratch(docs.sparkSession)
+    dropped = dropped_lines(scratch.stored(_occurrences(docs, id_col, text_col, min_chars), "line-hashes"), min_docs)
     words = (dropped.groupBy("_id", F.expr("_pos div 64").cast("int").alias("word"))
              .agg(F.expr("~bit_or(shiftleft(1L, _pos % 64))").alias("keep")))
-    return words.groupBy(F.col("_id").alias(id_col)).agg(
+    bitmaps = stored(words.groupBy(F.col("_id").alias(id_col)).agg(
         F.sum(F.bit_count(F.bitwise_not("keep"))).cast("long").alias("n_dropped"),
-        F.sort_array(F.collect_list(F.struct("word", "keep"))).alias("bitmap"))
+        F.sort_array(F.collect_list(F.struct("word", "keep"))).alias("bitmap")), "line-bitmaps")
+    scratch.clear()
+    return bitmaps
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,13 +96,13 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", t
     gaps_filled = F.expr("""flatten(zip_with(bitmap, concat(array(-1), slice(bitmap.word, 1, size(bitmap) - 1)),
         (b, before) -> concat(array_repeat(-1L, b.word - before - 1), array(b.keep))))""")
     dense = bitmaps.select(F.col(id_col).alias("_id"), F.col("n_dropped").alias("_dropped"), gaps_filled.alias("_keep"))
-    kept = F.filter(F.split(text_of(text_col), "\n"), lambda _, i: F.coalesce(
+    written = F.coalesce(F.col("_row")[text_col].cast("string"), F.lit(""))
+    kept = F.filter(F.split(written, "\n"), lambda _, i: F.coalesce(
         F.call_function("shiftright", F.get("_keep", F.floor(i / 64).cast("int")), i % 64).bitwiseAND(F.lit(1)),
         F.lit(1)) == 1)
-    text = text_of(text_col)
-    out = docs.join(dense, docs[id_col] == dense["_id"], "left")
-    return out.withColumns({
-        "n_lines": (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"),
-        "n_dropped": F.coalesce("_dropped", F.lit(0)).cast("long"),
-        text_col: F.when(F.col("_keep").isNull(), text).otherwise(F.array_join(kept, "\n")),
-    }).drop("_id", "_dropped", "_keep")
+    # Each row travels as a whole, so its columns may have any name.
+    rows = docs.select(F.struct(*docs.columns).alias("_row")).join(dense, F.col("_row")[id_col] == F.col("_id"), "left")
+    return rows.select(
+        F.col("_row").withField("n_lines", (F.length(written) - F.length(F.replace(written, F.lit("\n"), F.lit(""))) + 1).cast("long"))
+        .withField("n_dropped", F.coalesce("_dropped", F.lit(0)).cast("long"))
+        .withField(text_col, F.when(F.col("_keep").isNull(), written).otherwise(F.array_join(kept, "\n"))).alias("_row")).select("_row.*")
