@@ -79,6 +79,13 @@ def test_odd_rows(documents, benchmark):
     assert decontaminate.contaminated(documents([]), benchmark([item])).collect() == []
 
 
+def test_large_ids_beside_rows_without_id(documents, benchmark):
+    item = "one passage of a test item with ten words here"
+    large = (1 << 53) + 1
+    docs = documents([(large, item, None, None, None), (None, item, None, None, None), (large, item, None, None, None)])
+    assert sorted((r.doc_id for r in decontaminate.contaminated(docs, benchmark([item])).collect()), key=str) == [large, large, None]
+
+
 def test_items_in_blocks(documents, benchmark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 50)
     items = [f"item {i} has words {i} of its own {i * 7}" for i in range(9)]

@@ -79,6 +79,12 @@ def test_row_without_id(documents):
     assert sorted((r.doc_id is None, r.n_removed) for r in rows) == [(False, 0), (True, 0)]
 
 
+def test_large_ids_beside_rows_without_id(documents):
+    large = (1 << 53) + 1
+    docs = documents([(large, "a", None, None, None), (None, "b", None, None, None), (large + 1, "c", None, None, None)])
+    assert sorted((r.doc_id for r in repeats.remove_repeats(docs).collect()), key=str) == [large, large + 1, None]
+
+
 def test_corpus(spark, corpus_dir, corpus):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_passages(spark, corpus_dir).collect()}
     want = expected(corpus)

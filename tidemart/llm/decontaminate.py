@@ -38,7 +38,7 @@ class Items:
     """Test items as word hashes, with all their trigrams sorted by hash."""
 
     def __init__(self, rows: list[tuple]) -> None:
-        self.ids = np.array([r[0] for r in rows])
+        self.ids = np.array([r[0] for r in rows], dtype=object)
         self.words, self.offsets = word_hashes([r[1] for r in rows])
         grams, starts = shingles(self.words, self.offsets, SEED_WORDS)
         lengths = np.diff(self.offsets)
@@ -135,8 +135,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     and null or empty items match nothing, nor do items of fewer than three
     words. Rows that share an id are searched one by one.
     """
-    texts = python_ready(docs.select(F.col(id_col).alias("_id"), text_of(text_col).alias("_text")))
-    queries = benchmark.where(F.col(item_text_col).isNotNull()).select(F.col(item_col).alias("i"), F.col(item_text_col).alias("t"))
+    texts = python_ready(docs.select(F.col(id_col).cast("string").alias("_id"), text_of(text_col).alias("_text")))
+    queries = benchmark.where(F.col(item_text_col).isNotNull()).select(F.col(item_col).cast("string").alias("i"), F.col(item_text_col).alias("t"))
     size = queries.agg(F.sum(F.length("t"))).first()[0] or 0
     blocks = 1 + size // BLOCK_CHARS
     out = None
@@ -153,7 +153,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                     yield pd.DataFrame({"id": ids[part][found["text"]], "item": items.ids[found["item"]],
                                         "score": found["score"], "first_word": found["begin"]})
 
-        kinds = [frame.schema[c].dataType.simpleString() for frame, c in ((docs, id_col), (benchmark, item_col))]
-        found = texts.mapInPandas(search, f"id {kinds[0]}, item {kinds[1]}, score double, first_word long")
+        found = texts.mapInPandas(search, "id string, item string, score double, first_word long")
         out = found if out is None else out.unionByName(found)
-    return out.toDF(id_col, item_col, "score", "first_word")
+    return out.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col),
+                      F.col("item").cast(benchmark.schema[item_col].dataType).alias(item_col), "score", "first_word")

@@ -228,12 +228,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text, runs in zip(batch["_id"].astype(object), batch["_text"], batch["_starts"], strict=True):
+            for doc, text, runs in zip(batch["_id"], batch["_text"], batch["_starts"], strict=True):
                 data = text.encode()
                 spans = _spans(np.array(list(runs)), len(data)).tolist() if runs is not None else []
                 edges = [0, *(x for s in spans for x in s), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                rows.append((None if pd.isna(doc) else int(doc), len(data), len(data) - len(kept), spans, kept,
+                rows.append((doc, len(data), len(data) - len(kept), spans, kept,
                              hashlib.sha256(kept).hexdigest()))
                 if len(rows) == 500:
                     yield _result(rows)
@@ -241,8 +241,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield _result(rows)
 
     def _result(rows: list[tuple]) -> pd.DataFrame:
-        frame = pd.DataFrame(rows, columns=[id_col, "n_bytes", "n_removed", "spans", "kept", "kept_sha256"])
-        return frame.astype({id_col: "Int64"})
+        return pd.DataFrame(rows, columns=["_id", "n_bytes", "n_removed", "spans", "kept", "kept_sha256"])
 
-    return texts.join(starts, F.col("_id") == F.col("_doc"), "left").select("_id", "_text", "_starts").mapInPandas(
-        cut, f"`{id_col}` long, n_bytes long, n_removed long, spans array<array<long>>, kept binary, kept_sha256 string")
+    return texts.join(starts, F.col("_id") == F.col("_doc"), "left").select(F.col("_id").cast("string"), "_text", "_starts").mapInPandas(
+        cut, "_id string, n_bytes long, n_removed long, spans array<array<long>>, kept binary, kept_sha256 string").select(
+        F.col("_id").cast("long").alias(id_col), "n_bytes", "n_removed", "spans", "kept", "kept_sha256")
