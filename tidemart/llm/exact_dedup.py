@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.corpus import stored, text_of
+from tidemart.llm.corpus import Scratch, stored, text_of
 
 PREFIX_CHARS = 256
 
@@ -47,11 +47,12 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``digest_col`` names one more column for the SHA-256 (lowercase hex) of
     each row's text after white space is unified.
     """
+    scratch = Scratch(docs.sparkSession)
     text = single_spaced(text_of(text_col))
     shaped = docs.select(F.col(id_col).alias("_id"), text.alias("_text")).select(
         "*", F.length("_text").alias("_len"), F.xxhash64(F.substring("_text", 1, PREFIX_CHARS)).alias("_prefix"))
     index = _bitmap_index()
-    candidates = (_repeated_prefixes(stored(shaped.select("_len", "_prefix"), "text-lengths"))
+    candidates = (_repeated_prefixes(scratch.stored(shaped.select("_len", "_prefix"), "text-lengths"))
                   .groupBy(F.bitmap_bucket_number(index).alias("_bucket"))
                   .agg(F.bitmap_construct_agg(F.bitmap_bit_position(index)).alias("_bits")))
     position = F.bitmap_bit_position(index)
@@ -62,11 +63,15 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .select("_id", F.when(is_candidate, F.sha2("_text", 256)).alias("_hash"),
                       *([F.sha2("_text", 256).alias("_digest")] if digest_col else [])))
     # A text that was not hashed is alone: a key of its own spares it the company of all other nulls.
-    keyed = stored(hashed, "text-hashes").withColumn("_key", F.coalesce("_hash", F.concat(F.lit("#"), F.col("_id"))))
-    groups = (keyed.where("_hash is not null").groupBy("_key")
-              .agg(F.min("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
-    return keyed.join(groups, "_key", "left").select(
+    keyed = scratch.stored(hashed, "text-hashes").withColumn("_key", F.coalesce("_hash", F.concat(F.lit("#"), F.col("_id"))))
+    # Written first, so that the join reads them as they are and can split the copies of one text among tasks.
+    groups = scratch.stored(keyed.where("_hash is not null").groupBy("_key").agg(
+        F.min("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"), "text-groups")
+    result = keyed.join(groups, "_key", "left").select(
         F.col("_id").alias(id_col),
         F.when(F.col("group_size").isNull(), F.col("_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         *([F.col("_digest").alias(digest_col)] if digest_col else []))
+    result = stored(result, "duplicate-groups")
+    scratch.clear()
+    return result
