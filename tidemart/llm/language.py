@@ -126,7 +126,10 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     frequency, texts = _document_frequency(train)
     idf = np.log((1 + texts) / (1 + frequency)).astype(np.float32) + np.float32(0.1)
     order = W.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")
-    chosen = train.select("_id", "_lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= sample_rows)
+    # Only rows with a small hash are ranked: four times the sample, in expectation.
+    share = train.groupBy("_lang").agg((F.lit(4.0 * sample_rows) / F.count(F.lit(1))).alias("_share"))
+    small = train.join(F.broadcast(share), "_lang").where(F.expr("cast(xxhash64(_id) as double) / 18446744073709551616D + 0.5D <= _share"))
+    chosen = small.select("_id", "_lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= sample_rows)
     # At most sample_rows ids for each language.
     sample = train.join(F.broadcast(chosen.select("_id").distinct()), "_id", "left_semi")
 

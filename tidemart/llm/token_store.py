@@ -27,11 +27,10 @@ from pyspark.sql import functions as F
 
 from tidemart.llm.corpus import python_ready, text_of
 from tidemart.llm.elias_fano import Boundaries, encode
+from tidemart.llm.grams import parts
 
 #: A block is closed once it has so many ids; a longer document fills a block of its own.
 BLOCK_TOKENS = 1 << 18
-#: Texts that are encoded at once.
-ENCODED_TEXTS = 100
 
 _BLOCK = "shard int, block int, doc_ids array<long>, boundaries binary, width int, ids binary, n_tokens long"
 _ARROW = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("boundaries", pa.binary()),
@@ -77,10 +76,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, i
         tokenizer, number = load_tokenizer(tokenizer_json), 0
         shard, ids, coded, size = 0, [], [], 0
         for batch in batches:
-            for first in range(0, len(batch), ENCODED_TEXTS):
-                rows = batch.slice(first, ENCODED_TEXTS).to_pydict()
+            rows = batch.to_pydict()
+            for part in parts(rows["_text"]):
                 shard = rows["_shard"][0]
-                for doc, found in zip(rows["_id"], tokenizer.encode_batch_fast(rows["_text"], add_special_tokens=False), strict=True):
+                for doc, found in zip(rows["_id"][part], tokenizer.encode_batch_fast(rows["_text"][part], add_special_tokens=False), strict=True):
                     ids.append(doc)
                     coded.append(np.asarray([*found.ids, end_id], dtype="<u4"))
                     size += len(coded[-1])
