@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemart.llm import decontaminate, language, mixing, near_dedup, token_store
@@ -23,7 +22,8 @@ from tidemart.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised; texts that are null, without letters or unlike any language go."""
     model = language.fit(docs)
-    return language.identify(docs, model, result="_language").where("not _language.rejected").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return language.identify(rows, model).where("not language.rejected").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,13 +31,14 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     classes = near_dedup.near_duplicates(docs).where("doc_id is not null and doc_id != class_id").select("doc_id")
     kept = docs.join(small_side(stored(classes, "near-copies")), "doc_id", "left_anti")
     # Of rows that share an id, one stays as well.
-    once = F.row_number().over(W.partitionBy("doc_id").orderBy("_part"))
-    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("doc_id"), "repeated-ids")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    repeated = stored(repeated, "repeated-ids")
     if repeated.isEmpty():
         return kept.select(*docs.columns)
     single = kept.join(repeated, "doc_id", "left_anti")
-    first = kept.join(repeated, "doc_id", "left_semi").withColumn("_part", F.xxhash64("text")).withColumn("_once", once).where("_once = 1")
-    return single.select(*docs.columns).unionByName(first.select(*docs.columns))
+    first = (kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+             .agg(F.min_by(F.struct(*docs.columns), F.xxhash64("text")).alias("row")).select("row.*"))
+    return single.select(*docs.columns).unionByName(first)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
