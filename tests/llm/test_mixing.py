@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -15,12 +16,15 @@ from tidemart.llm import mixing
 
 def largest_deviation(weights, blocks):
     """How many blocks any source is ever away from its weight, until the first one ends."""
-    shares = np.array(weights) / sum(weights)
-    done, worst = np.zeros(len(weights)), 0.0
+    whole = sum(map(Fraction, weights))
+    shares = [Fraction(w) / whole for w in weights]
+    done, worst = np.zeros(len(weights), int), 0
     for source, number, slot in mixing.fair_schedule(dict(enumerate(weights)), dict(enumerate(blocks))):
         assert number == done[source]
         done[source] += 1
-        worst = max(worst, np.abs(done - shares * (slot + 1)).max())
+        near = np.array([float(w) for w in shares]) * (slot + 1) - done
+        furthest = int(np.abs(near).argmax())
+        worst = max(worst, abs(shares[furthest] * (slot + 1) - int(done[furthest])))
         if done[source] == blocks[source]:
             break
     return worst
