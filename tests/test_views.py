@@ -267,17 +267,6 @@ def test_viewed_job_languages(spark):
     assert got == [(1, 7, 45300, "en", "de"), (2, 7, 45300, "pl", "pl")]
 
 
-def test_run_sql_steps_over_chosen_countries(spark):
-    from tidemart.plans import sql_steps
-
-    clicks = spark.createDataFrame([(1, 45300, 2.0), (1, 45301, 3.0), (2, 45300, 5.0)],
-                                   "country_id int, date_diff int, price double")
-    out = sql_steps.run_sql(spark, [("day_clicks", "SELECT * FROM clicks WHERE date_diff = :day"),
-                                    ("totals", "SELECT country_id, sum(price) AS revenue FROM day_clicks GROUP BY country_id")],
-                            {"clicks": clicks}, params={"day": 45300}, countries=[1])
-    assert [tuple(r) for r in out.collect()] == [(1, 2.0)]
-
-
 def test_sender_delivery_top_hosts(spark):
     log = spark.createDataFrame(
         [("mx1.example", t(2, 1), "sent")] * 3 + [("mx1.example", t(2, 2), "bounced"), ("mx2.example", t(2, 3), "sent"),

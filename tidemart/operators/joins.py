@@ -58,25 +58,20 @@ def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(one_row.limit(1)))
 
 
-def join_any_key(left: DataFrame, right: DataFrame, alternatives: Sequence[tuple[Sequence[str], Sequence[str]]],
-                 left_id: Sequence[str], right_id: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``a = x OR b = y`` without a nested loop.
+def join_any_key(rows: DataFrame, owners: Sequence[DataFrame], keep: Sequence[str]) -> DataFrame:
+    """Rows with every owner that any of their keys leads to, each owner once per row.
 
-    One equi-join per alternative yields (left id, right id) pairs; their
-    distinct union is joined back to both sides.
+    Each frame of ``owners`` has one key column, also found in ``rows``, and
+    the same further columns that name the owner. One equi-join per key takes
+    the place of ``ON a = x OR b = y``, which would compare all pairs.
+    ``keep`` must tell rows apart; rows that no key leads anywhere are left out.
     """
-    pairs = None
-    for lcols, rcols in alternatives:
-        lsel = left.select(*[F.col(c).alias(f"_l_{c}") for c in left_id], *[F.col(c).alias(f"_k{i}") for i, c in enumerate(lcols)])
-        rsel = right.select(*[F.col(c).alias(f"_r_{c}") for c in right_id], *[F.col(c).alias(f"_k{i}") for i, c in enumerate(rcols)])
-        p = lsel.join(rsel, [f"_k{i}" for i in range(len(lcols))]).select(
-            *[f"_l_{c}" for c in left_id], *[f"_r_{c}" for c in right_id])
-        pairs = p if pairs is None else pairs.unionByName(p)
-    pairs = pairs.distinct()
-    lkeyed = left.join(pairs, [F.col(c) == F.col(f"_l_{c}") for c in left_id], how)
-    rren = right.select(*[F.col(c).alias(f"_r_{c}" if c in right_id else c) for c in right.columns])
-    out = lkeyed.join(rren, [f"_r_{c}" for c in right_id], "left")
-    return out.drop(*[f"_l_{c}" for c in left_id], *[f"_r_{c}" for c in right_id])
+    found = None
+    for owner in owners:
+        (key,) = [c for c in owner.columns if c in rows.columns]
+        led = rows.join(owner, key).select(*keep, *[c for c in owner.columns if c != key])
+        found = led if found is None else found.unionByName(led)
+    return found.distinct()
 
 
 def attach_parent(df: DataFrame, areas: DataFrame, region_col: str = "id_region", country_col: str = "country_id",

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.operators.joins import join_any_key
+
 # Activity types counted per case, as (type value, output column).
 CASE_ACTIVITY_TYPES = [("email", "emails"), ("call", "calls"), ("task", "tasks"), ("visit", "visits")]
 
@@ -41,3 +43,24 @@ def case_activity_summary(cases: DataFrame, activities: DataFrame) -> DataFrame:
                                         for t, name in CASE_ACTIVITY_TYPES])
     out = cases.withColumnRenamed("id", "id_case").join(counts, ["id_case"], "left")
     return out.fillna(0, subset=[name for _, name in CASE_ACTIVITY_TYPES])
+
+
+def account_activity(accounts: DataFrame, opportunities: DataFrame, cases: DataFrame, activities: DataFrame) -> DataFrame:
+    """Each account with its opportunities and cases and the activities that belong to either.
+
+    An activity that reaches an account both ways counts once for it; one
+    that reaches two accounts counts for each.
+    """
+    owners = [(opportunities, "opportunity_id"), (cases, "case_id")]
+    done = F.col("status") == "Finished"
+    belonging = join_any_key(activities.select("activity_id", "opportunity_id", "case_id", done.alias("done"), "started_at"),
+                             [parent.select(key, "account_id") for parent, key in owners], ["activity_id", "done", "started_at"])
+    contacts = belonging.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("activities"), F.count_if("done").alias("finished"),
+        F.max(F.when(F.col("done"), F.col("started_at"))).alias("last_finished_at"))
+    counts = [parent.groupBy("account_id").agg(F.count(F.lit(1)).alias(name))
+              for (parent, _), name in zip(owners, ("opportunities", "cases"), strict=True)]
+    out = accounts.select("account_id", "name", "owner_name", "country_code")
+    for part in (*counts, contacts):
+        out = out.join(part, "account_id", "left")
+    return out.fillna(0, ["opportunities", "cases", "activities", "finished"])

@@ -48,6 +48,13 @@ def crm_opportunity_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return crm.opportunity_view(accounts, opportunities, activities)
 
 
+def crm_account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each CRM customer with the contacts that reach it through an opportunity or a support case."""
+    accounts, opportunities, cases, activities = (records(spark, base_dir, "sales_feed", f"crm_{kind}").drop("record_id")
+                                                  for kind in ("account", "opportunity", "case", "activity"))
+    return crm.account_activity(accounts, opportunities, cases, activities)
+
+
 def affiliate_conversion_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two target actions side by side per partner, day and sub-source."""
     actions = records(spark, base_dir, "market_feed", "affiliate_action").withColumnRenamed("report_date", "date")
@@ -83,6 +90,13 @@ def outreach_status_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return outreach.status_funnel(_status_log(spark, base_dir), domains, links)
 
 
+def outreach_link_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Placed links of the current and the last closed pay period, with their agent's latest spell on the domain."""
+    links = records(spark, base_dir, "sales_feed", "outreach_link").drop("record_id")
+    domains = records(spark, base_dir, "sales_feed", "outreach_domain").select("domain_id", "domain", F.col("status_id").alias("domain_status"))
+    return outreach.link_report(links, domains, _status_log(spark, base_dir))
+
+
 def mail_reputation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reputation, problem IPs and delivery errors per sending domain and day."""
     stats = records(spark, base_dir, "mail_feed", "mailbox_stat").select(
@@ -149,6 +163,13 @@ def etl_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
     return lineage.transformation_lineage(files)
 
 
+def table_refresh_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which scheduled ETL job fills which warehouse table, when, and from which databases."""
+    definitions = records(spark, base_dir, "payload_feed", "etl_definition")
+    schedule = records(spark, base_dir, "payload_feed", "etl_schedule").select("job_name", "job_directory", "cron").distinct()
+    return lineage.refresh_schedule(definitions.where("kind = 'job'"), definitions.where("kind = 'transformation'"), schedule)
+
+
 def sql_references(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tables written and procedures called by every SQL script."""
     return lineage.sql_references(records(spark, base_dir, "payload_feed", "sql_script").select("script_id", "sql_text"), "sql_text")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.operators.joins import attach_scalar
 from tidemart.operators.windows import number_episodes_by_bucket
 
 # Status codes of the outreach workflow: domain lost, rejected without and with
@@ -65,6 +66,27 @@ def ownership_summary(log: DataFrame) -> DataFrame:
                     "num_account_work_w_domain"))
 
 
+def link_report(links: DataFrame, domains: DataFrame, log: DataFrame) -> DataFrame:
+    """Links of open pay periods and of the last closed one, with what became of their domain.
+
+    A link carries the latest spell of its own agent on its domain: the
+    status before and after, the days it took (at least 1) and whether the
+    domain was ever lost or rejected. These are NULL if the agent never had
+    the domain. ``agents`` counts all who did.
+    """
+    last_closed = links.where("period_closed").agg(F.max("period_id").alias("_last"))
+    recent = attach_scalar(links, last_closed).where(~F.col("period_closed") | (F.col("period_id") == F.col("_last")))
+    spells = ownership_summary(log).select(
+        F.col("id_domain").alias("domain_id"), F.col("id_account").alias("account_id"), F.col("first_status_in_work").alias("first_status"),
+        F.col("last_status_in_work").alias("last_status"), F.col("days_processing").alias("days_held"),
+        (F.col("domain_lost_status") == 1).alias("lost"), (F.col("domain_rejected_status") == 1).alias("rejected"))
+    agents = log.groupBy(F.col("id_domain").alias("domain_id")).agg(F.count_distinct("id_account").alias("agents"))
+    return (recent.join(domains, "domain_id", "left").join(spells, ["domain_id", "account_id"], "left").join(agents, "domain_id", "left")
+            .fillna(0, ["agents"])
+            .select("link_id", "period_id", "period_closed", "domain_id", "domain", "domain_status", "account_id", "donor_url", "created_at",
+                    "deleted_at", "first_status", "last_status", "days_held", "lost", "rejected", "agents"))
+
+
 def closed_won_links(domains: DataFrame, links: DataFrame) -> DataFrame:
     """For each domain now closed won: its live link placed by the current owner on the domain's last day."""
     won = domains.where(F.col("id_status") == CLOSED_WON_STATUS).select(

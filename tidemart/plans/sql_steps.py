@@ -1,37 +1,60 @@
-"""Run a job written as parameterised Spark SQL steps over chosen countries.
+"""Jobs kept as SQL scripts, run over the separately stored tables of chosen countries.
 
-Some jobs are maintained as SQL text: a few intermediate steps and a
-final query, with named parameters (``:day``) for the run. The input
-tables are registered as temporary views restricted to the requested
-countries, each step becomes a view for the next, and the final query is
-returned as a DataFrame, so Catalyst plans the whole chain at once.
+A script has several statements; later ones use the temporary views of
+earlier ones, and the rows of the last one are the result. Each run has a
+session of its own, which takes its views and variables with it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tidemart.session import prepare
+from tidemart.sources.tables import read_countries
 
-def run_sql(spark: SparkSession, steps: Sequence[tuple[str, str]], tables: dict[str, DataFrame],
-            params: dict | None = None, countries: Sequence[int] | None = None,
-            country_col: str = "country_id") -> DataFrame:
-    """Register ``tables`` (filtered to ``countries`` where they have the column), run the steps in order.
+#: Searches per country and day, how many led to a click, and distinct keywords. NULL days mean no limit.
+SEARCHES_WITH_CLICKS = """
+CREATE TEMPORARY VIEW searched AS
+SELECT country_id, date_diff, id, q_kw FROM session_search
+WHERE date_diff >= coalesce(first_day, date_diff) AND date_diff <= coalesce(last_day, date_diff);
 
-    ``steps`` are (view name, SQL) pairs; every step but the last is
-    registered under its name, the last step's result is returned. Views
-    are temporary to this session.
+CREATE TEMPORARY VIEW clicked AS
+SELECT DISTINCT country_id, id_search AS id FROM session_click WHERE id_search IS NOT NULL;
+
+SELECT s.country_id, s.date_diff, count(*) AS searches, count(c.id) AS clicked, count(DISTINCT s.q_kw) AS keywords
+FROM searched s LEFT JOIN clicked c ON c.country_id = s.country_id AND c.id = s.id
+GROUP BY s.country_id, s.date_diff
+"""
+
+
+SEARCH_TABLES = {"session_search": "country_id smallint, date_diff int, id long, q_kw string",
+                 "session_click": "country_id smallint, id_search long"}
+
+
+def run_script(spark: SparkSession, script: str, folder: str, tables: Mapping[str, str], parameters: dict[str, Any] | None = None,
+               countries: Sequence[int] | None = None) -> DataFrame:
+    """Run a script over tables of ``folder``, of which it sees only the chosen countries' rows.
+
+    ``tables`` maps their names to the columns to read.
+
+    ``parameters`` become session variables, so views can use them as well;
+    where a column has the same name, the column is meant. The result belongs
+    to the run's own session; write it, or collect it, to use it elsewhere.
     """
-    if not steps:
-        raise ValueError("no SQL steps given")
-    for name, df in tables.items():
-        if countries is not None and country_col in df.columns:
-            df = df.where(F.col(country_col).isin(list(countries)))
-        df.createOrReplaceTempView(name)
-    result = None
-    for name, sql in steps:
-        result = spark.sql(sql, args=params or {})
-        result.createOrReplaceTempView(name)
-    return result
+    session = prepare(spark.newSession())
+    for name, schema in tables.items():
+        read_countries(session, f"{folder.rstrip('/')}/{name}", schema, countries).createTempView(name)
+    for name, value in (parameters or {}).items():
+        kind = session.createDataFrame([(value,)], ["value"]).dtypes[0][1] if value is not None else "int"
+        session.sql(f"DECLARE VARIABLE `{name}` {kind} DEFAULT :value", {"value": value})
+    return session.sql(f"BEGIN\n{script.strip().rstrip(';')};\nEND")
+
+
+def searches_with_clicks(spark: SparkSession, folder: str, first_day: int | None = None, last_day: int | None = None,
+                         countries: Sequence[int] | None = None) -> DataFrame:
+    """Daily searches of each country, how many of them led to a click, and their distinct keywords."""
+    return run_script(spark, SEARCHES_WITH_CLICKS, folder, SEARCH_TABLES,
+                      {"first_day": first_day, "last_day": last_day}, countries)

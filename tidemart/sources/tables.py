@@ -1,4 +1,4 @@
-"""Readers: Parquet tables by name, country shards, JDBC, spreadsheets.
+"""Readers: Parquet tables by name, countries stored apart, JDBC, spreadsheets.
 
 Every fact table carries ``country_id``; ids repeat across countries, so
 readers never drop it and joins always include it.
@@ -39,23 +39,20 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
-def read_shards(frames: dict, shard_col: str = "country_code", cluster: dict | None = None) -> DataFrame:
-    """Union the same extract taken from several country shards.
+def read_countries(spark: SparkSession, path: str, schema: str, countries: Iterable[int] | None = None) -> DataFrame:
+    """One table from the folders ``country_id=<id>`` that each country is stored in.
 
-    ``frames`` maps a shard code to its DataFrame; the code is lower-cased
-    and stripped of ``_`` and added as a column, with an optional cluster
-    tag. Shards with missing columns are padded with typed NULLs.
+    ``schema`` names the columns to read, ``country_id`` included; those that
+    a country lacks are NULL there. With ``countries``, only their folders are
+    opened; a country without a folder has no rows.
     """
-    out = None
-    for code, df in frames.items():
-        tag = str(code).lower().replace("_", "")
-        tagged = df.withColumn(shard_col, F.lit(tag))
-        if cluster is not None:
-            tagged = tagged.withColumn("cluster", F.lit(cluster.get(code)))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    if out is None:
-        raise ValueError("no shards given")
-    return out
+    chosen = "*" if countries is None else f"{{{','.join(map(str, sorted(set(countries)))) or '-'}}}"
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/country_id={chosen}")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_sql(spark: SparkSession, url: str, table_or_query: str, properties: dict | None = None,
