@@ -186,6 +186,24 @@ def onboarding_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
         "register_device", "moderation_status", F.to_date("created_at").alias("registered_on"))
 
 
+def registration_email_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the job seekers who signed up on a day got by email, each counted once per step."""
+    account = ["country_id", "id_account"]
+    accounts = table(spark, base_dir, "account").select("country_id", F.col("id").alias("id_account"), "date_add", "verify_date")
+    actions = records(spark, base_dir, "mail_feed", "letter_action").groupBy("letter_id").agg(
+        F.max(F.col("kind").isin("open", "visit")).alias("opened"), F.max(F.col("kind") == "visit").alias("visited"),
+        F.max(F.col("kind") == "apply").alias("applied"))
+    letters = records(spark, base_dir, "mail_feed", "letter_send").where("status = 'sent'").select(*account, "letter_id", "sent_at")
+    steps = ["opened", "visited", "applied"]
+    reached = (letters.join(accounts, account).where("sent_at >= date_add").join(actions, "letter_id", "left")
+               .groupBy(*account).agg(F.lit(True).alias("mailed"), *[F.max(s).alias(s) for s in steps]))
+    left = records(spark, base_dir, "mail_feed", "account_info").where("unsub_date is not null").select(*account, F.lit(True).alias("unsubscribed")).distinct()
+    return (accounts.join(reached, account, "left").join(left, account, "left")
+            .groupBy("country_id", F.to_date("date_add").alias("signup_date"))
+            .agg(F.count(F.lit(1)).alias("registered"), F.count("verify_date").alias("verified"),
+                 *[F.count_if(s).alias(s) for s in ("mailed", *steps, "unsubscribed")]))
+
+
 def net_clicks_by_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Paid clicks per country and price in US dollars, without test and duplicate clicks."""
     visible = records(spark, base_dir, "market_feed", "project_info").where("not hide_in_search").select("id_project").distinct()
