@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from tidemart.functions import dates, numbers, stats, text
 
@@ -90,3 +91,11 @@ def test_tails(spark):
     assert abs(r.p - 0.05) < 1e-9
     # Two-sided tail of t = 2 with 10 degrees of freedom.
     assert abs(r.q - 0.07338803477074) < 1e-9
+
+
+def test_times_in_any_form(spark):
+    from tidemart.functions.dates import parse_time
+
+    texts = ["2024-03-01T10:00:00+02:00", "2024-03-01 08:00:00", "1709280000", "1709280000000", "01.03.2024", "20240301", "soon", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(F.date_format(parse_time("t"), "yyyy-MM-dd HH").alias("t")).collect()
+    assert [r.t for r in got] == ["2024-03-01 08"] * 4 + ["2024-03-01 00"] * 2 + [None] * 2

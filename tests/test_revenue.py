@@ -1,11 +1,12 @@
-"""Later runs of the conversions load."""
+"""Later runs of loads that recompute the newest days."""
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 
 from comparison import as_sorted_rows
-from tidemart.plans import revenue
+from tidemart.plans import loads, revenue
 
 
 def test_later_run_replaces_the_newest_days_only(spark, small_dir, tmp_path):
@@ -23,3 +24,18 @@ def test_later_run_replaces_the_newest_days_only(spark, small_dir, tmp_path):
     closed = last - revenue.RECOMPUTED_DAYS
     assert as_sorted_rows(r for r in second if r.date_diff > closed) == as_sorted_rows(r for r in whole if r.date_diff > closed)
     assert as_sorted_rows(r for r in second if r.date_diff <= closed) == as_sorted_rows(r for r in first if r.date_diff <= closed)
+
+
+def test_nightly_restatement_leaves_older_days(spark, tmp_path):
+    def away(i, day, loaded):
+        return i, 1, 45290 + day, dt.datetime(2024, 1, 1) + dt.timedelta(days=loaded), 2.0
+
+    aways = spark.createDataFrame([away(1, 0, 0), away(2, 0, 9), away(3, 5, 5), away(4, 5, 9), away(5, 5, 11)],
+                                  "id long, country_id int, date_diff int, loaded_at timestamp_ntz, click_price double")
+    target = str(tmp_path / "totals")
+    for run in (1, 6, 10):
+        loads.restate_into(aways, dt.date(2024, 1, 1) + dt.timedelta(days=run), target)
+    # The row of the first day that came after nine days is too late, that of the last one has not come yet.
+    assert sorted((r.date_diff, r.aways) for r in spark.read.parquet(target).collect()) == [(45290, 1), (45295, 2)]
+    done = loads.restated_totals(aways, until=dt.date(2024, 1, 11))
+    assert sorted((r.date_diff, r.aways) for r in done.collect()) == [(45290, 1), (45295, 2)]

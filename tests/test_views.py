@@ -308,6 +308,8 @@ def test_dashboard_lineage_tables(spark):
                "database": {"name": "dwh", "hostName": "DWH.example"}, "columns": [ref]},
               {"id": "pt2", "name": "Custom SQL Query", "isCustomSql": True, "connectionType": "postgres",
                "query": 'select * from mart.aways a join "dim"."country" c on a.c = c.id', "columns": [ref]},
+              {"id": "pt4", "isCustomSql": True, "query": "with x as (select 1 from db.public.users), y (a) as (select 2 from X) "
+               "select 'from no.where' from x join y -- from old.t", "connectionType": "postgres", "columns": []},
               {"id": "pt3", "name": "sheet", "connectionType": "google-sheets", "columns": []}]
     out = lineage.dashboard_lineage(spark.createDataFrame([(json.dumps(d),) for d in ds], "json string"),
                                     spark.createDataFrame([(json.dumps(x),) for x in tables], "json string"),
@@ -317,6 +319,6 @@ def test_dashboard_lineage_tables(spark):
     assert sorted((r.id, r.is_published) for r in out["data_sources"].collect()) == [("ds1", 1), ("ds2", 0)]
     assert sorted(tuple(r) for r in out["ds_pt"].collect()) == [("pt1", "ds1"), ("pt2", "ds1")]
     assert sorted((r.id, r.is_custom_sql, r.is_in_dwh) for r in out["physical_tables"].collect()) == [
-        ("pt1", 0, 1), ("pt2", 1, 0), ("pt3", 0, 0)]
+        ("pt1", 0, 1), ("pt2", 1, 0), ("pt3", 0, 0), ("pt4", 1, 0)]
     assert sorted(tuple(r) for r in out["database_tables"].collect()) == [
-        ("pt1", "clicks", "mart"), ("pt2", "aways", "mart"), ("pt2", "country", "dim")]
+        ("pt1", "clicks", "mart"), ("pt2", "aways", "mart"), ("pt2", "country", "dim"), ("pt4", "users", "public")]

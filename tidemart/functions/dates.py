@@ -64,12 +64,13 @@ def period_bounds(as_of: dt.date, grain: str) -> tuple[dt.date, dt.date]:
     raise ValueError(f"unknown grain {grain}")
 
 
-def parse_time(c, formats=("yyyy-MM-dd'T'HH:mm:ss.SSSX", "yyyy-MM-dd'T'HH:mm:ssX", "yyyy-MM-dd HH:mm:ss",
+def parse_time(c, formats=("yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd HH:mm:ss",
                            "yyyy-MM-dd", "yyyyMMdd", "dd.MM.yyyy", "dd/MM/yyyy")) -> Column:
-    """First format that parses wins; all-digit values of 10+ digits are epoch seconds."""
+    """First format that parses wins; values of 10 to 12 digits are epoch seconds, longer ones milliseconds."""
     s = F.trim(_col(c).cast("string"))
     parsed = [F.try_to_timestamp(s, F.lit(f)) for f in formats]
-    epoch = F.when(s.rlike(r"^\d{10,}$"), F.timestamp_seconds(s.try_cast("bigint")))
+    number = s.try_cast("bigint")
+    epoch = F.when(s.rlike(r"^\d{10,12}$"), F.timestamp_seconds(number)).when(s.rlike(r"^\d{13,}$"), F.timestamp_millis(number))
     return F.coalesce(epoch, *parsed)
 
 

@@ -254,15 +254,17 @@ def experiment_export_batches(spark: SparkSession, base_dir: str, batch_size: in
     return out
 
 
-def final_restated_totals(aways: DataFrame, lookback_days: int = 7) -> DataFrame:
-    """Day totals as left by nightly restatement of the last ``lookback_days`` event days.
+def restated_totals(aways: DataFrame, lookback_days: int = 7, until: dt.date | None = None) -> DataFrame:
+    """Day totals as left by nightly restatement of the last ``lookback_days`` event days, up to the run of ``until``.
 
     The last run that recomputes event day D runs at midnight D + lookback
-    and sees rows loaded before it, so the final value of D counts
-    exactly those rows; one pass gives the state after all runs.
+    and sees rows loaded before it, so the value of D counts exactly those
+    rows; one pass gives the state after any number of runs.
     """
-    d = distinct_aways(aways.where(
-        F.col("loaded_at") < F.date_add(from_day_number("date_diff"), lookback_days).cast("timestamp_ntz")))
+    last_run = F.date_add(from_day_number("date_diff"), lookback_days)
+    if until is not None:
+        last_run = F.least(last_run, F.lit(until))
+    d = distinct_aways(aways.where((F.col("loaded_at") < last_run.cast("timestamp_ntz")) & (from_day_number("date_diff") < last_run)))
     return d.groupBy("country_id", "date_diff").agg(F.count(F.lit(1)).alias("aways"),
                                                    F.sum("click_price").cast("decimal(29,4)").alias("revenue_local"))
 
@@ -284,11 +286,20 @@ def restate_into(aways: DataFrame, run_at: dt.date, target: str, lookback_days:
                   slice_filter=F.col("date_diff").between(end - lookback_days, end - 1))
 
 
-def late_row_restatement(spark: SparkSession, base_dir: str, lookback_days: int = 7, target: str | None = None) -> DataFrame:
-    """Replace the restated day slices of the target and return its totals."""
-    totals = final_restated_totals(table(spark, base_dir, "session_away"), lookback_days)
+def late_row_restatement(spark: SparkSession, base_dir: str, lookback_days: int = 7, target: str | None = None, nights: int = 3) -> DataFrame:
+    """Nightly restatement until no run changes anything any more; returns the totals of the target.
+
+    All but the last ``nights`` runs are made up for in one pass over the
+    rows; those then run as they would each night and replace their days.
+    """
+    aways = table(spark, base_dir, "session_away")
+    newest = aways.agg(F.max(from_day_number("date_diff"))).first()[0]
     target = target or workspace(spark, "restated_totals")
+    before = None if newest is None else newest + dt.timedelta(days=lookback_days + 1 - nights)
+    totals = restated_totals(aways, lookback_days, before)
     replace_slice(totals, target, ["date_diff"], ["country_id", "date_diff"])
+    for night in range(1, nights + 1 if before else 1):
+        restate_into(aways, before + dt.timedelta(days=night), target, lookback_days)
     return read_if_exists(spark, target, totals.schema).select(*totals.columns)
 
 
