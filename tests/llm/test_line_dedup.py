@@ -35,7 +35,9 @@ def applied(docs) -> dict:
     return {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in out.collect()}
 
 
-def test_small_and_odd_texts(documents):
+@pytest.mark.parametrize("broadcast_words", [0, line_dedup.BROADCAST_WORDS])
+def test_small_and_odd_texts(documents, monkeypatch, broadcast_words):
+    monkeypatch.setattr(line_dedup, "BROADCAST_WORDS", broadcast_words)
     shared, other = "a line that several documents share", "Une ligne PARTAGÉE par plusieurs textes"
     texts = [None, "", "\n\n", f"{shared}\nown", f"own\n {shared.upper()}\t\nmore\n{shared}", f"{shared}\r", shared,
              f"{other}\n{other}", other, f"x\n{other}", other.lower(), "short\nshort", "short", "short",

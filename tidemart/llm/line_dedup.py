@@ -22,6 +22,9 @@ MIN_DOCS = 3
 FREQUENT_PART = 0.2
 FREQUENT_SAMPLE = 0.02
 
+#: Bitmaps of at most so many 64-bit words in all are sent to every task (32 MB).
+BROADCAST_WORDS = 1 << 22
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -96,6 +99,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", t
     gaps_filled = F.expr("""flatten(zip_with(bitmap, concat(array(-1), slice(bitmap.word, 1, size(bitmap) - 1)),
         (b, before) -> concat(array_repeat(-1L, b.word - before - 1), array(b.keep))))""")
     dense = bitmaps.select(F.col(id_col).alias("_id"), F.col("n_dropped").alias("_dropped"), gaps_filled.alias("_keep"))
+    # Bitmaps of a known small size go to the texts; otherwise both are shuffled.
+    words = dense.agg(F.sum(F.size("_keep") + 4)).first()[0] or 0
+    dense = F.broadcast(dense) if words <= BROADCAST_WORDS else dense.hint("merge")
     written = F.coalesce(F.col("_row")[text_col].cast("string"), F.lit(""))
     kept = F.filter(F.split(written, "\n"), lambda _, i: F.coalesce(
         F.call_function("shiftright", F.get("_keep", F.floor(i / 64).cast("int")), i % 64).bitwiseAND(F.lit(1)),
