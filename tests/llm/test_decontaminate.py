@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tidemart.llm import decontaminate
+from tidemart.llm.grams import shingles, word_hashes
 from tidemart.llm.queries import benchmark_leaks
 
 
@@ -63,6 +64,28 @@ def test_copy_with_every_fifth_word_replaced(documents, benchmark, copies):
     assert {r.doc_id: r.score for r in found.collect()} == {0: pytest.approx(0.7)} | dict.fromkeys(range(1, copies + 1), 1)
 
 
+def test_shared_phrases_start_no_comparisons():
+    shared = "which of the following is true".split()
+    items = decontaminate.Items([(str(i), " ".join(shared + [f"i{i}w{j}" for j in range(20)])) for i in range(1000)])
+    words, offsets = word_hashes([" ".join(["so", *shared, "or", "not"]), " ".join(shared + [f"i7w{j}" for j in range(20)])])
+    assert len(decontaminate._candidates(items, words, offsets)) == 2000
+    grams, counts = np.unique(shingles(words, offsets, decontaminate.SEED_WORDS)[0], return_counts=True)
+    items.keep_rare(grams, counts)
+    assert decontaminate._candidates(items, words, offsets)[["text", "item"]].to_numpy().tolist() == [[1, 7]]
+
+
+def test_seeds_survive_any_edits_that_leave_a_third_of_the_trigrams():
+    rng = np.random.default_rng(5)
+    for length in (3, 5, 12, 25, 40, 300):
+        items = decontaminate.Items([("item", " ".join(f"w{j}" for j in range(length)))])
+        grams, size = items.grams.copy(), len(items.grams)
+        # The worst case: only what an edit left in the copy occurs in the texts.
+        kept = np.sort(rng.choice(grams, min(size, 23) // 3 + 1, replace=False))
+        items.keep_rare(kept, np.full(len(kept), 5))
+        assert len(items.grams) < size or size < 3
+        assert np.isin(kept, items.grams).any()
+
+
 def test_long_passage_of_a_longer_item(documents, benchmark):
     item = [f"w{i}" for i in range(500)]
     texts = [" ".join(["before"] * 50 + item[a:b] + ["after"] * 50) for a, b in ((150, 350), (470, 500), (0, 20))]

@@ -1,12 +1,17 @@
 """Passages of benchmark items in training texts, also when they were edited.
 
-The word trigrams of the test items are the seeds; an edited copy may have
-kept only a few of them, so none is left out. Where a text has one, the passage
-around it is aligned with the item by the Smith-Waterman algorithm on words;
-the score is the share of the item that the best alignment covers, less what
-was changed. A passage of many words counts however small its share of a long
-item is. The test items are the query set: they go to every task in blocks
-of bounded size, and the texts are never shuffled.
+The rarer word trigrams of the test items are the seeds. How often each one
+occurs in the texts is counted first; then every item goes without its most
+frequent trigrams, but only as many as any copy worth finding can spare: one
+that kept more trigrams than that has a seed left, whichever words were edited.
+Phrases that many texts and items share thus start no comparisons.
+
+Where a text has a seed, the passage around it is aligned with the item by the
+Smith-Waterman algorithm on words; the score is the share of the item that the
+best alignment covers, less what was changed. A passage of many words counts
+however small its share of a long item is. The test items are the query set:
+they go to every task in blocks of bounded size, and the texts are never
+shuffled.
 """
 
 from __future__ import annotations
@@ -28,6 +33,9 @@ MIN_SCORE = 0.5
 MIN_WORDS = 25
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
+#: One in so many trigrams of an item, or of ``MIN_WORDS`` of its words, is no seed.
+SPARED = 3
+
 #: Characters of test items that are sent to every task at once.
 BLOCK_CHARS = 20_000_000
 _CELLS = 1 << 20
@@ -35,7 +43,7 @@ _MASK = np.uint64((1 << 20) - 1)
 
 
 class Items:
-    """Test items as word hashes, with all their trigrams sorted by hash."""
+    """Test items as word hashes, with their trigrams sorted by hash."""
 
     def __init__(self, rows: list[tuple]) -> None:
         self.ids = np.array([r[0] for r in rows], dtype=object)
@@ -48,6 +56,19 @@ class Items:
         order = np.argsort(grams[use], kind="stable")
         self.grams, self.item, self.place = grams[use][order], item[use][order], place[use][order]
 
+    def keep_rare(self, grams: np.ndarray, counts: np.ndarray) -> None:
+        """Leave out the most frequent trigrams of each item; ``counts`` belong to the ascending ``grams``, others count 0."""
+        if not len(grams):
+            return
+        at = np.minimum(np.searchsorted(grams, self.grams), len(grams) - 1)
+        often = np.where(grams[at] == self.grams, counts[at], 0)
+        of_item = np.bincount(self.item, minlength=len(self.ids))
+        spared = np.minimum(of_item, MIN_WORDS - SEED_WORDS + 1) // SPARED
+        order = np.lexsort((self.grams, often, self.item))
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(of_item) - of_item, of_item)
+        use = np.sort(order[rank < np.repeat(of_item - spared, of_item)])
+        self.grams, self.item, self.place = self.grams[use], self.item[use], self.place[use]
+
     def hits(self, grams: np.ndarray) -> np.ndarray:
         """Places in ``grams`` that hold a trigram of an item."""
         table = np.zeros(int(_MASK) + 1, dtype=bool)
@@ -124,6 +145,23 @@ def _scored(items: Items, words: np.ndarray, offsets: np.ndarray) -> pd.DataFram
     return found.assign(words=words_worth, score=words_worth / np.diff(items.offsets)[found["item"]])
 
 
+def _count(texts: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """(trigrams of the items that occur in the texts, ascending; how often they do)."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            known = batch["_text"].to_list()
+            for part in parts(known):
+                grams, _ = shingles(*word_hashes(known[part]), SEED_WORDS)
+                found, n = np.unique(grams[items.hits(grams)], return_counts=True)
+                yield pd.DataFrame({"gram": found.astype(np.int64), "n": n})
+
+    # At most one row for each trigram of this block of items.
+    found = texts.select("_text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    grams, counts = found["gram"].to_numpy().astype(np.uint64), found["n"].to_numpy()
+    order = np.argsort(grams)
+    return grams[order], counts[order]
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text", min_score: float = MIN_SCORE,
                  min_words: int = MIN_WORDS) -> DataFrame:
@@ -142,6 +180,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     out = None
     for block in range(blocks):
         items = Items([tuple(r) for r in queries.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == block).orderBy("i", "t").collect()])
+        items.keep_rare(*_count(texts, items))
 
         def search(batches: Iterator[pd.DataFrame], items: Items = items) -> Iterator[pd.DataFrame]:
             for batch in batches:
