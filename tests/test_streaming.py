@@ -70,19 +70,41 @@ def test_status_events_stream_equals_batch(spark, mid_dir):
     assert len(parts) == 3
 
 
-def test_away_daily_stream_equals_batch(spark, mid_dir):
+def test_away_daily_stream_equals_batch_with_restart(spark, mid_dir, tmp_path):
     aways = spark.read.parquet(f"{mid_dir}/session_away.parquet")
-    root = tempfile.mkdtemp()
-    src = f"{root}/feed"
-    feed(split_into_files(aways, "loaded_at", 3, src), src)
-    q = away_stream.start_away_daily(spark, src, f"{root}/state", f"{root}/totals", f"{root}/ckpt", aways.schema,
-                                     pattern="*.parquet", available_now=True, files_per_batch=1)
-    q.awaitTermination()
-    got = spark.read.parquet(f"{root}/totals").select(F.col("country_id").cast("smallint"), F.col("date_diff").cast("int"),
-                                                       "aways", "projects", "revenue_local")
-    counted = away_stream.countable(aways).dropDuplicates(["country_id", "id"])
-    want = away_stream.day_totals(counted)
-    assert as_sorted_rows(got.collect()) == as_sorted_rows(want.select(*got.columns).collect())
+    src, totals = str(tmp_path / "feed"), str(tmp_path / "totals")
+    parts = split_into_files(aways, "loaded_at", 5, src)
+    for group in [parts[:2], parts[2:]]:
+        feed(group, src)
+        q = away_stream.start_away_daily(spark, src, totals, str(tmp_path / "ckpt"), aways.schema, available_now=True, files_per_batch=1)
+        q.awaitTermination()
+    want = away_stream.countable(aways).dropDuplicates(["country_id", "id"]).groupBy("country_id", "date_diff").agg(
+        F.count("id"), F.countDistinct("id_project"), F.sum("click_price").cast("decimal(29,4)"))
+    got = away_stream.read_totals(spark, totals).select("country_id", "date_diff", "aways", "projects", "revenue_local")
+    assert as_sorted_rows(got.collect()) == as_sorted_rows(want.collect())
+    # No row that counts came too late for the state, and the state forgets closed days.
+    states = [s for p in q.recentProgress for s in p.stateOperators]
+    assert sum(s.numRowsDroppedByWatermark for s in states) == 0 < sum(s.numRowsRemoved for s in states)
+
+
+def away_rows(spark, rows):
+    """Aways made up for a test: (id, event day in January 2024, day and hour of loading)."""
+    values = ", ".join(f"(1S, {i}L, {45289 + day}, {i % 2}L, 0.5BD, timestamp_ntz'2024-01-{loaded}:00:00')" for i, day, loaded in rows)
+    return spark.sql(f"select * from values {values} as t(country_id, id, date_diff, id_project, click_price, loaded_at)")
+
+
+def test_aways_loaded_at_the_last_moment_count_once(spark, tmp_path):
+    src, totals = str(tmp_path / "feed"), str(tmp_path / "totals")
+    batches = [[(1, 1, "01 10"), (2, 1, "01 11")], [(3, 4, "03 23")], [(1, 1, "03 23"), (4, 1, "03 23")], [(5, 1, "04 00"), (6, 4, "04 01")],
+               [(7, 9, "09 01")], [(8, 9, "09 02"), (9, 1, "09 02")]]
+    for i, rows in enumerate(batches):
+        df = away_rows(spark, rows)
+        df.coalesce(1).write.mode("append").parquet(src)
+        away_stream.start_away_daily(spark, src, totals, str(tmp_path / "ckpt"), df.schema, available_now=True).awaitTermination()
+        if not i:
+            assert [r.aways for r in away_stream.read_totals(spark, totals).collect()] == [2]
+    got = {r.date_diff - 45289: (r.aways, r.projects, float(r.revenue_local)) for r in away_stream.read_totals(spark, totals).collect()}
+    assert got == {1: (3, 2, 1.5), 4: (2, 2, 1.0), 9: (2, 2, 1.0)}
 
 
 def test_status_stream_equals_the_batch_job(spark, mid_dir, tmp_path):

@@ -1,16 +1,17 @@
-"""Daily outbound-click counts from the arriving away stream.
+"""Daily outbound-click totals from the arriving away stream.
 
 Rows arrive in load order. A row counts for its event day only if it is
 loaded before the end of that day plus the allowed lateness; later rows
 are ignored, so a day's total is final once its lateness has passed and
 does not depend on how the stream was cut into batches.
 
-Each micro-batch (``foreachBatch``) adds its countable rows to a
-deduplicated state table keyed by (country_id, id), partitioned by day,
-then recomputes the totals of the days it touched and replaces those
-day slices of the totals table. Replaying a batch adds no new state
-rows and rewrites the same totals; the checkpoint lets a restart resume
-after the last committed batch.
+Spark's state store holds the totals of the open days and the keys of
+their rows, so that a row delivered twice counts once. The watermark trails
+the newest event day by ``OPEN_DAYS`` more than the lateness: no row that
+still counts is ever behind it, and what lies behind it is dropped from the
+state. Each micro-batch emits the totals that changed, which replace their
+country-day slices of the totals table; a repeated batch writes the same
+totals again.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.functions.dates import from_day_number
 from tidemart.sources.tables import read_if_exists
-from tidemart.sources.writers import insert_missing_table, replace_slice
+from tidemart.sources.writers import replace_slice
 
 LATENESS_DAYS = 2
-STATE_COLUMNS = ["country_id", "id", "date_diff", "id_project", "click_price"]
+
+#: The day under way, and one more as a country's day may begin before that of the load clock.
+OPEN_DAYS = 2
+TOTALS = "country_id smallint, date_diff int, aways bigint, projects bigint, revenue_local decimal(29,4)"
 
 
 def countable(rows: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
@@ -33,47 +37,41 @@ def countable(rows: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
     return rows.where(F.col("loaded_at") < deadline)
 
 
-def day_totals(state: DataFrame) -> DataFrame:
-    """aways, distinct projects and local revenue per (country_id, date_diff) from deduplicated rows."""
-    per_project = state.groupBy("country_id", "date_diff", "id_project").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("click_price").alias("_rev"))
-    return per_project.groupBy("country_id", "date_diff").agg(
-        F.sum("_n").cast("long").alias("aways"), F.count(F.lit(1)).alias("projects"),
-        F.sum("_rev").cast("decimal(29,4)").alias("revenue_local"))
-
-
-def apply_batch(batch: DataFrame, state: str, totals: str, lateness_days: int = LATENESS_DAYS) -> None:
-    spark = batch.sparkSession
-    rows = countable(batch, lateness_days).select(*STATE_COLUMNS).dropDuplicates(["country_id", "id"])
-    if rows.isEmpty():
-        return
-    rows = rows.checkpoint(eager=True)
-    insert_missing_table(rows, state, ["country_id", "id"], partition="date_diff")
-    days = rows.select("country_id", "date_diff").distinct()
-    # The list of days prunes the partitions that are read.
-    in_batch = F.col("date_diff").isin([r[0] for r in days.select("date_diff").distinct().collect()])
-    stored = spark.read.schema(rows.schema).parquet(state).where(in_batch).join(days, ["country_id", "date_diff"], "left_semi")
-    replace_slice(day_totals(stored), totals, ["date_diff"], ["country_id", "date_diff"])
-
-
-def start_away_daily(spark: SparkSession, source_dir: str, state: str, totals: str, checkpoint: str, schema,
-                     pattern: str = "*.parquet", available_now: bool = False, every: str = "1 minute",
-                     files_per_batch: int | None = None) -> StreamingQuery:
+def running_totals(aways: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """aways, distinct projects and local revenue per (country_id, date_diff) of a stream of aways.
+
+    The set of projects that a day's state holds is bounded by the number
+    of advertiser projects in a country.
+    """
+    rows = (countable(aways, lateness_days).withColumn("day", from_day_number("date_diff").cast("timestamp"))
+            .withWatermark("day", f"{lateness_days + OPEN_DAYS} days")
+            .dropDuplicatesWithinWatermark(["country_id", "id"]))
+    return rows.groupBy("day", F.col("country_id").cast("smallint").alias("country_id"), F.col("date_diff").cast("int").alias("date_diff")).agg(
+        F.count(F.lit(1)).alias("aways"), F.size(F.collect_set("id_project")).cast("long").alias("projects"),
+        F.sum("click_price").cast("decimal(29,4)").alias("revenue_local")).drop("day")
+
+
+def start_away_daily(spark: SparkSession, source_dir: str, totals: str, checkpoint: str, schema, pattern: str = "*.parquet",
+                     available_now: bool = False, every: str = "1 minute", files_per_batch: int | None = None,
+                     lateness_days: int = LATENESS_DAYS) -> StreamingQuery:
+    """Keep the totals table current from a folder whose files arrive in load order."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = (reader.parquet(source_dir).writeStream
-              .foreachBatch(lambda df, _: apply_batch(df, state, totals))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
-    return writer.start()
 
+    def replace_changed(changed: DataFrame, _: int) -> None:
+        # The totals are read more than once, the state only here.
+        replace_slice(changed.checkpoint(eager=True), totals, ["date_diff"], ["country_id", "date_diff"])
 
-TOTAL_COLUMNS = ["country_id", "date_diff", "aways", "projects", "revenue_local"]
+    writer = (running_totals(reader.parquet(source_dir), lateness_days).writeStream.outputMode("update")
+              .foreachBatch(replace_changed).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
+    return writer.start()
 
 
-def read_totals(spark: SparkSession, totals: str, schema) -> DataFrame:
-    return read_if_exists(spark, totals, schema).select(*TOTAL_COLUMNS)
+def read_totals(spark: SparkSession, totals: str) -> DataFrame:
+    """The totals table; empty before the first row has been counted."""
+    return read_if_exists(spark, totals, spark.createDataFrame([], TOTALS).schema)
 
 
 def away_daily_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -82,8 +80,6 @@ def away_daily_stream(spark: SparkSession, base_dir: str, root: str | None = Non
 
     root = root or workspace(spark, "away_daily")
     schema = spark.read.parquet(f"{base_dir.rstrip('/')}/session_away.parquet").schema
-    q = start_away_daily(spark, base_dir, f"{root}/state", f"{root}/totals", f"{root}/_checkpoint", schema,
-                         pattern="session_away.parquet", available_now=True)
+    q = start_away_daily(spark, base_dir, f"{root}/totals", f"{root}/_checkpoint", schema, pattern="session_away.parquet", available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/totals").select(
-        F.col("country_id").cast("smallint"), F.col("date_diff").cast("int"), "aways", "projects", "revenue_local")
+    return read_totals(spark, f"{root}/totals")
