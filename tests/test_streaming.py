@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from comparison import as_sorted_rows
-from tidemart.plans.tickets import current_tickets, status_events
+from tidemart.plans.tickets import current_tickets
 from tidemart.streaming import aways as away_stream
 from tidemart.streaming import tickets as ticket_stream
 
@@ -54,20 +54,35 @@ def test_ticket_sync_stream_equals_batch_with_restart(spark, mid_dir):
     assert as_sorted_rows(got) == as_sorted_rows(current_tickets(changes).collect())
 
 
-def test_status_events_stream_equals_batch(spark, mid_dir):
+def test_event_streams_equal_batch_with_restart_and_late_versions(spark, mid_dir, tmp_path):
     changes = spark.read.parquet(f"{mid_dir}/ticket_change.parquet")
-    root = tempfile.mkdtemp()
-    src = f"{root}/feed"
-    parts = split_into_files(changes, "polled_at", 3, src)
-    feed(parts, src)
-    events = {"status": (f"{root}/status", status_events)}
-    q = ticket_stream.start_ticket_events(spark, src, f"{root}/versions", events, f"{root}/ckpt", changes.schema,
-                                          pattern="*.parquet", available_now=True, files_per_batch=1)
-    q.awaitTermination()
-    got = spark.read.parquet(f"{root}/status").drop("bucket").select("ticket_id", "updated_at", "status_id",
-                                                                      "previous_status_id", "event_time")
-    assert as_sorted_rows(got.collect()) == as_sorted_rows(status_events(changes).collect())
-    assert len(parts) == 3
+    src = str(tmp_path / "feed")
+    # Dealt by hash, so that many versions arrive after newer ones.
+    parts = split_into_files(changes, F.xxhash64("ticket_id", "updated_at"), 3, src)
+    tables = {kind: (str(tmp_path / kind), find) for kind, find in ticket_stream.EVENTS.items()}
+    for group in [parts[:1], parts[1:]]:
+        feed(group, src)
+        q = ticket_stream.start_ticket_events(spark, src, str(tmp_path / "versions"), tables, str(tmp_path / "ckpt"), changes.schema,
+                                              available_now=True, files_per_batch=1)
+        q.awaitTermination()
+    for path, find in tables.values():
+        want = find(changes)
+        assert as_sorted_rows(spark.read.parquet(path).select(*want.columns).collect()) == as_sorted_rows(want.collect())
+
+
+def test_reply_and_assignment_events(spark, tmp_path):
+    # Versions of one ticket, made up for this test: (updated, agent, group, first reply, last agent reply) as hours.
+    versions = [(1, None, 7, None, None), (2, 5, 7, 2, 2), (3, None, 7, 2, 3), (4, 5, 8, 2, 3), (5, 5, 8, 2, 2)]
+    hour = "timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, {}, 0, 0)"
+    columns = ["1L as ticket_id", "1 as status_id", "'' as subject", "'' as tags", "false as is_deleted",
+               *(f"{hour.format('v.' + c)} as {name}" for c, name in [("u", "updated_at"), ("u", "polled_at"), ("f", "first_reply_at"), ("r", "agent_response_at")]),
+               "v.a as agent_id", "v.g as group_id", f"{hour.format(0)} as created_at", "cast(null as timestamp_ntz) as status_updated_at",
+               "cast(null as timestamp_ntz) as requester_response_at"]
+    changes = spark.createDataFrame(versions, "u int, a long, g long, f int, r int").alias("v").selectExpr(*columns)
+    assigned = ticket_stream.EVENTS["assignment"](changes).orderBy("event_time").collect()
+    assert [(r.event_time.hour, r.agent_id, r.group_id) for r in assigned] == [(1, None, 7), (2, 5, None), (4, 5, 8)]
+    replies = ticket_stream.EVENTS["reply"](changes).orderBy("reply_at").collect()
+    assert [(r.reply_type, r.reply_at.hour) for r in replies] == [("first", 2), ("agent", 3)]
 
 
 def test_away_daily_stream_equals_batch_with_restart(spark, mid_dir, tmp_path):

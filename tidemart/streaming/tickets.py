@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.plans.tickets import VERSION_ORDER, distinct_versions, shape_ticket, status_events
+from tidemart.plans.tickets import VERSION_ORDER, assignment_events, distinct_versions, reply_events, shape_ticket, status_events
 from tidemart.sources.tables import read_if_exists
 from tidemart.sources.writers import rewrite_partitions
 
@@ -126,18 +126,38 @@ def ticket_sync_stream(spark: SparkSession, base_dir: str, root: str | None = No
     return read_tickets(spark, f"{root}/tickets")
 
 
-def ticket_status_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Maintain the status-event table from the feed file(s) present and return it.
+#: The event tables kept from the feed.
+EVENTS = {"status": status_events, "assignment": assignment_events, "reply": reply_events}
 
-    The stream keeps every version seen, so a status change is found across
-    batches and a replayed batch adds no rows.
-    """
+
+def _event_table(spark: SparkSession, base_dir: str, kind: str, root: str | None) -> DataFrame:
+    """Maintain one event table from the feed file(s) present and return it."""
     from tidemart.session import workspace
 
-    root = root or workspace(spark, "ticket_status")
+    root = root or workspace(spark, f"ticket_{kind}")
     feed = spark.read.parquet(f"{base_dir.rstrip('/')}/ticket_change.parquet")
-    q = start_ticket_events(spark, base_dir, f"{root}/versions", {"status": (f"{root}/events", status_events)}, f"{root}/_checkpoint",
+    q = start_ticket_events(spark, base_dir, f"{root}/versions", {kind: (f"{root}/events", EVENTS[kind])}, f"{root}/_checkpoint",
                             feed.schema, pattern="ticket_change.parquet", available_now=True)
     q.awaitTermination()
-    events = status_events(feed)
+    events = EVENTS[kind](feed)
     return read_if_exists(spark, f"{root}/events", events.schema).select(*events.columns)
+
+
+def ticket_status_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Status events, kept up to date from the change feed.
+
+    The stream keeps every version seen, so a status change is found across
+    batches, a version that arrives late corrects the events around it, and
+    a replayed batch adds no rows.
+    """
+    return _event_table(spark, base_dir, "status", root)
+
+
+def ticket_assignment_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Agent and group assignments, kept up to date from the change feed like the status events."""
+    return _event_table(spark, base_dir, "assignment", root)
+
+
+def ticket_reply_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """First and later agent replies, kept up to date from the change feed like the status events."""
+    return _event_table(spark, base_dir, "reply", root)
