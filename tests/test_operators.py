@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemart.operators import aggregates, asof, windows
+from tidemart.operators.joins import translate_labels
 from tidemart.plans.pricing import price_bands
 
 
@@ -136,3 +137,17 @@ def test_bucketed_episodes_match_whole_key_windows(spark, rows):
         return tuple((x is None, str(x)) for x in r)
 
     assert sorted(whole.collect(), key=key) == sorted(split.collect(), key=key)
+
+
+def test_labels_by_the_most_specific_pattern(spark, capsys):
+    # Campaign names and label patterns made up for this test.
+    names = ["brand_de_jobs", "brand_at", "brand", "other brand", "x", "", None, "brand_at", "100% remote"]
+    patterns = [("brand%", "brand"), ("brand\\_de%", "german brand"), ("%brand", "ends in brand"), ("bran_", "five letters"), ("_", "one letter"),
+                ("brand_at", "b"), ("brand_at", "a"), ("100\\%%", "whole"), (None, "none")]
+    df = spark.createDataFrame(list(enumerate(names)), "id int, name string")
+    labels = spark.createDataFrame(patterns, "pattern string, label string")
+    got = translate_labels(df, labels, "name")
+    assert [r.label for r in got.orderBy("id").collect()] == ["german brand", "a", "ends in brand", "ends in brand", "one letter", None, None, "a", "whole"]
+    got.explain()
+    assert "NestedLoop" not in capsys.readouterr().out
+    assert {r.label for r in translate_labels(df, labels.limit(0), "name").collect()} == {None}

@@ -96,9 +96,24 @@ def attach_parent(df: DataFrame, areas: DataFrame, region_col: str = "id_region"
     return out.drop("_a_country", "_a_id", "_parents", "_p_country", "_p_id")
 
 
-def translate_labels(df: DataFrame, dictionary: DataFrame, eq: Column, like: Column) -> DataFrame:
-    """Left join on an equality plus a residual LIKE in the ON clause."""
-    return df.join(dictionary, eq & like, "left")
+def translate_labels(df: DataFrame, labels: DataFrame, text_col: str, pattern_col: str = "pattern") -> DataFrame:
+    """``df`` with the columns of ``labels`` whose LIKE pattern fits its text best.
+
+    Of several patterns that match, the one with the most characters besides
+    wildcards counts, and of equally long ones the first in order. Every row
+    stays once; the label is NULL where nothing matches. Patterns are looked up
+    by what they begin with, and each distinct text once.
+    """
+    known = labels.where(F.col(pattern_col).isNotNull()).withColumn("_start", F.regexp_extract(pattern_col, r"^[^%_\\]*", 0))
+    # One number for each length of a pattern's fixed beginning.
+    lengths = [r[0] for r in known.select(F.length("_start")).distinct().collect()] or [0]
+    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    starts = texts.withColumn("_start", F.explode(F.array_distinct(F.array(*[F.left("_text", F.lit(n)) for n in lengths]))))
+    fixed = F.length(F.regexp_replace(pattern_col, "[%_]", ""))
+    best = F.min(F.struct((-fixed).alias("_rank"), *[F.col(c) for c in (pattern_col, *[c for c in labels.columns if c != pattern_col])]))
+    found = (starts.join(bounded_broadcast(known), "_start").where(F.like("_text", F.col(pattern_col)))
+             .groupBy("_text").agg(best.alias("_best")))
+    return df.join(found, F.col(text_col) == F.col("_text"), "left").select(*[df[c] for c in df.columns], *[F.col("_best")[c].alias(c) for c in labels.columns])
 
 
 def expand_wildcards(config: DataFrame, dim: DataFrame, country_col: str = "country", key: str = "id_project",
