@@ -133,3 +133,13 @@ def test_status_stream_equals_the_batch_job(spark, mid_dir, tmp_path):
     feed = spark.read.parquet(f"{mid_dir}/ticket_change.parquet")
     refresh_events(feed, f"{root}/versions", {"status": (f"{root}/events", status_events)})
     assert spark.read.parquet(f"{root}/events").count() == len(want)
+
+
+def test_streams_read_tables_of_several_files(spark, mid_dir, tmp_path):
+    """A table may be one file or a folder of files."""
+    folder = str(tmp_path / "tables")
+    for name in ("ticket_change", "session_away"):
+        spark.read.parquet(f"{mid_dir}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (ticket_stream.ticket_sync_stream, ticket_stream.ticket_status_stream, away_stream.away_daily_stream):
+        found = as_sorted_rows(job(spark, folder).collect())
+        assert found and found == as_sorted_rows(job(spark, mid_dir).collect())

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.functions.dates import from_day_number
-from tidemart.sources.tables import read_if_exists
+from tidemart.sources.tables import read_if_exists, read_table, stream_path
 from tidemart.sources.writers import replace_slice
 
 LATENESS_DAYS = 2
@@ -79,7 +79,7 @@ def away_daily_stream(spark: SparkSession, base_dir: str, root: str | None = Non
     from tidemart.session import workspace
 
     root = root or workspace(spark, "away_daily")
-    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/session_away.parquet").schema
-    q = start_away_daily(spark, base_dir, f"{root}/totals", f"{root}/_checkpoint", schema, pattern="session_away.parquet", available_now=True)
+    schema = read_table(spark, base_dir, "session_away").schema
+    q = start_away_daily(spark, stream_path(base_dir, "session_away"), f"{root}/totals", f"{root}/_checkpoint", schema, available_now=True)
     q.awaitTermination()
     return read_totals(spark, f"{root}/totals")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.plans.tickets import VERSION_ORDER, assignment_events, distinct_versions, reply_events, shape_ticket, status_events
-from tidemart.sources.tables import read_if_exists
+from tidemart.sources.tables import read_if_exists, read_table, stream_path
 from tidemart.sources.writers import rewrite_partitions
 
 # Tickets in one partition. Most changes concern recent tickets, so a batch rewrites few partitions however many there are.
@@ -119,9 +119,9 @@ def ticket_sync_stream(spark: SparkSession, base_dir: str, root: str | None = No
     from tidemart.session import workspace
 
     root = root or workspace(spark, "ticket_sync")
-    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/ticket_change.parquet").schema
-    q = start_ticket_sync(spark, base_dir, f"{root}/tickets", f"{root}/_checkpoint", schema,
-                          pattern="ticket_change.parquet", available_now=True)
+    schema = read_table(spark, base_dir, "ticket_change").schema
+    q = start_ticket_sync(spark, stream_path(base_dir, "ticket_change"), f"{root}/tickets", f"{root}/_checkpoint", schema,
+                          available_now=True)
     q.awaitTermination()
     return read_tickets(spark, f"{root}/tickets")
 
@@ -135,9 +135,9 @@ def _event_table(spark: SparkSession, base_dir: str, kind: str, root: str | None
     from tidemart.session import workspace
 
     root = root or workspace(spark, f"ticket_{kind}")
-    feed = spark.read.parquet(f"{base_dir.rstrip('/')}/ticket_change.parquet")
-    q = start_ticket_events(spark, base_dir, f"{root}/versions", {kind: (f"{root}/events", EVENTS[kind])}, f"{root}/_checkpoint",
-                            feed.schema, pattern="ticket_change.parquet", available_now=True)
+    feed = read_table(spark, base_dir, "ticket_change")
+    q = start_ticket_events(spark, stream_path(base_dir, "ticket_change"), f"{root}/versions", {kind: (f"{root}/events", EVENTS[kind])},
+                            f"{root}/_checkpoint", feed.schema, available_now=True)
     q.awaitTermination()
     events = EVENTS[kind](feed)
     return read_if_exists(spark, f"{root}/events", events.schema).select(*events.columns)
