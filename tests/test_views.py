@@ -322,3 +322,13 @@ def test_dashboard_lineage_tables(spark):
         ("pt1", 0, 1), ("pt2", 1, 0), ("pt3", 0, 0), ("pt4", 1, 0)]
     assert sorted(tuple(r) for r in out["database_tables"].collect()) == [
         ("pt1", "clicks", "mart"), ("pt2", "aways", "mart"), ("pt2", "country", "dim"), ("pt4", "users", "public")]
+
+
+def test_accounts_with_the_same_tests_are_counted_together(spark):
+    from pyspark.sql import functions as F
+
+    from tidemart.plans.email_tests import PARTS, daily_members
+
+    profiles = spark.range(0, 400, 1, 8).selectExpr("1 as country_id", "id as id_account", "array(struct(7 as id_test, 1 as id_group)) as _tests")
+    days = daily_members(profiles, dt.date(2024, 1, 1), dt.date(2024, 1, 3)).withColumn("task", F.spark_partition_id())
+    assert days.count() == 3 * 400 and days.select("task").distinct().count() <= PARTS

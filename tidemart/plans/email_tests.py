@@ -20,6 +20,8 @@ from tidemart.plans.feeds import records
 ACCOUNT = ["country_id", "id_account"]
 GROUP = ["account_tests", "account_age", "account_active"]
 EVENT = [*ACCOUNT, "day", "letter_type", "is_mobile"]
+# Tasks that accounts of one country with the same tests are dealt to.
+PARTS = 4
 
 
 def account_profiles(assignments: DataFrame, accounts: DataFrame, info: DataFrame) -> DataFrame:
@@ -101,6 +103,13 @@ def away_metrics(aways: DataFrame, clicks: DataFrame, conversions: DataFrame, se
     return wide.unpivot(EVENT, list(sums), "metric_name", "metric_cnt").where("metric_cnt != 0")
 
 
+def daily_members(profiles: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Each account on every day. Accounts with the same tests share their groups and lie together, so that a task counts few of all groups."""
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (profiles.repartition(tasks, "country_id", "_tests", F.pmod("id_account", F.lit(PARTS)))
+            .withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last)))))
+
+
 def email_abtest_daily(spark: SparkSession, base_dir: str, first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
     """Twenty metrics per day and experiment group: accounts, unsubscriptions, letters, reactions, outbound clicks, revenue."""
     profiles = _profiles(spark, base_dir)
@@ -111,8 +120,7 @@ def email_abtest_daily(spark: SparkSession, base_dir: str, first: dt.date = dt.d
                      records(spark, base_dir, "mail_feed", "away_conversion"), table(spark, base_dir, "web_session")))
     in_span = F.col("day").between(F.lit(first), F.lit(last))
     per_account = events.where(in_span).groupBy(*EVENT, "metric_name").agg(F.sum("metric_cnt").alias("metric_cnt")).join(profiles, ACCOUNT)
-    days = profiles.withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    members = days.withColumns(
+    members = daily_members(profiles, first, last).withColumns(
         {"letter_type": F.lit(None).cast("int"), "is_mobile": F.lit(None).cast("int"), "metric_name": F.lit("test_accounts"), "metric_cnt": F.lit(1.0)})
     grouped = with_groups(per_account.unionByName(members), F.col("day"))
     return grouped.groupBy("country_id", "day", *GROUP, "letter_type", "is_mobile", "metric_name").agg(F.sum("metric_cnt").alias("metric_cnt"))
